@@ -1,9 +1,8 @@
 """Daily labels: where each ticker's latest close sits in its recent calendar-day range.
 
-Plan shape: one scan of the clean bars, a one-row aggregate for the table's
-latest date (broadcast), a filter that keeps only bars young enough for the
-largest stored window (so the parameter join and the per-ticker aggregate only
-see the tail of each history), a left join to the parameters and one
+Plan shape: clean bars (already bounded to the tail the largest window can reach,
+see `plans.inputs.recent_clean`), a one-row aggregate for the table's latest date
+(broadcast), a left join to the small parameter tables and one
 `groupBy('ticker')` with conditional min / max. Nothing is collected.
 """
 
@@ -17,7 +16,125 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.labels import PROFILES, buy_signal, recommendation_label, sell_signal, target_columns
 from ..functions.numbers import fixed, pct_change, shortest
-from ..sources.bars import latest_date
+from ..sources.bars import CLEAN_BARS_SQL, latest_date
+
+# DuckDB oracle of the live labels over price_bars, window_params and threshold_params.
+RECOMMENDATIONS_SQL = f"""
+WITH clean_bars AS ({CLEAN_BARS_SQL}),
+l AS (SELECT max(date) AS latest FROM clean_bars),
+p AS (
+  SELECT b.*, l.latest, coalesce(w.window_size, 30) AS window_size,
+         coalesce(t.buy_threshold, 5.0) AS buy_threshold, coalesce(t.sell_threshold, 5.0) AS sell_threshold
+  FROM clean_bars b CROSS JOIN l
+  LEFT JOIN window_params w USING (ticker) LEFT JOIN threshold_params t USING (ticker)
+),
+g AS (
+  SELECT ticker, window_size, buy_threshold, sell_threshold, latest AS date,
+         min(close) FILTER (WHERE latest - date < window_size) AS lo,
+         max(close) FILTER (WHERE latest - date < window_size) AS hi,
+         max(close) FILTER (WHERE date = latest) AS close
+  FROM p GROUP BY ALL HAVING count(*) FILTER (WHERE date = latest) > 0
+),
+s AS (
+  SELECT ticker, date, close, lo AS exploration_min, hi AS exploration_max,
+         CAST(window_size AS INTEGER) AS window_size, buy_threshold, sell_threshold,
+         (close / lo - 1) * 100 AS price_vs_min, (close / hi - 1) * 100 AS price_vs_max,
+         lo * 0.995::DOUBLE AS buy_strong, lo AS buy_medium, lo * 1.005::DOUBLE AS buy_weak,
+         hi * 1.005::DOUBLE AS sell_strong, hi AS sell_medium, hi * 0.95::DOUBLE AS sell_weak
+  FROM g
+)
+SELECT *,
+  CASE WHEN close < buy_strong THEN 'STRONG BUY ' || ticker || ' (0.5% below exploration min)'
+       WHEN close <= buy_medium THEN 'MEDIUM BUY ' || ticker || ' (At exploration min)'
+       WHEN close <= buy_weak THEN 'WEAK BUY ' || ticker || ' (0.5% above exploration min)'
+       WHEN close > sell_strong THEN 'STRONG SELL ' || ticker || ' (0.5% above exploration max)'
+       WHEN close >= sell_medium THEN 'MEDIUM SELL ' || ticker || ' (At exploration max)'
+       WHEN close >= sell_weak THEN 'WEAK SELL ' || ticker || ' (0.5% below exploration max)'
+       WHEN abs(price_vs_min) < 0.1 THEN 'WATCH ' || ticker || ' - APPROACHING BUY POINT'
+       WHEN abs(price_vs_max) < 0.1 THEN 'WATCH ' || ticker || ' - APPROACHING SELL POINT'
+       ELSE 'HOLD ' || ticker END AS recommendation,
+  'Analysis based on ' || window_size || '-day exploration window. Buy threshold: ' || buy_threshold
+    || '%, Sell threshold: ' || sell_threshold || '%. Current price relative to min: '
+    || printf('%.2f', price_vs_min) || '%, to max: ' || printf('%.2f', price_vs_max) || '%.' AS notes,
+  date AS analysis_date,
+  TIMESTAMP '2024-06-29 09:00:00' AS last_updated
+FROM s
+"""
+
+# DuckDB oracle of the mart variant.
+METRICS_MART_SQL = f"""
+WITH clean_bars AS ({CLEAN_BARS_SQL}),
+l AS (SELECT max(date) AS latest FROM clean_bars),
+a AS (
+  SELECT ticker, date, close, open,
+         avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg7
+  FROM clean_bars
+),
+p AS (
+  SELECT b.*, l.latest, coalesce(w.window_size, 30) AS window_size,
+         coalesce(t.buy_threshold, 5.0) AS buy_threshold, coalesce(t.sell_threshold, 5.0) AS sell_threshold
+  FROM clean_bars b CROSS JOIN l
+  LEFT JOIN window_params w USING (ticker) LEFT JOIN threshold_params t USING (ticker)
+),
+g AS (
+  SELECT ticker, window_size, buy_threshold, sell_threshold, latest AS date,
+         min(close) FILTER (WHERE latest - date <= window_size) AS lo,
+         max(close) FILTER (WHERE latest - date <= window_size) AS hi
+  FROM p GROUP BY ALL HAVING count(*) FILTER (WHERE date = latest) > 0
+),
+s AS (
+  SELECT g.ticker, g.date, a.close,
+         CASE WHEN a.open IS NULL OR a.open = 0 THEN NULL ELSE (a.close - a.open) / a.open * 100 END
+           AS daily_change_pct,
+         a.avg7 AS rolling_7d_avg,
+         CAST(window_size AS INTEGER) AS window_size, buy_threshold, sell_threshold,
+         lo AS min_exploration, hi AS max_exploration,
+         (a.close / lo - 1) * 100 AS price_vs_min, (a.close / hi - 1) * 100 AS price_vs_max,
+         lo * 0.995::DOUBLE AS buy_strong, lo * 0.9975::DOUBLE AS buy_medium, lo * 1.0025::DOUBLE AS buy_weak,
+         hi * 1.005::DOUBLE AS sell_strong, hi * 1.0025::DOUBLE AS sell_medium, hi * 0.9975::DOUBLE AS sell_weak
+  FROM g JOIN a ON a.ticker = g.ticker AND a.date = g.date
+)
+SELECT *,
+  CASE WHEN close < buy_strong THEN 'STRONG_BUY' WHEN close <= buy_medium THEN 'MEDIUM_BUY'
+       WHEN close <= buy_weak THEN 'WEAK_BUY' END AS buy_signal,
+  CASE WHEN close > sell_strong THEN 'STRONG_SELL' WHEN close >= sell_medium THEN 'MEDIUM_SELL'
+       WHEN close >= sell_weak THEN 'WEAK_SELL' END AS sell_signal,
+  CASE WHEN close < buy_strong THEN 'STRONG BUY ' || ticker || ' (>0.5% below exploration min)'
+       WHEN close <= buy_medium THEN 'MEDIUM BUY ' || ticker || ' (At exploration min)'
+       WHEN close <= buy_weak THEN 'WEAK BUY ' || ticker || ' (0.5% above exploration min)'
+       WHEN close > sell_strong THEN 'STRONG SELL ' || ticker || ' (>0.5% above exploration max)'
+       WHEN close >= sell_medium THEN 'MEDIUM SELL ' || ticker || ' (At exploration max)'
+       WHEN close >= sell_weak THEN 'WEAK SELL ' || ticker || ' (0.5% below exploration max)'
+       WHEN abs(price_vs_min) < 0.1 THEN 'WATCH ' || ticker || ' - APPROACHING BUY POINT'
+       WHEN abs(price_vs_max) < 0.1 THEN 'WATCH ' || ticker || ' - APPROACHING SELL POINT'
+       ELSE 'HOLD ' || ticker END AS recommendation,
+  'Analysis based on ' || window_size || '-day window. Buy threshold: ' || buy_threshold
+    || '%, Sell threshold: ' || sell_threshold || '%. Current price relative to min: '
+    || printf('%.2f', price_vs_min) || '%, to max: ' || printf('%.2f', price_vs_max) || '%.' AS notes,
+  DATE '2024-06-29' AS analysis_date,
+  TIMESTAMP '2024-06-29 09:00:00' AS last_updated
+FROM s
+"""
+
+EXPLORATION_RANGE_SQL = f"""
+WITH clean_bars AS ({CLEAN_BARS_SQL}),
+l AS (SELECT max(date) AS latest FROM clean_bars)
+SELECT b.ticker, CAST(coalesce(w.window_size, 30) AS INTEGER) AS window_size,
+       min(close) AS exploration_min, max(close) AS exploration_max, count(*) AS bar_count
+FROM clean_bars b CROSS JOIN l LEFT JOIN window_params w USING (ticker)
+WHERE l.latest - b.date < coalesce(w.window_size, 30)
+GROUP BY ALL
+"""
+
+BAR_METRICS_SQL = f"""
+WITH clean_bars AS ({CLEAN_BARS_SQL})
+SELECT ticker, date, close,
+       CASE WHEN open IS NULL OR open = 0 THEN NULL ELSE (close - open) / open * 100 END AS daily_change_pct,
+       avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+         AS rolling_7d_avg,
+       CAST((SELECT max(date) FROM clean_bars) - date AS INTEGER) AS days_from_latest
+FROM clean_bars
+"""
 
 
 def attach_window(df: DataFrame, windows: DataFrame | None, default: int = config.DEFAULT_WINDOW) -> DataFrame:
@@ -58,7 +175,8 @@ def exploration_window(bars: DataFrame, windows: DataFrame | None, inclusive: bo
     else:
         bound = spark.range(1).select(F.lit(None).cast("int").alias("_max_w"))
     ctx = latest_date(bars).crossJoin(bound).select(
-        "latest_date", F.greatest(F.coalesce(F.col("_max_w"), F.lit(default_window)), F.lit(default_window)).alias("_max_w")
+        "latest_date",
+        F.greatest(F.coalesce(F.col("_max_w"), F.lit(default_window)), F.lit(default_window)).alias("_max_w"),
     )
     near = (
         bars.crossJoin(F.broadcast(ctx))
@@ -99,18 +217,24 @@ def _latest_with_range(bars, windows, inclusive, default_window):
     )
 
 
-def _now_lit(now):
+def now_value(now=None) -> _dt.datetime:
+    """The run clock as a datetime: the given value (datetime or ISO text) or the default run time."""
     now = now or config.DEFAULT_NOW
     if isinstance(now, str):
         now = _dt.datetime.fromisoformat(now)
-    return now, F.lit(now).cast("timestamp_ntz")
+    if isinstance(now, _dt.date) and not isinstance(now, _dt.datetime):
+        now = _dt.datetime.combine(now, _dt.time())
+    return now
+
+
+def now_column(now=None):
+    return F.lit(now_value(now)).cast("timestamp_ntz")
 
 
 def recommendations(bars: DataFrame, windows: DataFrame | None = None, thresholds: DataFrame | None = None,
                     now=None, default_window: int = config.DEFAULT_WINDOW) -> DataFrame:
     """Live label per ticker with a bar on the table's latest date."""
     profile = PROFILES["live"]
-    _, now_col = _now_lit(now)
     base = attach_thresholds(_latest_with_range(bars, windows, profile.range_inclusive, default_window), thresholds)
     lo, hi = F.col("lo"), F.col("hi")
     staged = base.select(
@@ -133,10 +257,15 @@ def recommendations(bars: DataFrame, windows: DataFrame | None = None, threshold
         recommendation_label(profile).alias("recommendation"),
         notes.alias("notes"),
         F.col("date").alias("analysis_date"),
-        now_col.alias("last_updated"),
+        now_column(now).alias("last_updated"),
     )
 
 
+def daily_change_pct(close="close", open_="open"):
+    """(close - open) / open * 100; NULL when open is NULL or zero."""
+    return F.try_divide(F.col(close) - F.col(open_), F.col(open_)) * F.lit(100.0)
+
+
 def bar_metrics(bars: DataFrame) -> DataFrame:
     """Per clean bar: daily change, seven-bar moving average and days back from the latest date."""
     w = Window.partitionBy("ticker").orderBy("date")
@@ -144,33 +273,61 @@ def bar_metrics(bars: DataFrame) -> DataFrame:
         bars.crossJoin(F.broadcast(latest_date(bars)))
         .select(
             "ticker", "date", "close",
-            (F.try_divide(F.col("close") - F.col("open"), F.col("open")) * F.lit(100.0)).alias("daily_change_pct"),
+            daily_change_pct().alias("daily_change_pct"),
             F.avg("close").over(w.rowsBetween(-6, 0)).alias("rolling_7d_avg"),
             F.datediff(F.col("latest_date"), F.col("date")).alias("days_from_latest"),
         )
     )
 
 
+def _seven_bar_average(df: DataFrame) -> DataFrame:
+    w = Window.partitionBy("ticker").orderBy("date").rowsBetween(-6, 0)
+    return df.select(
+        "ticker", "date",
+        F.avg("close").over(w).alias("rolling_7d_avg"),
+        F.count(F.lit(1)).over(w).alias("_n7"),
+    )
+
+
+def latest_seven_bar_average(bars: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Seven-bar average close of each ticker's bar on the table's latest date.
+
+    `bars` may be only the recent tail of the clean history. Tickers whose tail holds fewer
+    than seven bars up to the latest date (new listings, or a long halt) are recomputed from
+    `history`, restricted to those tickers by a semi join, so the result equals a window over
+    the whole history while normally reading only the tail.
+    """
+    latest = latest_date(bars)
+    tail = _seven_bar_average(bars).join(F.broadcast(latest), F.col("date") == F.col("latest_date"))
+    if history is None or history is bars:
+        return tail.select("ticker", "date", "rolling_7d_avg")
+    short = tail.filter(F.col("_n7") < 7).select("ticker")
+    redo = (
+        _seven_bar_average(history.join(short, "ticker", "left_semi"))
+        .join(F.broadcast(latest), F.col("date") == F.col("latest_date"))
+    )
+    return (
+        tail.filter(F.col("_n7") >= 7).select("ticker", "date", "rolling_7d_avg")
+        .unionByName(redo.select("ticker", "date", "rolling_7d_avg"))
+    )
+
+
 def metrics_mart(bars: DataFrame, windows: DataFrame | None = None, thresholds: DataFrame | None = None,
-                 now=None, default_window: int = config.DEFAULT_WINDOW) -> DataFrame:
-    """Mart variant of the labels, with daily change, seven-bar average and separate side signals."""
+                 now=None, default_window: int = config.DEFAULT_WINDOW,
+                 history: DataFrame | None = None) -> DataFrame:
+    """Mart variant of the labels, with daily change, seven-bar average and separate side signals.
+
+    `bars` must hold every clean bar within the largest window of the latest date; `history`
+    (default `bars`) is the whole clean table, read only for tickers with a short recent tail.
+    """
     profile = PROFILES["mart"]
-    now_py, now_col = _now_lit(now)
+    now_py = now_value(now)
     base = attach_thresholds(_latest_with_range(bars, windows, profile.range_inclusive, default_window), thresholds)
-    # Seven-bar average of each ticker's latest bar only: the window runs over the whole clean
-    # history (bars are counted, not days, so no date bound is exact) and is filtered after.
-    w = Window.partitionBy("ticker").orderBy("date")
-    avg7 = (
-        bars.select("ticker", "date", "close")
-        .withColumn("rolling_7d_avg", F.avg("close").over(w.rowsBetween(-6, 0)))
-        .withColumn("_last", F.max("date").over(Window.partitionBy("ticker")))
-        .filter(F.col("date") == F.col("_last"))
-        .select("ticker", F.col("date").alias("_d"), "rolling_7d_avg")
-    )
+    avg7 = latest_seven_bar_average(bars, history).withColumnRenamed("date", "_d").withColumnRenamed("ticker", "_t")
     lo, hi = F.col("lo"), F.col("hi")
-    staged = base.join(avg7, (base.ticker == avg7.ticker) & (base.date == avg7._d), "left").drop(avg7.ticker).select(
+    staged = base.join(avg7, (F.col("ticker") == F.col("_t")) & (F.col("date") == F.col("_d")), "left").select(
         "ticker", "date", "close",
-        (F.try_divide(F.col("close") - F.col("open"), F.col("open")) * F.lit(100.0)).alias("daily_change_pct"),
+        daily_change_pct().alias("daily_change_pct"),
         "rolling_7d_avg", "window_size", "buy_threshold", "sell_threshold",
         lo.alias("min_exploration"), hi.alias("max_exploration"),
         pct_change("close", lo).alias("price_vs_min"),
@@ -181,8 +338,8 @@ def metrics_mart(bars: DataFrame, windows: DataFrame | None = None, thresholds:
         F.lit("Analysis based on "), F.col("window_size").cast("string"),
         F.lit("-day window. Buy threshold: "), shortest("buy_threshold"),
         F.lit("%, Sell threshold: "), shortest("sell_threshold"),
-        F.lit("%. Current price relative to min: "), shortest(F.round("price_vs_min", 2)),
-        F.lit("%, to max: "), shortest(F.round("price_vs_max", 2)), F.lit("%."),
+        F.lit("%. Current price relative to min: "), fixed("price_vs_min", 2),
+        F.lit("%, to max: "), fixed("price_vs_max", 2), F.lit("%."),
     )
     return staged.select(
         *staged.columns,
@@ -191,10 +348,5 @@ def metrics_mart(bars: DataFrame, windows: DataFrame | None = None, thresholds:
         recommendation_label(profile).alias("recommendation"),
         notes.alias("notes"),
         F.lit(now_py.date()).alias("analysis_date"),
-        now_col.alias("last_updated"),
-    ).select(
-        "ticker", "date", "close", "daily_change_pct", "rolling_7d_avg", "window_size", "buy_threshold",
-        "sell_threshold", "min_exploration", "max_exploration", "price_vs_min", "price_vs_max",
-        "buy_strong", "buy_medium", "buy_weak", "sell_strong", "sell_medium", "sell_weak",
-        "buy_signal", "sell_signal", "recommendation", "notes", "analysis_date", "last_updated",
+        now_column(now_py).alias("last_updated"),
     )

@@ -1,10 +1,11 @@
-"""Daily views: labels, the mart, sizing and the bar-level tables they start from."""
+"""Daily views: labels, the mart, sizing, alerts and the bar-level tables they start from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import signals
+from ..functions import cards
+from ..operators import signals, sizing
 from ..sources import bars as bar_ops
 from . import inputs
 
@@ -42,7 +43,8 @@ def lagging_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exploration_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return signals.exploration_range(inputs.clean(spark, base_dir), inputs.windows(spark, base_dir))
+    w = inputs.windows(spark, base_dir)
+    return signals.exploration_range(inputs.recent_clean(inputs.price_bars(spark, base_dir), w), w)
 
 
 def bar_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,12 +52,41 @@ def bar_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recommendations(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
-    return signals.recommendations(
-        inputs.clean(spark, base_dir), inputs.windows(spark, base_dir), inputs.thresholds(spark, base_dir), now
-    )
+    w = inputs.windows(spark, base_dir)
+    recent = inputs.recent_clean(inputs.price_bars(spark, base_dir), w)
+    return signals.recommendations(recent, w, inputs.thresholds(spark, base_dir), now)
 
 
 def metrics_mart(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
-    return signals.metrics_mart(
-        inputs.clean(spark, base_dir), inputs.windows(spark, base_dir), inputs.thresholds(spark, base_dir), now
-    )
+    w = inputs.windows(spark, base_dir)
+    raw = inputs.price_bars(spark, base_dir)
+    return signals.metrics_mart(inputs.recent_clean(raw, w), w, inputs.thresholds(spark, base_dir), now,
+                                history=bar_ops.clean_bars(raw))
+
+
+def position_sizing(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
+    return sizing.position_sizing(recommendations(spark, base_dir, now))
+
+
+def total_allocation(spark: SparkSession, base_dir: str, total_cap: float | None = None) -> DataFrame:
+    return sizing.total_allocation(position_sizing(spark, base_dir), total_cap)
+
+
+def recommendation_summary(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
+    return cards.recommendation_summary(recommendations(spark, base_dir, now))
+
+
+def daily_alerts(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
+    return cards.daily_alerts(recommendations(spark, base_dir, now))
+
+
+def alert_outbox(spark: SparkSession, base_dir: str, now=None, username: str = "Stock Alert Bot",
+                 content: str | None = None) -> DataFrame:
+    recs = recommendations(spark, base_dir, now)
+    if content is None:
+        content = cards.daily_header()
+    return cards.alert_outbox(cards.daily_alerts(recs), username=username, content=content)
+
+
+def position_report(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
+    return cards.position_report(position_sizing(spark, base_dir, now))

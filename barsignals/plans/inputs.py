@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..sources.bars import clean_bars
+from .. import config
+from ..sources.bars import bars_since, clean_bars, latest_valid_date
 from ..sources.tables import read_table
 
 
@@ -30,3 +34,26 @@ def watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def landed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "landed_bars")
+
+
+def lookback_start(raw: DataFrame, window_table: DataFrame | None,
+                   default_window: int = config.DEFAULT_WINDOW) -> _dt.date | None:
+    """Earliest date any ticker's labelling window can reach back from the latest clean date.
+
+    Two scalar aggregates (the latest valid date and the largest stored window) become a
+    literal scan bound, so the labelling jobs read only the tail of the bar history.
+    """
+    latest = latest_valid_date(raw)
+    if latest is None:
+        return None
+    widest = default_window
+    if window_table is not None:
+        row = window_table.agg(F.max("window_size").alias("m")).first()
+        if row and row["m"] is not None:
+            widest = max(widest, int(row["m"]))
+    return latest - _dt.timedelta(days=widest)
+
+
+def recent_clean(raw: DataFrame, window_table: DataFrame | None) -> DataFrame:
+    """Clean bars within the largest labelling window of the latest clean date."""
+    return clean_bars(bars_since(raw, lookback_start(raw, window_table)))

@@ -2,13 +2,16 @@
 
 `clean_bars` is the one validated bar table every analysis reads: a positive
 close, one row per (ticker, date), the latest append winning. Deduplication is
-an aggregation on (ticker, date) so that the many copies of a re-fetched ticker
-are combined map-side before the shuffle, and no single task ever holds a whole
-ticker's raw history.
+an aggregation on (ticker, date), so the many copies of a re-fetched ticker are
+combined map-side before the shuffle and no task ever holds a ticker's whole
+raw history. Every later per-ticker window runs on clean bars, whose size per
+ticker is bounded by the trading calendar, not by how often a feed repeated.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,83 @@ _VALUE_COLUMNS = ("open", "high", "low", "dividends", "stock_splits")
 # Oldest possible load time: a NULL created_at loses to any stamped row.
 _OLDEST = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
 
+# DuckDB text of the clean bar table over a `price_bars` view; later oracle queries embed it.
+CLEAN_BARS_SQL = """
+SELECT ticker, date,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       close, volume,
+       CASE WHEN isnan(dividends) THEN NULL ELSE dividends END AS dividends,
+       CASE WHEN isnan(stock_splits) THEN NULL ELSE stock_splits END AS stock_splits
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date
+                               ORDER BY created_at DESC NULLS LAST, id DESC) AS rn
+  FROM price_bars
+  WHERE close IS NOT NULL AND NOT isnan(close) AND close > 0
+) WHERE rn = 1
+"""
+
+BAR_QUARANTINE_SQL = """
+WITH ranked AS (
+  SELECT id, ticker, date,
+         close IS NOT NULL AND NOT isnan(close) AND close > 0 AS ok,
+         row_number() OVER (PARTITION BY ticker, date,
+                                 close IS NOT NULL AND NOT isnan(close) AND close > 0
+                            ORDER BY created_at DESC NULLS LAST, id DESC) AS rn
+  FROM price_bars
+)
+SELECT id, ticker, date, CASE WHEN ok THEN 'superseded' ELSE 'bad_close' END AS reason
+FROM ranked WHERE NOT ok OR rn > 1
+"""
+
+STAGE_BARS_SQL = """
+SELECT ticker, date, open, high, low, close, volume, dividends, stock_splits FROM price_bars
+"""
+
+MARK_PROCESSED_SQL = "SELECT *, TRUE AS processed FROM price_bars"
+
+HIGH_WATER_MARKS_SQL = """
+SELECT ticker, max(date) AS last_date, count(*) AS row_count FROM price_bars GROUP BY ticker
+"""
+
+HISTORY_PERIOD_SQL = f"""
+WITH clean_bars AS ({CLEAN_BARS_SQL})
+SELECT min(date) AS start_date, max(date) AS end_date,
+       count(DISTINCT ticker) AS tickers, count(*) AS bars
+FROM clean_bars
+"""
+
+TICKER_BAR_QUALITY_SQL = f"""
+WITH clean_bars AS ({CLEAN_BARS_SQL}),
+gaps AS (
+  SELECT ticker, max(gap) AS longest_gap_days, count(*) AS clean FROM (
+    SELECT ticker, date - lag(date) OVER (PARTITION BY ticker ORDER BY date) AS gap FROM clean_bars
+  ) GROUP BY ticker
+),
+raw AS (
+  SELECT ticker, count(*) AS rows,
+         count(*) FILTER (WHERE NOT (close IS NOT NULL AND NOT isnan(close) AND close > 0)) AS bad_close,
+         count(*) - count(DISTINCT date) AS repeated,
+         count(*) FILTER (WHERE high < low) AS high_below_low,
+         count(*) FILTER (WHERE volume IS NULL) AS null_volume
+  FROM price_bars GROUP BY ticker
+)
+SELECT r.ticker, r.rows, r.bad_close, r.repeated, r.high_below_low, r.null_volume,
+       coalesce(g.clean, 0) AS clean, CAST(g.longest_gap_days AS INTEGER) AS longest_gap_days
+FROM raw r LEFT JOIN gaps g USING (ticker)
+"""
+
+LAGGING_TICKERS_SQL = f"""
+WITH clean_bars AS ({CLEAN_BARS_SQL}),
+last AS (SELECT ticker, max(date) AS last_date FROM clean_bars GROUP BY ticker),
+dates AS (SELECT DISTINCT date FROM clean_bars)
+SELECT w.ticker, l.last_date,
+       (SELECT count(*) FROM dates d WHERE l.last_date IS NULL OR d.date > l.last_date) AS bars_behind
+FROM watchlist w LEFT JOIN last l USING (ticker)
+WHERE l.last_date IS NULL OR l.last_date < (SELECT max(date) FROM clean_bars)
+"""
+
 
 def valid_close(col="close"):
     """True when the close is a usable price: not NULL, not NaN, above zero."""
@@ -59,8 +139,29 @@ def clean_bars(raw: DataFrame, keep_id: bool = False) -> DataFrame:
     return kept.select(*out)
 
 
+def latest_valid_date(raw: DataFrame) -> _dt.date | None:
+    """Latest date that holds a valid bar (the latest clean date), as a driver-side scalar.
+
+    It reads two columns and returns one value; callers turn it into a literal scan
+    bound so that Parquet statistics can skip old row groups.
+    """
+    row = raw.filter(valid_close("close")).agg(F.max("date").alias("d")).first()
+    return row["d"] if row else None
+
+
+def bars_since(raw: DataFrame, start: _dt.date | None) -> DataFrame:
+    """Raw rows dated on or after `start` (all rows when None). Cleaning commutes with this filter."""
+    if start is None:
+        return raw
+    return raw.filter(F.col("date") >= F.lit(start))
+
+
 def bar_quarantine(raw: DataFrame) -> DataFrame:
-    """Every stored row that validation rejects ('bad_close') or that a later valid row supersedes."""
+    """Every stored row that validation rejects ('bad_close') or that a later valid row supersedes.
+
+    The losers of each (ticker, date) are found with one anti join on the row id against the
+    kept rows, so no group of repeats is ever gathered in one place.
+    """
     kept_ids = clean_bars(raw, keep_id=True).select("id")
     bad = raw.filter(~valid_close("close")).select(
         "id", "ticker", "date", F.lit("bad_close").alias("reason")
@@ -125,14 +226,8 @@ def ticker_bar_quality(raw: DataFrame) -> DataFrame:
         F.max(valid_close("close")).alias("ok"),
     )
     w = Window.partitionBy("ticker").orderBy("date")
-    gaps = per_day.withColumn(
-        "gap",
-        F.when(
-            F.col("ok"),
-            F.datediff(F.col("date"), F.last(F.when(F.col("ok"), F.col("date")), True).over(
-                w.rowsBetween(Window.unboundedPreceding, -1))),
-        ),
-    )
+    prev_ok = F.last(F.when(F.col("ok"), F.col("date")), True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = per_day.withColumn("gap", F.when(F.col("ok"), F.datediff(F.col("date"), prev_ok)))
     return gaps.groupBy("ticker").agg(
         F.sum("n").alias("rows"),
         F.sum("bad").alias("bad_close"),
@@ -147,8 +242,8 @@ def ticker_bar_quality(raw: DataFrame) -> DataFrame:
 def lagging_tickers(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
     """Watchlist tickers with no clean bar on the latest date, with how many trading dates they trail.
 
-    The distinct dates of the table are bounded by the calendar, not by the data, so the
-    date ranking runs on that small set and joins back by equality.
+    The distinct dates of the table are bounded by the calendar (about 250 a year), not by the
+    data, so ranking them in one ordered window is cheap; the ranks join back by equality.
     """
     last = bars.groupBy("ticker").agg(F.max("date").alias("last_date"))
     dates = bars.select("date").distinct()
