@@ -128,11 +128,11 @@ SELECT ticker, 'sell', sell_threshold, avg(sell_performance), count(*) FROM g GR
 """
 
 
-def ranked_bars(bars: DataFrame, min_bars: int = 0) -> DataFrame:
+def ranked_bars(bars: DataFrame, min_bars: int = 0, extra=()) -> DataFrame:
     """Clean bars numbered t = 1..n per ticker by date, keeping tickers with at least `min_bars` bars."""
     w = Window.partitionBy("ticker").orderBy("date")
     out = bars.select(
-        "ticker", "date", "close",
+        "ticker", "date", "close", *extra,
         F.row_number().over(w).alias("t"),
         F.count(F.lit(1)).over(Window.partitionBy("ticker")).alias("n"),
     )
@@ -188,7 +188,7 @@ def band_bars(bars: DataFrame, windows=config.GRID_WINDOWS, horizons=config.FORW
     All channels and forward returns come from one window operator over (ticker, date);
     `extra` names additional bar columns to carry along (e.g. a derived year).
     """
-    ranked = ranked_bars(bars.select("ticker", "date", "close", *extra), min_bars)
+    ranked = ranked_bars(bars.select("ticker", "date", "close", *extra), min_bars, extra)
     w = Window.partitionBy("ticker").orderBy("date")
     wide = ranked.select(
         "ticker", "date", "close", "t", *extra,

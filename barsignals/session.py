@@ -34,18 +34,15 @@ def build_session(master: str = "local[*]", app: str = "barsignals", shuffle_par
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by `spark.checkpoint.dir`.
+    """The shared checkpoint folder named by `spark.checkpoint.dir` (or set on the context).
 
-    Only when the session names none (local runs and tests) a fresh local folder is set.
+    Only when the session names none (local runs and tests) a fresh local folder is used.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         d = tempfile.mkdtemp(prefix="barsignals-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
-    return d
+    return spark.sparkContext.getCheckpointDir() or d
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
