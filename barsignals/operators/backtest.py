@@ -156,19 +156,48 @@ def channel_max(n: int, close: str = "close") -> Column:
     return F.max(close).over(w)
 
 
+def add_channels(df: DataFrame, sizes, value: str = "close", t: str = "t") -> DataFrame:
+    """Add lo_n / hi_n = min / max of the previous n values (this row excluded) for every n in `sizes`,
+    NULL on the first n rows of each ticker (`t` is the 1-based row number by date).
+
+    A sliding min over n rows costs n per row in Spark's frame evaluation. Here a doubling
+    table is built instead: level k holds the min (max) of 2**k consecutive values and is
+    the min of two lags of level k - 1; the channel of any n is the min of two lagged
+    level-floor(log2 n) entries that together cover exactly the n previous rows. Every step is
+    a `lag` with a literal offset over the same (ticker, date) order, so the plan stays one
+    sort with a few cheap window passes, and the values are exact.
+    """
+    sizes = sorted(set(int(n) for n in sizes))
+    w = Window.partitionBy("ticker").orderBy("date")
+    top = max(sizes).bit_length() - 1
+    cur = df.withColumn("_mn0", F.col(value)).withColumn("_mx0", F.col(value))
+    for k in range(1, top + 1):
+        step = 2 ** (k - 1)
+        cur = cur.select(
+            "*",
+            F.least(F.col(f"_mn{k - 1}"), F.lag(f"_mn{k - 1}", step).over(w)).alias(f"_mn{k}"),
+            F.greatest(F.col(f"_mx{k - 1}"), F.lag(f"_mx{k - 1}", step).over(w)).alias(f"_mx{k}"),
+        )
+    outs = []
+    for n in sizes:
+        k = n.bit_length() - 1
+        far = n - 2 ** k + 1
+        ready = F.col(t) > F.lit(n)
+        outs.append(F.when(ready, F.least(F.lag(f"_mn{k}", 1).over(w), F.lag(f"_mn{k}", far).over(w))).alias(f"lo_{n}"))
+        outs.append(F.when(ready, F.greatest(F.lag(f"_mx{k}", 1).over(w), F.lag(f"_mx{k}", far).over(w))).alias(f"hi_{n}"))
+    helpers = [f"_mn{k}" for k in range(top + 1)] + [f"_mx{k}" for k in range(top + 1)]
+    return cur.select("*", *outs).drop(*helpers)
+
+
 def forward_returns(bars: DataFrame, horizons=config.FORWARD_HORIZONS) -> DataFrame:
     """Per clean bar: forward percent returns over each horizon, counted in bars."""
     return bars.select("ticker", "date", *[forward_return(h).alias(f"fwd_{h}") for h in horizons])
 
 
 def price_channels(bars: DataFrame, sizes=(5, 8, 10, 14, 15, 20, 30, 60, 90, 120, 180)) -> DataFrame:
-    """One row per (clean bar, n) with more than n earlier bars: min and max of the previous n closes."""
+    """One row per (clean bar, n) with at least n earlier bars: min and max of the previous n closes."""
     w = Window.partitionBy("ticker").orderBy("date")
-    wide = bars.select(
-        "ticker", "date", "close", F.row_number().over(w).alias("t"),
-        *[channel_min(n).alias(f"lo_{n}") for n in sizes],
-        *[channel_max(n).alias(f"hi_{n}") for n in sizes],
-    )
+    wide = add_channels(bars.select("ticker", "date", "close", F.row_number().over(w).alias("t")), sizes)
     arr = F.array(*[
         F.struct(F.lit(n).alias("window_size"), F.col(f"lo_{n}").alias("channel_min"),
                  F.col(f"hi_{n}").alias("channel_max"))
@@ -185,18 +214,17 @@ def band_bars(bars: DataFrame, windows=config.GRID_WINDOWS, horizons=config.FORW
               min_bars: int = config.BACKTEST_MIN_BARS, extra=()) -> DataFrame:
     """One row per (clean bar, window): t, close, channel lo / hi and the forward returns.
 
-    All channels and forward returns come from one window operator over (ticker, date);
-    `extra` names additional bar columns to carry along (e.g. a derived year).
+    Channels and forward returns all run over one (ticker, date) sort: lags and leads with
+    literal offsets (see `add_channels`). `extra` names bar columns to carry along.
     """
     ranked = ranked_bars(bars.select("ticker", "date", "close", *extra), min_bars, extra)
     w = Window.partitionBy("ticker").orderBy("date")
-    wide = ranked.select(
+    fwd = ranked.select(
         "ticker", "date", "close", "t", *extra,
-        *[(F.lead("close", h).over(w) / F.col("close") - F.lit(1.0)) * F.lit(100.0) for h in horizons],
-        *[F.min("close").over(w.rowsBetween(-n, -1)) for n in windows],
-        *[F.max("close").over(w.rowsBetween(-n, -1)) for n in windows],
-    ).toDF("ticker", "date", "close", "t", *extra,
-           *[f"fwd_{h}" for h in horizons], *[f"lo_{n}" for n in windows], *[f"hi_{n}" for n in windows])
+        *[((F.lead("close", h).over(w) / F.col("close") - F.lit(1.0)) * F.lit(100.0)).alias(f"fwd_{h}")
+          for h in horizons],
+    )
+    wide = add_channels(fwd, windows)
     arr = F.array(*[
         F.struct(F.lit(n).alias("window_size"), F.col(f"lo_{n}").alias("lo"), F.col(f"hi_{n}").alias("hi"))
         for n in windows

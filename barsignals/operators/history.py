@@ -19,7 +19,6 @@ from ..functions.numbers import pct_change
 from . import backtest
 from .signals import attach_thresholds, attach_window
 
-_EPOCH = F.lit("1970-01-01").cast("date")
 
 
 def widest_window(windows: DataFrame | None, default: int = config.DEFAULT_WINDOW) -> int:
@@ -40,7 +39,7 @@ def recommendation_backfill(bars: DataFrame, windows: DataFrame | None, widest:
     """
     widest = widest or widest_window(windows, default_window)
     b = attach_window(bars.select("ticker", "date", "close"), windows, default_window)
-    b = b.withColumn("dn", F.datediff(F.col("date"), _EPOCH))
+    b = b.withColumn("dn", F.datediff(F.col("date"), F.lit("1970-01-01").cast("date")))
     frame = Window.partitionBy("ticker").orderBy("dn").rangeBetween(-(widest - 1), 0)
     recent = F.collect_list(F.struct("dn", "close")).over(frame)
     b = b.withColumn("_r", recent)

@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from .tables import BAR_COLUMNS, require_columns
 
 _VALUE_COLUMNS = ("open", "high", "low", "dividends", "stock_splits")
-# Oldest possible load time: a NULL created_at loses to any stamped row.
-_OLDEST = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _oldest():
+    """Oldest possible load time: a NULL created_at loses to any stamped row."""
+    return F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+
 
 # DuckDB text of the clean bar table over a `price_bars` view; later oracle queries embed it.
 CLEAN_BARS_SQL = """
@@ -117,7 +121,7 @@ def clean_bars(raw: DataFrame, keep_id: bool = False) -> DataFrame:
     """
     require_columns(raw, ("ticker", "date", "close"), "bars")
     cols = raw.columns
-    load_time = F.coalesce(F.col("created_at"), _OLDEST) if "created_at" in cols else _OLDEST
+    load_time = F.coalesce(F.col("created_at"), _oldest()) if "created_at" in cols else _oldest()
     row_id = F.col("id") if "id" in cols else F.lit(0).cast("long")
     payload = [n for n, _ in BAR_COLUMNS if n not in ("ticker", "date")]
     winner = F.max(
