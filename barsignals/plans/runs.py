@@ -179,7 +179,7 @@ def bar_ingest(spark: SparkSession, source_dir: str, store_dir: str | None = Non
 
 def recommendation_snapshot(spark: SparkSession, source_dir: str, store_dir: str | None = None,
                             now=None) -> DataFrame:
-    """Write the run's labels under their analysis date and return that snapshot partition."""
+    """Write the run's labels under their analysis date and return the rows of that partition."""
     store = open_store(spark, source_dir, store_dir)
     windows = store.table("window_params")
     recs = signals.recommendations(inputs.recent_clean(store.raw_bars(), windows), windows,
@@ -187,11 +187,9 @@ def recommendation_snapshot(spark: SparkSession, source_dir: str, store_dir: str
     store.replace_table("recommendations", recs)
     recs = _read_written(store, "recommendations", recs)
     store.write_snapshot("recommendations", recs.select(*SNAPSHOT_COLUMNS))
-    snap = store.snapshot("recommendations")
-    if snap is None:
-        return recs.select(*SNAPSHOT_COLUMNS).limit(0)
-    dates = recs.select("analysis_date").distinct()
-    return snap.join(dates, "analysis_date", "left_semi").select(*SNAPSHOT_COLUMNS)
+    # The partition just written holds exactly these rows; they are returned from the immutable
+    # table version, since a later rerun replaces the partition's files.
+    return recs.select(*SNAPSHOT_COLUMNS)
 
 
 def replace_table(spark: SparkSession, source_dir: str, store_dir: str | None = None, name: str = "grid_backtest",
