@@ -83,6 +83,97 @@ SELECT *, buy_accuracy * sqrt(buy_frequency) AS buy_performance,
 FROM m
 """
 
+# DuckDB oracle of the grid at every horizon: the same cross join, with a horizon dimension.
+HORIZON_GRID_BACKTEST_SQL = f"""
+WITH clean_bars AS ({CLEAN_BARS_SQL}),
+r0 AS (
+  SELECT ticker, date, close,
+         row_number() OVER (PARTITION BY ticker ORDER BY date) AS t,
+         count(*) OVER (PARTITION BY ticker) AS n,
+         (lead(close, 1) OVER (PARTITION BY ticker ORDER BY date) / close - 1) * 100 AS r1,
+         (lead(close, 3) OVER (PARTITION BY ticker ORDER BY date) / close - 1) * 100 AS r3,
+         (lead(close, 5) OVER (PARTITION BY ticker ORDER BY date) / close - 1) * 100 AS r5,
+         (lead(close, 10) OVER (PARTITION BY ticker ORDER BY date) / close - 1) * 100 AS r10,
+         (lead(close, 14) OVER (PARTITION BY ticker ORDER BY date) / close - 1) * 100 AS r14
+  FROM clean_bars
+),
+e AS (SELECT * FROM r0 WHERE n >= 180),
+wins(w) AS (VALUES {_values_sql(config.GRID_WINDOWS)}),
+ch AS (
+  SELECT e.*, w,
+    min(close) OVER (PARTITION BY ticker, w ORDER BY t ROWS BETWEEN w PRECEDING AND 1 PRECEDING) AS lo,
+    max(close) OVER (PARTITION BY ticker, w ORDER BY t ROWS BETWEEN w PRECEDING AND 1 PRECEDING) AS hi
+  FROM e CROSS JOIN wins
+),
+hz(h) AS (VALUES {_values_sql(config.FORWARD_HORIZONS)}),
+x AS (SELECT ch.*, h, CASE h WHEN 1 THEN r1 WHEN 3 THEN r3 WHEN 5 THEN r5 WHEN 10 THEN r10 WHEN 14 THEN r14 END AS r FROM ch CROSS JOIN hz),
+buys(b) AS (VALUES {_values_sql(config.GRID_BUY_THRESHOLDS)}),
+sells(s) AS (VALUES {_values_sql(config.GRID_SELL_THRESHOLDS)}),
+g AS (
+  SELECT ticker, w, b, s, h,
+    count(*) FILTER (WHERE t > w) AS days,
+    count(*) FILTER (WHERE t > w AND close <= lo * (1 + b / 100)) AS bn,
+    count(*) FILTER (WHERE t > w AND close >= hi * (1 - s / 100)) AS sn,
+    count(*) FILTER (WHERE t > w AND close <= lo * (1 + b / 100) AND r > 0) AS bh,
+    count(*) FILTER (WHERE t > w AND close >= hi * (1 - s / 100) AND r < 0) AS sh,
+    avg(r) FILTER (WHERE t > w AND close <= lo * (1 + b / 100)) AS br,
+    avg(r) FILTER (WHERE t > w AND close >= hi * (1 - s / 100)) AS sr
+  FROM x CROSS JOIN buys CROSS JOIN sells
+  GROUP BY ALL
+),
+m AS (
+  SELECT *, CASE WHEN days > 0 THEN bn / days * 100 ELSE 0.0 END AS bf,
+         CASE WHEN days > 0 THEN sn / days * 100 ELSE 0.0 END AS sf,
+         CASE WHEN bn > 0 THEN bh / bn * 100 END AS ba, CASE WHEN sn > 0 THEN sh / sn * 100 END AS sa
+  FROM g
+)
+SELECT ticker, CAST(w AS INTEGER) AS window_size, b AS buy_threshold, s AS sell_threshold,
+       CAST(h AS INTEGER) AS horizon, bn AS buy_count, sn AS sell_count, ba AS buy_accuracy, sa AS sell_accuracy,
+       br AS avg_buy_return, sr AS avg_sell_return, (ba * sqrt(bf) + sa * sqrt(sf)) / 2 AS overall_performance
+FROM m
+"""
+
+SIGNAL_RETURN_PROFILE_SQL = f"""
+WITH clean_bars AS ({CLEAN_BARS_SQL}),
+r0 AS (
+  SELECT ticker, date, close,
+         row_number() OVER (PARTITION BY ticker ORDER BY date) AS t,
+         count(*) OVER (PARTITION BY ticker) AS n,
+         (lead(close, 1) OVER (PARTITION BY ticker ORDER BY date) / close - 1) * 100 AS r1,
+         (lead(close, 3) OVER (PARTITION BY ticker ORDER BY date) / close - 1) * 100 AS r3,
+         (lead(close, 5) OVER (PARTITION BY ticker ORDER BY date) / close - 1) * 100 AS r5,
+         (lead(close, 10) OVER (PARTITION BY ticker ORDER BY date) / close - 1) * 100 AS r10,
+         (lead(close, 14) OVER (PARTITION BY ticker ORDER BY date) / close - 1) * 100 AS r14
+  FROM clean_bars
+),
+e AS (SELECT * FROM r0 WHERE n >= 180),
+wins(w) AS (VALUES {_values_sql(config.GRID_WINDOWS)}),
+ch AS (
+  SELECT e.*, w,
+    min(close) OVER (PARTITION BY ticker, w ORDER BY t ROWS BETWEEN w PRECEDING AND 1 PRECEDING) AS lo,
+    max(close) OVER (PARTITION BY ticker, w ORDER BY t ROWS BETWEEN w PRECEDING AND 1 PRECEDING) AS hi
+  FROM e CROSS JOIN wins
+),
+hz(h) AS (VALUES {_values_sql(config.FORWARD_HORIZONS)}),
+x AS (SELECT ch.*, h, CASE h WHEN 1 THEN r1 WHEN 3 THEN r3 WHEN 5 THEN r5 WHEN 10 THEN r10 WHEN 14 THEN r14 END AS r FROM ch CROSS JOIN hz),
+buys(b) AS (VALUES {_values_sql(config.GRID_BUY_THRESHOLDS)}),
+sells(s) AS (VALUES {_values_sql(config.GRID_SELL_THRESHOLDS)}),
+sides(side) AS (VALUES ('buy'), ('sell')),
+y AS (
+  SELECT x.*, b, s, side,
+         t > w AND CASE side WHEN 'buy' THEN close <= lo * (1 + b / 100) ELSE close >= hi * (1 - s / 100) END AS sig
+  FROM x CROSS JOIN buys CROSS JOIN sells CROSS JOIN sides
+)
+SELECT ticker, CAST(w AS INTEGER) AS window_size, b AS buy_threshold, s AS sell_threshold, side,
+       CAST(h AS INTEGER) AS horizon,
+       count(*) FILTER (WHERE sig) AS signals, count(r) FILTER (WHERE sig) AS with_return,
+       avg(r) FILTER (WHERE sig) AS avg_return,
+       CASE WHEN count(*) FILTER (WHERE sig) > 0 THEN
+         count(*) FILTER (WHERE sig AND CASE side WHEN 'buy' THEN r > 0 ELSE r < 0 END)
+           / count(*) FILTER (WHERE sig) * 100 END AS hit_rate
+FROM y GROUP BY ALL
+"""
+
 FORWARD_RETURNS_SQL = f"""
 WITH clean_bars AS ({CLEAN_BARS_SQL})
 SELECT ticker, date,

@@ -16,11 +16,79 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.labels import PROFILES, label_side, recommendation_label, target_columns
 from ..functions.numbers import pct_change
+from ..sources.bars import CLEAN_BARS_SQL
 from . import backtest
 from .signals import attach_thresholds, attach_window
 
 
 
+_LIVE_LABEL_SQL = """
+  CASE WHEN close < lo * 0.995::DOUBLE THEN 'STRONG BUY ' || ticker || ' (0.5% below exploration min)'
+       WHEN close <= lo THEN 'MEDIUM BUY ' || ticker || ' (At exploration min)'
+       WHEN close <= lo * 1.005::DOUBLE THEN 'WEAK BUY ' || ticker || ' (0.5% above exploration min)'
+       WHEN close > hi * 1.005::DOUBLE THEN 'STRONG SELL ' || ticker || ' (0.5% above exploration max)'
+       WHEN close >= hi THEN 'MEDIUM SELL ' || ticker || ' (At exploration max)'
+       WHEN close >= hi * 0.95::DOUBLE THEN 'WEAK SELL ' || ticker || ' (0.5% below exploration max)'
+       WHEN abs((close / lo - 1) * 100) < 0.1 THEN 'WATCH ' || ticker || ' - APPROACHING BUY POINT'
+       WHEN abs((close / hi - 1) * 100) < 0.1 THEN 'WATCH ' || ticker || ' - APPROACHING SELL POINT'
+       ELSE 'HOLD ' || ticker END"""
+
+# DuckDB oracle: every bar joined with the bars of its own calendar window (a brute-force self-join).
+RECOMMENDATION_BACKFILL_SQL = f"""
+WITH clean_bars AS ({CLEAN_BARS_SQL}),
+p AS (SELECT b.ticker, b.date, b.close, coalesce(w.window_size, 30) AS ws
+      FROM clean_bars b LEFT JOIN window_params w USING (ticker)),
+r AS (
+  SELECT p.ticker, p.date, p.close, min(q.close) AS lo, max(q.close) AS hi
+  FROM p JOIN clean_bars q ON q.ticker = p.ticker AND q.date <= p.date AND p.date - q.date < p.ws
+  GROUP BY ALL
+)
+SELECT ticker, date, close, lo AS exploration_min, hi AS exploration_max, {_LIVE_LABEL_SQL} AS recommendation
+FROM r
+"""
+
+MARKET_BREADTH_SQL = f"""
+WITH b AS ({RECOMMENDATION_BACKFILL_SQL}),
+c AS (
+  SELECT date,
+    CASE WHEN split_part(recommendation, ' ', 1) IN ('STRONG', 'MEDIUM', 'WEAK')
+              AND split_part(recommendation, ' ', 2) IN ('BUY', 'SELL') THEN split_part(recommendation, ' ', 2)
+         WHEN split_part(recommendation, ' ', 1) = 'WATCH' THEN 'WATCH' ELSE 'HOLD' END AS side
+  FROM b
+)
+SELECT date, count(*) AS tickers, count(*) FILTER (WHERE side = 'BUY') AS buy,
+       count(*) FILTER (WHERE side = 'SELL') AS sell, count(*) FILTER (WHERE side = 'WATCH') AS watch,
+       count(*) FILTER (WHERE side = 'HOLD') AS hold,
+       count(*) FILTER (WHERE side = 'BUY') / count(*) * 100 AS buy_share,
+       count(*) FILTER (WHERE side = 'SELL') / count(*) * 100 AS sell_share
+FROM c GROUP BY date
+"""
+
+# DuckDB oracle: each bar joined with its own previous w bars (a brute-force self-join).
+BAND_SIGNAL_LOG_SQL = f"""
+WITH clean_bars AS ({CLEAN_BARS_SQL}),
+n AS (
+  SELECT ticker, date, close, row_number() OVER (PARTITION BY ticker ORDER BY date) AS t,
+         (lead(close, 14) OVER (PARTITION BY ticker ORDER BY date) / close - 1) * 100 AS fwd_14
+  FROM clean_bars
+),
+p AS (
+  SELECT n.*, coalesce(w.window_size, 30) AS ws, coalesce(th.buy_threshold, 5.0) AS b,
+         coalesce(th.sell_threshold, 5.0) AS s
+  FROM n LEFT JOIN window_params w USING (ticker) LEFT JOIN threshold_params th USING (ticker)
+),
+c AS (
+  SELECT p.ticker, p.date, p.close, p.fwd_14, p.b, p.s, min(q.close) AS lo, max(q.close) AS hi
+  FROM p JOIN n q ON q.ticker = p.ticker AND q.t >= p.t - p.ws AND q.t < p.t
+  WHERE p.t > p.ws GROUP BY ALL
+)
+SELECT ticker, date, 'buy' AS side, close, lo AS channel_min, hi AS channel_max, fwd_14
+FROM c WHERE close <= lo * (1 + b / 100)
+UNION ALL
+SELECT ticker, date, 'sell', close, lo, hi, fwd_14 FROM c WHERE close >= hi * (1 - s / 100)
+"""
+
+
 def widest_window(windows: DataFrame | None, default: int = config.DEFAULT_WINDOW) -> int:
     """Largest stored window (or the default): a one-value aggregate used as a literal frame bound."""
     if windows is None:

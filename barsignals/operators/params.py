@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from .. import config
 from ..functions.numbers import fixed, shortest
+from .backtest import GRID_BACKTEST_SQL
 from .signals import now_column, now_value
 
 SCORE_COLUMNS = ["buy_frequency", "sell_frequency", "buy_accuracy", "sell_accuracy", "avg_buy_return_14d",
@@ -69,6 +70,67 @@ SELECT 'June 2024' AS month, (SELECT count(*) FROM w) AS updated_windows_count,
 """
 
 
+_FILLED_GRID_SQL = f"""
+g AS ({GRID_BACKTEST_SQL}),
+f AS (SELECT ticker, window_size, buy_threshold, sell_threshold, coalesce(overall_performance, 0) AS score FROM g)"""
+
+CURRENT_WINDOW_SCORE_SQL = f"""
+WITH {_FILLED_GRID_SQL},
+c AS (SELECT DISTINCT f.ticker, CAST(coalesce(w.window_size, 30) AS INTEGER) AS window_size
+      FROM f LEFT JOIN window_params w USING (ticker)),
+m AS (SELECT c.ticker, c.window_size, f.score,
+             row_number() OVER (PARTITION BY c.ticker ORDER BY f.buy_threshold, f.sell_threshold) AS rn
+      FROM c JOIN f ON f.ticker = c.ticker AND f.window_size = c.window_size)
+SELECT ticker, window_size, score AS current_score FROM m WHERE rn = 1
+"""
+
+NEAREST_THRESHOLD_SCORE_SQL = f"""
+WITH {_FILLED_GRID_SQL},
+c AS (SELECT DISTINCT f.ticker, coalesce(t.buy_threshold, 5.0) AS b, coalesce(t.sell_threshold, 5.0) AS s
+      FROM f LEFT JOIN threshold_params t USING (ticker)),
+d AS (SELECT c.ticker, c.b, c.s, f.window_size, f.buy_threshold AS mb, f.sell_threshold AS ms, f.score,
+             abs(f.buy_threshold - c.b) + abs(f.sell_threshold - c.s) AS distance
+      FROM c JOIN f USING (ticker)),
+m AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY distance, window_size, mb, ms) AS rn FROM d)
+SELECT ticker, b AS buy_threshold, s AS sell_threshold, window_size AS matched_window, mb AS matched_buy,
+       ms AS matched_sell, distance, score AS current_score
+FROM m WHERE rn = 1
+"""
+
+TUNE_WINDOWS_SQL = f"""
+WITH cur AS ({CURRENT_WINDOW_SCORE_SQL}),
+{_FILLED_GRID_SQL},
+best AS (SELECT ticker, window_size AS bw, score AS bs,
+                row_number() OVER (PARTITION BY ticker ORDER BY score DESC, window_size, buy_threshold,
+                                   sell_threshold) AS rn FROM f),
+j AS (SELECT c.ticker, c.window_size AS old_window, b.bw AS new_window, b.bs,
+             CASE WHEN c.current_score > 0 THEN (b.bs - c.current_score) / c.current_score * 100
+                  ELSE 'inf'::DOUBLE END AS improvement_pct
+      FROM cur c JOIN best b USING (ticker) WHERE b.rn = 1 AND b.bs > 0)
+SELECT ticker, old_window, CAST(new_window AS INTEGER) AS new_window, improvement_pct,
+       'Automated change: ' || new_window || '-day window outperformed ' || old_window || '-day window by '
+         || printf('%.1f', improvement_pct) || '%' AS reason
+FROM j WHERE new_window <> old_window AND improvement_pct >= 20
+"""
+
+TUNE_THRESHOLDS_SQL = f"""
+WITH cur AS ({NEAREST_THRESHOLD_SCORE_SQL}),
+{_FILLED_GRID_SQL},
+best AS (SELECT ticker, buy_threshold AS nb, sell_threshold AS ns, score AS bs,
+                row_number() OVER (PARTITION BY ticker ORDER BY score DESC, window_size, buy_threshold,
+                                   sell_threshold) AS rn FROM f),
+j AS (SELECT c.ticker, c.buy_threshold AS ob, c.sell_threshold AS os, b.nb, b.ns,
+             CASE WHEN c.current_score > 0 THEN (b.bs - c.current_score) / c.current_score * 100
+                  ELSE 'inf'::DOUBLE END AS improvement_pct
+      FROM cur c JOIN best b USING (ticker) WHERE b.rn = 1 AND b.bs > 0)
+SELECT ticker, ob AS old_buy_threshold, os AS old_sell_threshold, nb AS new_buy_threshold,
+       ns AS new_sell_threshold, improvement_pct,
+       'Automated change: ' || nb || '%/' || ns || '% thresholds outperformed ' || ob || '%/' || os || '% by '
+         || printf('%.1f', improvement_pct) || '%' AS reason
+FROM j WHERE (nb <> ob OR ns <> os) AND improvement_pct >= 15
+"""
+
+
 def month_label(now=None) -> str:
     """'June 2024' style label of the run month."""
     return now_value(now).strftime("%B %Y")
