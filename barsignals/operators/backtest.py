@@ -335,30 +335,65 @@ def sell_fires(threshold: float) -> Column:
         F.col("close") >= F.col("hi") * (F.lit(1.0) - F.lit(float(threshold)) / F.lit(100.0)))
 
 
+def _first_firing(values, fires) -> Column:
+    """Index (in ascending threshold order) of the lowest threshold whose signal fires, else NULL."""
+    e = None
+    for i, v in enumerate(values):
+        e = F.when(fires(v), F.lit(i)) if e is None else e.when(fires(v), F.lit(i))
+    return e
+
+
 def band_aggregates(banded: DataFrame, buys=config.GRID_BUY_THRESHOLDS, sells=config.GRID_SELL_THRESHOLDS,
                     horizons=config.FORWARD_HORIZONS, keys=()) -> DataFrame:
     """One wide row per (ticker, window_size, *keys): evaluated days and, for every threshold of each
     side and every horizon, the signal count, hits, and the sum and count of non-NULL returns.
 
     Columns are named `days`, `{side}{i}_n`, `{side}{i}_h{h}_hit|sum|cnt` with side `b` or `s`
-    and i the threshold's position.
+    and i the threshold's position in `buys` / `sells`.
+
+    Signals are nested in the threshold: a buy that fires at threshold b fires at every larger
+    one (the band edge lo * (1 + b / 100) is monotone in b, also in floating point), and the
+    same holds for sells. So each evaluated bar is reduced to the index of its lowest firing
+    threshold per side; one narrow aggregation counts bars per (side, index), and each
+    threshold's statistics are the cumulative sums over the indexes up to its own, taken on
+    the few aggregated rows. This replaces one conditional aggregate per (threshold, horizon,
+    statistic) over every bar.
     """
-    aggs = [F.count_if(F.col("t") > F.col("window_size")).alias("days")]
-    for side, values, fires, good in (
-        ("b", buys, buy_fires, lambda r: r > 0),
-        ("s", sells, sell_fires, lambda r: r < 0),
-    ):
+    sb, ss = sorted(set(float(b) for b in buys)), sorted(set(float(s) for s in sells))
+    evaluated = F.col("t") > F.col("window_size")
+    kb = F.when(evaluated, F.coalesce(_first_firing(sb, buy_fires), F.lit(len(sb)))).otherwise(F.lit(-1))
+    ks = F.when(evaluated, F.coalesce(_first_firing(ss, sell_fires), F.lit(len(ss)))).otherwise(F.lit(-1))
+    # Two rows per bar, one per side. Index len(values) means "no signal on this side" and -1 a
+    # warm-up bar; warm-up rows are kept so that a (ticker, window) with no evaluated day still
+    # gets its group (with zero counts).
+    sides = F.array(
+        F.struct(F.lit("b").alias("side"), kb.cast("int").alias("k")),
+        F.struct(F.lit("s").alias("side"), ks.cast("int").alias("k")),
+    )
+    fwd = [f"fwd_{h}" for h in horizons]
+    narrow = banded.select("ticker", "window_size", *keys, *fwd, F.inline(sides))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for h in horizons:
+        r = F.col(f"fwd_{h}")
+        good = F.when(F.col("side") == "b", r > 0).otherwise(r < 0)
+        aggs += [F.count_if(good).alias(f"h{h}_hit"), F.sum(r).alias(f"h{h}_sum"), F.count(r).alias(f"h{h}_cnt")]
+    counted = narrow.groupBy("ticker", "window_size", *keys, "side", "k").agg(*aggs)
+
+    wide = [F.coalesce(F.sum(F.when((F.col("side") == "b") & (F.col("k") >= 0), F.col("n"))), F.lit(0))
+            .cast("long").alias("days")]
+    for side, values, ordered in (("b", buys, sb), ("s", sells, ss)):
         for i, v in enumerate(values):
-            sig = fires(v)
-            aggs.append(F.count_if(sig).alias(f"{side}{i}_n"))
+            upto = (F.col("side") == side) & (F.col("k") >= 0) & (F.col("k") <= ordered.index(float(v)))
+            wide.append(F.coalesce(F.sum(F.when(upto, F.col("n"))), F.lit(0)).cast("long").alias(f"{side}{i}_n"))
             for h in horizons:
-                r = F.col(f"fwd_{h}")
-                aggs += [
-                    F.count_if(sig & good(r)).alias(f"{side}{i}_h{h}_hit"),
-                    F.sum(F.when(sig, r)).alias(f"{side}{i}_h{h}_sum"),
-                    F.count(F.when(sig, r)).alias(f"{side}{i}_h{h}_cnt"),
+                wide += [
+                    F.coalesce(F.sum(F.when(upto, F.col(f"h{h}_hit"))), F.lit(0)).cast("long")
+                    .alias(f"{side}{i}_h{h}_hit"),
+                    F.sum(F.when(upto, F.col(f"h{h}_sum"))).alias(f"{side}{i}_h{h}_sum"),
+                    F.coalesce(F.sum(F.when(upto, F.col(f"h{h}_cnt"))), F.lit(0)).cast("long")
+                    .alias(f"{side}{i}_h{h}_cnt"),
                 ]
-    return banded.groupBy("ticker", "window_size", *keys).agg(*aggs)
+    return counted.groupBy("ticker", "window_size", *keys).agg(*wide)
 
 
 def _side(prefix: str, h: int, days: Column):

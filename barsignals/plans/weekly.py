@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions import cards
 from ..operators import backtest, params, portfolio
+from ..session import checkpoint_dir
 from . import inputs
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Materialize a result that several outputs derive from, in the shared checkpoint folder,
+    so it is computed once and later stages do not replay its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _shared(backtest.grid_backtest(inputs.clean(spark, base_dir)))
+
+
 def grid_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest.grid_backtest(inputs.clean(spark, base_dir))
 
@@ -42,35 +54,35 @@ def best_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_window_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    return params.current_window_score(grid_backtest(spark, base_dir), inputs.windows(spark, base_dir))
+    return params.current_window_score(_grid(spark, base_dir), inputs.windows(spark, base_dir))
 
 
 def nearest_threshold_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    return params.nearest_threshold_score(grid_backtest(spark, base_dir), inputs.thresholds(spark, base_dir))
+    return params.nearest_threshold_score(_grid(spark, base_dir), inputs.thresholds(spark, base_dir))
 
 
 def tune_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return params.tune_windows(grid_backtest(spark, base_dir), inputs.windows(spark, base_dir))
+    return params.tune_windows(_grid(spark, base_dir), inputs.windows(spark, base_dir))
 
 
 def tune_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
-    return params.tune_thresholds(grid_backtest(spark, base_dir), inputs.thresholds(spark, base_dir))
+    return params.tune_thresholds(_grid(spark, base_dir), inputs.thresholds(spark, base_dir))
 
 
 def merge_window_changes(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
     w = inputs.windows(spark, base_dir)
-    changes = params.tune_windows(grid_backtest(spark, base_dir), w, with_score=True)
+    changes = params.tune_windows(_grid(spark, base_dir), w, with_score=True)
     return params.merge_window_changes(w, changes, now)
 
 
 def merge_threshold_changes(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
     t = inputs.thresholds(spark, base_dir)
-    changes = params.tune_thresholds(grid_backtest(spark, base_dir), t, with_score=True)
+    changes = params.tune_thresholds(_grid(spark, base_dir), t, with_score=True)
     return params.merge_threshold_changes(t, changes, now)
 
 
 def best_vs_current(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
-    grid = grid_backtest(spark, base_dir)
+    grid = _grid(spark, base_dir)
     w = inputs.windows(spark, base_dir)
     t = inputs.thresholds(spark, base_dir)
     wc = params.tune_windows(grid, w, with_score=True)
@@ -80,8 +92,15 @@ def best_vs_current(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
 
 
 def backtest_alerts(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
-    grid = grid_backtest(spark, base_dir)
-    return cards.backtest_alerts(best_vs_current(spark, base_dir, now), backtest.best_parameters(grid))
+    grid = _grid(spark, base_dir)
+    w = inputs.windows(spark, base_dir)
+    t = inputs.thresholds(spark, base_dir)
+    wc = params.tune_windows(grid, w, with_score=True)
+    tc = params.tune_thresholds(grid, t, with_score=True)
+    best = backtest.best_parameters(grid)
+    bvc = params.best_vs_current(best, params.merge_window_changes(w, wc, now),
+                                 params.merge_threshold_changes(t, tc, now), wc, tc)
+    return cards.backtest_alerts(bvc, best)
 
 
 def strategy_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,16 +128,17 @@ def best_strategy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def comparison_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    comp = strategy_comparison(spark, base_dir)
+    comp = _shared(strategy_comparison(spark, base_dir))
     return cards.comparison_report(comp, portfolio.best_strategy(comp))
 
 
 def weekly_report(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
-    grid = grid_backtest(spark, base_dir)
+    grid = _grid(spark, base_dir)
     w = inputs.windows(spark, base_dir)
     t = inputs.thresholds(spark, base_dir)
     wc = params.tune_windows(grid, w, with_score=True)
     tc = params.tune_thresholds(grid, t, with_score=True)
     overview = params.param_overview(params.merge_window_changes(w, wc, now),
                                      params.merge_threshold_changes(t, tc, now))
-    return cards.weekly_report(best_strategy(spark, base_dir), wc, tc, overview)
+    best = portfolio.best_strategy(_shared(strategy_comparison(spark, base_dir)))
+    return cards.weekly_report(best, wc, tc, overview)
