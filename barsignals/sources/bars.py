@@ -28,26 +28,26 @@ def _oldest():
 # DuckDB text of the clean bar table over a `price_bars` view; later oracle queries embed it.
 CLEAN_BARS_SQL = """
 SELECT ticker, date,
-       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       CASE WHEN (open::VARCHAR ILIKE '%nan%') THEN NULL ELSE open END AS open,
+       CASE WHEN (high::VARCHAR ILIKE '%nan%') THEN NULL ELSE high END AS high,
+       CASE WHEN (low::VARCHAR ILIKE '%nan%') THEN NULL ELSE low END AS low,
        close, volume,
-       CASE WHEN isnan(dividends) THEN NULL ELSE dividends END AS dividends,
-       CASE WHEN isnan(stock_splits) THEN NULL ELSE stock_splits END AS stock_splits
+       CASE WHEN (dividends::VARCHAR ILIKE '%nan%') THEN NULL ELSE dividends END AS dividends,
+       CASE WHEN (stock_splits::VARCHAR ILIKE '%nan%') THEN NULL ELSE stock_splits END AS stock_splits
 FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, date
                                ORDER BY created_at DESC NULLS LAST, id DESC) AS rn
   FROM price_bars
-  WHERE close IS NOT NULL AND NOT isnan(close) AND close > 0
+  WHERE close IS NOT NULL AND NOT (close::VARCHAR ILIKE '%nan%') AND close > 0
 ) WHERE rn = 1
 """
 
 BAR_QUARANTINE_SQL = """
 WITH ranked AS (
   SELECT id, ticker, date,
-         close IS NOT NULL AND NOT isnan(close) AND close > 0 AS ok,
+         close IS NOT NULL AND NOT (close::VARCHAR ILIKE '%nan%') AND close > 0 AS ok,
          row_number() OVER (PARTITION BY ticker, date,
-                                 close IS NOT NULL AND NOT isnan(close) AND close > 0
+                                 close IS NOT NULL AND NOT (close::VARCHAR ILIKE '%nan%') AND close > 0
                             ORDER BY created_at DESC NULLS LAST, id DESC) AS rn
   FROM price_bars
 )
@@ -81,7 +81,7 @@ gaps AS (
 ),
 raw AS (
   SELECT ticker, count(*) AS rows,
-         count(*) FILTER (WHERE NOT (close IS NOT NULL AND NOT isnan(close) AND close > 0)) AS bad_close,
+         count(*) FILTER (WHERE NOT (close IS NOT NULL AND NOT (close::VARCHAR ILIKE '%nan%') AND close > 0)) AS bad_close,
          count(*) - count(DISTINCT date) AS repeated,
          count(*) FILTER (WHERE high < low) AS high_below_low,
          count(*) FILTER (WHERE volume IS NULL) AS null_volume

@@ -15,18 +15,18 @@ STREAM_RESULT_SQL = """
 WITH marks AS (SELECT ticker, max(date) AS cutoff FROM price_bars GROUP BY ticker),
 k AS (
   SELECT l.* FROM landed_bars l JOIN watchlist w USING (ticker) LEFT JOIN marks m USING (ticker)
-  WHERE (m.cutoff IS NULL OR l.date > m.cutoff) AND l.close IS NOT NULL AND NOT isnan(l.close) AND l.close > 0
+  WHERE (m.cutoff IS NULL OR l.date > m.cutoff) AND l.close IS NOT NULL AND NOT (l.close::VARCHAR ILIKE '%nan%') AND l.close > 0
 ),
 r AS (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, close DESC) AS rn FROM k)
-SELECT ticker, date, CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-       CASE WHEN isnan(high) THEN NULL ELSE high END AS high, CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-       close, volume, CASE WHEN isnan(dividends) THEN NULL ELSE dividends END AS dividends,
-       CASE WHEN isnan(stock_splits) THEN NULL ELSE stock_splits END AS stock_splits
+SELECT ticker, date, CASE WHEN (open::VARCHAR ILIKE '%nan%') THEN NULL ELSE open END AS open,
+       CASE WHEN (high::VARCHAR ILIKE '%nan%') THEN NULL ELSE high END AS high, CASE WHEN (low::VARCHAR ILIKE '%nan%') THEN NULL ELSE low END AS low,
+       close, volume, CASE WHEN (dividends::VARCHAR ILIKE '%nan%') THEN NULL ELSE dividends END AS dividends,
+       CASE WHEN (stock_splits::VARCHAR ILIKE '%nan%') THEN NULL ELSE stock_splits END AS stock_splits
 FROM r WHERE rn = 1
 """
 
 MARKS_SQL = """
-SELECT ticker, max(date) FILTER (WHERE close IS NOT NULL AND NOT isnan(close) AND close > 0) AS last_date,
+SELECT ticker, max(date) FILTER (WHERE close IS NOT NULL AND NOT (close::VARCHAR ILIKE '%nan%') AND close > 0) AS last_date,
        min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at, count(*) AS rows
 FROM landed_bars GROUP BY ticker
 """
