@@ -31,8 +31,8 @@ GRID_COLUMNS = [
 ]
 
 
-def _values_sql(values) -> str:
-    return ", ".join(f"({v})" for v in values)
+def _values_sql(values, sql_type: str = "INTEGER") -> str:
+    return ", ".join(f"({v}::{sql_type})" for v in values)
 
 
 # DuckDB oracle: the plain 150-way cross join of every bar with every combination.
@@ -53,8 +53,8 @@ ch AS (
     max(close) OVER (PARTITION BY ticker, w ORDER BY t ROWS BETWEEN w PRECEDING AND 1 PRECEDING) AS hi
   FROM e CROSS JOIN wins
 ),
-buys(b) AS (VALUES {_values_sql(config.GRID_BUY_THRESHOLDS)}),
-sells(s) AS (VALUES {_values_sql(config.GRID_SELL_THRESHOLDS)}),
+buys(b) AS (VALUES {_values_sql(config.GRID_BUY_THRESHOLDS, "DOUBLE")}),
+sells(s) AS (VALUES {_values_sql(config.GRID_SELL_THRESHOLDS, "DOUBLE")}),
 g AS (
   SELECT ticker, w, b, s,
     count(*) FILTER (WHERE t > w) AS days,
@@ -107,8 +107,8 @@ ch AS (
 ),
 hz(h) AS (VALUES {_values_sql(config.FORWARD_HORIZONS)}),
 x AS (SELECT ch.*, h, CASE h WHEN 1 THEN r1 WHEN 3 THEN r3 WHEN 5 THEN r5 WHEN 10 THEN r10 WHEN 14 THEN r14 END AS r FROM ch CROSS JOIN hz),
-buys(b) AS (VALUES {_values_sql(config.GRID_BUY_THRESHOLDS)}),
-sells(s) AS (VALUES {_values_sql(config.GRID_SELL_THRESHOLDS)}),
+buys(b) AS (VALUES {_values_sql(config.GRID_BUY_THRESHOLDS, "DOUBLE")}),
+sells(s) AS (VALUES {_values_sql(config.GRID_SELL_THRESHOLDS, "DOUBLE")}),
 g AS (
   SELECT ticker, w, b, s, h,
     count(*) FILTER (WHERE t > w) AS days,
@@ -156,8 +156,8 @@ ch AS (
 ),
 hz(h) AS (VALUES {_values_sql(config.FORWARD_HORIZONS)}),
 x AS (SELECT ch.*, h, CASE h WHEN 1 THEN r1 WHEN 3 THEN r3 WHEN 5 THEN r5 WHEN 10 THEN r10 WHEN 14 THEN r14 END AS r FROM ch CROSS JOIN hz),
-buys(b) AS (VALUES {_values_sql(config.GRID_BUY_THRESHOLDS)}),
-sells(s) AS (VALUES {_values_sql(config.GRID_SELL_THRESHOLDS)}),
+buys(b) AS (VALUES {_values_sql(config.GRID_BUY_THRESHOLDS, "DOUBLE")}),
+sells(s) AS (VALUES {_values_sql(config.GRID_SELL_THRESHOLDS, "DOUBLE")}),
 sides(side) AS (VALUES ('buy'), ('sell')),
 y AS (
   SELECT x.*, b, s, side,

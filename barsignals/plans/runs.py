@@ -10,6 +10,7 @@ nothing (bar loads and outbox runs are keyed by the clock).
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from ..functions import cards
 from ..operators import backtest, params, portfolio, signals, sizing
 from ..sources import bars as bar_ops
 from ..sources import ingest
-from ..sources.store import Store, load_stamp
-from ..sources.tables import read_table
+from ..sources.store import Store, is_complete, load_stamp
+from ..sources.tables import BAR_COLUMNS
 from . import inputs
 
 STORE_DIR_SETTING = "spark.barsignals.store.dir"
@@ -46,7 +47,7 @@ def load_new_bars(store: Store, now: _dt.datetime) -> int:
     """Append the landed bars that the ingest plan admits; the load is keyed by the run clock."""
     spark = store.spark
     before = store.raw_bars(exclude_load=load_stamp(now))
-    new = ingest.bar_ingest(read_table(spark, store.source_dir, "landed_bars"), store.table("watchlist"),
+    new = ingest.bar_ingest(ingest.read_landed(spark, store.source_dir), store.table("watchlist"),
                             before, now.date())
     return store.append_bars(new, now, before)
 
@@ -169,12 +170,168 @@ def monthly_run(spark: SparkSession, source_dir: str, store_dir: str | None = No
     return _read_written(store, "monthly_summary", summary)
 
 
-def bar_ingest(spark: SparkSession, source_dir: str, store_dir: str | None = None, today=None) -> DataFrame:
-    """The landed bars the incremental load appends (computed against the store before the load)."""
+def bar_ingest(spark: SparkSession, source_dir: str, store_dir: str | None = None, today=None,
+               now=None) -> DataFrame:
+    """Incremental load: append the admitted landed bars to the bar store and return them.
+
+    The load is keyed by the run clock, so running it twice appends nothing new.
+    """
+    now = signals.now_value(now) if now is not None else _dt.datetime.combine(ingest.as_date(today), _dt.time())
+    store = open_store(spark, source_dir, store_dir)
+    before = store.raw_bars(exclude_load=load_stamp(now))
+    new = ingest.bar_ingest(ingest.read_landed(spark, source_dir), store.table("watchlist"), before,
+                            ingest.as_date(today) if today is not None else now.date())
+    store.append_bars(new, now, before)
+    return _read_added(store, now, new)
+
+
+def _read_added(store: Store, now: _dt.datetime, fallback: DataFrame) -> DataFrame:
+    path = os.path.join(store.store_dir, "bars_added", f"load={load_stamp(now)}")
+    if not is_complete(store.spark, path):
+        return fallback.limit(0)
+    return store.spark.read.parquet(path).select(*[n for n, _ in BAR_COLUMNS])
+
+
+def clean_bars(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Validated bars; the rows validation rejects or supersedes go to the quarantine table."""
+    store = open_store(spark, source_dir, store_dir)
+    raw = store.raw_bars()
+    store.replace_table("bar_quarantine", bar_ops.bar_quarantine(raw))
+    return bar_ops.clean_bars(raw)
+
+
+def grid_backtest(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Backtest the grid and replace the stored grid table (an empty result keeps the old one)."""
+    return replace_table(spark, source_dir, store_dir, "grid_backtest")
+
+
+def strategy_comparison(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Compare strategies and replace the stored comparison table (an empty result keeps the old one)."""
+    return replace_table(spark, source_dir, store_dir, "strategy_comparison")
+
+
+def _stored_grid(store: Store) -> DataFrame:
+    if store.current_path("grid_backtest") is None:
+        store.replace_table("grid_backtest", backtest.grid_backtest(bar_ops.clean_bars(store.raw_bars())))
+    return store.table("grid_backtest")
+
+
+def tune_windows(spark: SparkSession, source_dir: str, store_dir: str | None = None, now=None) -> DataFrame:
+    """Window retuning: upsert the changed rows (best score, reason, now) and default rows for grid
+    tickers without one into window_params; return the changes."""
+    now = signals.now_value(now)
+    store = open_store(spark, source_dir, store_dir)
+    grid = _stored_grid(store)
+    windows = store.table("window_params").select(*params.WINDOW_PARAM_COLUMNS)
+    changes = params.tune_windows(grid, windows, with_score=True)
+    store.replace_table("window_changes", changes, skip_empty=False)
+    changes = _read_written(store, "window_changes", changes)
+    seeds = params.seeded_windows(params.seed_params(grid.select("ticker").distinct(), windows,
+                                                     store.table("threshold_params"), now))
+    store.replace_table("window_params", params.upsert(params.upsert(windows, seeds),
+                                                       params.window_changes_as_rows(changes, now)))
+    return changes.drop("performance_score")
+
+
+def tune_thresholds(spark: SparkSession, source_dir: str, store_dir: str | None = None, now=None) -> DataFrame:
+    """Threshold retuning: upsert the changed rows and default rows for grid tickers without one into
+    threshold_params; return the changes."""
+    now = signals.now_value(now)
+    store = open_store(spark, source_dir, store_dir)
+    grid = _stored_grid(store)
+    thresholds = store.table("threshold_params").select(*params.THRESHOLD_PARAM_COLUMNS)
+    changes = params.tune_thresholds(grid, thresholds, with_score=True)
+    store.replace_table("threshold_changes", changes, skip_empty=False)
+    changes = _read_written(store, "threshold_changes", changes)
+    seeds = params.seeded_thresholds(params.seed_params(grid.select("ticker").distinct(),
+                                                        store.table("window_params"), thresholds, now))
+    store.replace_table("threshold_params", params.upsert(params.upsert(thresholds, seeds),
+                                                          params.threshold_changes_as_rows(changes, now)))
+    return changes.drop("performance_score")
+
+
+def merge_window_changes(spark: SparkSession, source_dir: str, store_dir: str | None = None,
+                         now=None) -> DataFrame:
+    """window_params after upserting the retuning changes, written as its next version."""
+    now = signals.now_value(now)
+    store = open_store(spark, source_dir, store_dir)
+    windows = store.table("window_params").select(*params.WINDOW_PARAM_COLUMNS)
+    changes = params.tune_windows(_stored_grid(store), windows, with_score=True)
+    merged = params.merge_window_changes(windows, changes, now)
+    store.replace_table("window_params", merged)
+    return _read_written(store, "window_params", merged)
+
+
+def merge_threshold_changes(spark: SparkSession, source_dir: str, store_dir: str | None = None,
+                            now=None) -> DataFrame:
+    """threshold_params after upserting the retuning changes, written as its next version."""
+    now = signals.now_value(now)
+    store = open_store(spark, source_dir, store_dir)
+    thresholds = store.table("threshold_params").select(*params.THRESHOLD_PARAM_COLUMNS)
+    changes = params.tune_thresholds(_stored_grid(store), thresholds, with_score=True)
+    merged = params.merge_threshold_changes(thresholds, changes, now)
+    store.replace_table("threshold_params", merged)
+    return _read_written(store, "threshold_params", merged)
+
+
+def refresh_windows(spark: SparkSession, source_dir: str, store_dir: str | None = None, now=None) -> DataFrame:
+    """Monthly window rotation: upsert the refreshed rows into window_params and return them."""
+    now = signals.now_value(now)
     store = open_store(spark, source_dir, store_dir)
-    day = ingest.as_date(today)
-    return ingest.bar_ingest(read_table(spark, source_dir, "landed_bars"), store.table("watchlist"),
-                             store.raw_bars(), day)
+    windows = store.table("window_params").select(*params.WINDOW_PARAM_COLUMNS)
+    updates = params.refresh_windows(windows, now)
+    store.replace_table("window_updates", updates, skip_empty=False)
+    updates = _read_written(store, "window_updates", updates)
+    if not updates.isEmpty():
+        store.replace_table("window_params", params.upsert(windows, updates))
+    return updates
+
+
+def refresh_thresholds(spark: SparkSession, source_dir: str, store_dir: str | None = None, now=None,
+                       seed=0) -> DataFrame:
+    """Monthly threshold nudge: upsert the refreshed rows into threshold_params and return them."""
+    now = signals.now_value(now)
+    store = open_store(spark, source_dir, store_dir)
+    thresholds = store.table("threshold_params").select(*params.THRESHOLD_PARAM_COLUMNS)
+    updates = params.refresh_thresholds(thresholds, now, seed)
+    store.replace_table("threshold_updates", updates, skip_empty=False)
+    updates = _read_written(store, "threshold_updates", updates)
+    if not updates.isEmpty():
+        store.replace_table("threshold_params", params.upsert(thresholds, updates))
+    return updates
+
+
+def seed_params(spark: SparkSession, source_dir: str, store_dir: str | None = None, now=None) -> DataFrame:
+    """Insert default parameter rows for watchlist tickers without one; return the inserted rows."""
+    now = signals.now_value(now)
+    store = open_store(spark, source_dir, store_dir)
+    windows = store.table("window_params").select(*params.WINDOW_PARAM_COLUMNS)
+    thresholds = store.table("threshold_params").select(*params.THRESHOLD_PARAM_COLUMNS)
+    seeds = params.seed_params(store.table("watchlist"), windows, thresholds, now)
+    store.replace_table("param_seeds", seeds, skip_empty=False)
+    seeds = _read_written(store, "param_seeds", seeds)
+    sw, st = params.seeded_windows(seeds), params.seeded_thresholds(seeds)
+    if not sw.isEmpty():
+        store.replace_table("window_params", params.upsert(windows, sw))
+    if not st.isEmpty():
+        store.replace_table("threshold_params", params.upsert(thresholds, st))
+    return seeds
+
+
+def alert_outbox(spark: SparkSession, source_dir: str, store_dir: str | None = None, now=None,
+                 username: str = "Stock Alert Bot", content: str | None = None) -> DataFrame:
+    """Serialize the day's cards into payloads and queue them under the run; a rerun replaces them."""
+    now = signals.now_value(now)
+    store = open_store(spark, source_dir, store_dir)
+    windows = store.table("window_params")
+    recs = signals.recommendations(inputs.recent_clean(store.raw_bars(), windows), windows,
+                                   store.table("threshold_params"), now)
+    payloads = cards.alert_outbox(cards.daily_alerts(recs), username=username,
+                                  content=content if content is not None else cards.daily_header())
+    run = f"daily-{load_stamp(now)}"
+    if not store.append_outbox(run, payloads):
+        return payloads.limit(0)
+    return spark.read.parquet(os.path.join(store.store_dir, "outbox", f"run={run}"))
 
 
 def recommendation_snapshot(spark: SparkSession, source_dir: str, store_dir: str | None = None,
