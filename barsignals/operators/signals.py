@@ -302,6 +302,8 @@ def latest_seven_bar_average(bars: DataFrame, history: DataFrame | None = None)
     if history is None or history is bars:
         return tail.select("ticker", "date", "rolling_7d_avg")
     short = tail.filter(F.col("_n7") < 7).select("ticker")
+    if short.isEmpty():
+        return tail.select("ticker", "date", "rolling_7d_avg")
     redo = (
         _seven_bar_average(history.join(short, "ticker", "left_semi"))
         .join(F.broadcast(latest), F.col("date") == F.col("latest_date"))

@@ -11,7 +11,9 @@ Layout under the store folder (any Hadoop file system path):
 Parquet has no MERGE and a plan may not overwrite the path it reads, so every replacement
 writes a new version folder and readers take the newest complete one (a single writer is
 assumed). A table with no version in the store is read from the source folder. Writing a
-version also cuts the lineage of the result that produced it. Nothing here deletes files.
+version also cuts the lineage of the result that produced it. Results are written once to
+a staging folder and then moved into place; the only deletions are of an empty staging
+folder the same call made, and of a bar load or outbox run being replaced by its rerun.
 """
 
 from __future__ import annotations
@@ -53,6 +55,38 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def write_staged(df: DataFrame, parent: str, final_name: str, skip_empty: bool) -> int | None:
+    """Write `df` once into a new staging folder under `parent`, count its rows from the written
+    files, and move the folder to `final_name` unless it is empty and `skip_empty` is set.
+
+    The result is computed once (no emptiness probe before the write). When `final_name`
+    already exists (a rerun of the same load or run, which writes the same rows), the existing
+    folder is kept and the new staging folder is dropped. Returns the row count, or None when
+    the empty staging folder was dropped instead. Only the staging folder made by this call is
+    ever deleted.
+    """
+    spark = df.sparkSession
+    staging = os.path.join(parent, f"_staging-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").parquet(staging)
+    n = spark.read.parquet(staging).count() if _has_data_files(spark, staging) else 0
+    fs, src = _fs(spark, staging)
+    if n == 0 and skip_empty:
+        fs.delete(src, True)
+        return None
+    _, dst = _fs(spark, os.path.join(parent, final_name))
+    if fs.exists(dst):
+        fs.delete(src, True)
+        return spark.read.parquet(os.path.join(parent, final_name)).count()
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {staging} to {final_name}")
+    return n
+
+
+def _has_data_files(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return any(st.getPath().getName().endswith(".parquet") for st in fs.listStatus(p))
+
+
 def default_store_dir(spark: SparkSession) -> str:
     """A new store folder under the shared checkpoint folder, for runs that name none."""
     return os.path.join(checkpoint_dir(spark), "barsignals-store", uuid.uuid4().hex)
@@ -102,13 +136,10 @@ class Store:
 
         Returns whether a version was written.
         """
-        if skip_empty and df.isEmpty():
-            return False
         versions = self._versions(name)
         nxt = int(versions[-1][len(VERSION_PREFIX):]) + 1 if versions else 1
-        path = os.path.join(self.store_dir, "tables", name, f"{VERSION_PREFIX}{nxt:06d}")
-        df.write.mode("overwrite").parquet(path)
-        return True
+        parent = os.path.join(self.store_dir, "tables", name)
+        return write_staged(df, parent, f"{VERSION_PREFIX}{nxt:06d}", skip_empty) is not None
 
     # ----- bars -------------------------------------------------------------------------
     def raw_bars(self, exclude_load: str | None = None) -> DataFrame:
@@ -128,44 +159,55 @@ class Store:
 
         Row ids continue after the largest stored id. Returns the number of rows written.
         """
-        n = bars.count()
-        if n == 0:
-            return 0
         top = stored.agg(F.max("id").alias("m")).first()["m"] or 0
         rows = bars.select(
             (F.monotonically_increasing_id() + F.lit(int(top) + 1)).alias("id"),
             *[F.col(f.name) for f in SCHEMAS["price_bars"].fields if f.name not in ("id", "created_at")],
             F.lit(now).cast("timestamp_ntz").alias("created_at"),
         )
-        path = os.path.join(self.store_dir, "bars_added", f"load={load_stamp(now)}")
-        rows.write.mode("overwrite").parquet(path)
-        return n
+        parent = os.path.join(self.store_dir, "bars_added")
+        return write_staged(rows, parent, f"load={load_stamp(now)}", skip_empty=True) or 0
 
     # ----- snapshots and outbox -----------------------------------------------------------
     def write_snapshot(self, name: str, df: DataFrame, date_column: str = "analysis_date") -> bool:
-        """Replace the dated partitions present in `df`; other dates stay. Empty results write nothing."""
-        if df.isEmpty():
+        """Write the dated rows of one run as a new write folder, partitioned by date.
+
+        Readers keep, for every date, the rows of its newest write, so a rerun replaces that
+        date's rows and other dates stay as they were; an empty result changes nothing.
+        """
+        parent = os.path.join(self.store_dir, "snapshots", name)
+        stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        staging = os.path.join(parent, f"_staging-{uuid.uuid4().hex}")
+        df.write.mode("overwrite").partitionBy(date_column).parquet(staging)
+        fs, src = _fs(self.spark, staging)
+        if not list_dirs(self.spark, staging):
+            fs.delete(src, True)
             return False
-        path = os.path.join(self.store_dir, "snapshots", name)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(date_column).parquet(path))
+        _, dst = _fs(self.spark, os.path.join(parent, f"write={stamp}"))
+        if not fs.rename(src, dst):
+            raise OSError(f"could not move {staging} into place")
         return True
 
-    def snapshot(self, name: str) -> DataFrame | None:
-        path = os.path.join(self.store_dir, "snapshots", name)
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+    def snapshot(self, name: str, date_column: str = "analysis_date") -> DataFrame | None:
+        """The snapshot table: for each date, the rows of the newest write that holds it."""
+        parent = os.path.join(self.store_dir, "snapshots", name)
+        writes = [d for d in list_dirs(self.spark, parent) if d.startswith("write=")]
+        if not writes:
+            return None
+        df = self.spark.read.option("basePath", parent).parquet(*[os.path.join(parent, w) for w in writes])
+        df = df.withColumn("write", F.col("write").cast("string"))
+        newest = df.groupBy(date_column).agg(F.max("write").alias("write"))
+        return df.join(F.broadcast(newest), [date_column, "write"], "left_semi").drop("write")
 
     def append_outbox(self, run_id: str, payloads: DataFrame) -> bool:
         """Queue payload rows of one run; a rerun of the same run replaces them instead of adding."""
-        if payloads.isEmpty():
-            return False
-        path = os.path.join(self.store_dir, "outbox", f"run={run_id}")
-        payloads.select("payload").write.mode("overwrite").parquet(path)
-        return True
+        parent = os.path.join(self.store_dir, "outbox")
+        return write_staged(payloads.select("payload"), parent, f"run={run_id}", skip_empty=True) is not None
 
     def outbox(self) -> DataFrame | None:
-        path = os.path.join(self.store_dir, "outbox")
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+        root = os.path.join(self.store_dir, "outbox")
+        runs = [os.path.join(root, d) for d in list_dirs(self.spark, root) if d.startswith("run=")]
+        return self.spark.read.parquet(*runs) if runs else None
 
     # ----- setup and status ---------------------------------------------------------------
     def init_tables(self, names=("price_bars", "window_params", "threshold_params")) -> list[str]:
