@@ -1,8 +1,8 @@
 """Daily labels: where each ticker's latest close sits in its recent calendar-day range.
 
 Plan shape: clean bars (already bounded to the tail the largest window can reach,
-see `plans.inputs.recent_clean`), a one-row aggregate for the table's latest date
-(broadcast), a left join to the small parameter tables and one
+see `plans.inputs.recent_clean`), the table's latest date as a scalar subquery (run
+once, used as a value), a left join to the small parameter tables and one
 `groupBy('ticker')` with conditional min / max. Nothing is collected.
 """
 
@@ -21,11 +21,10 @@ from ..sources.bars import CLEAN_BARS_SQL, latest_date
 # DuckDB oracle of the live labels over price_bars, window_params and threshold_params.
 RECOMMENDATIONS_SQL = f"""
 WITH clean_bars AS ({CLEAN_BARS_SQL}),
-l AS (SELECT max(date) AS latest FROM clean_bars),
 p AS (
-  SELECT b.*, l.latest, coalesce(w.window_size, 30) AS window_size,
+  SELECT b.*, (SELECT max(date) FROM clean_bars) AS latest, coalesce(w.window_size, 30) AS window_size,
          coalesce(t.buy_threshold, 5.0) AS buy_threshold, coalesce(t.sell_threshold, 5.0) AS sell_threshold
-  FROM clean_bars b CROSS JOIN l
+  FROM clean_bars b
   LEFT JOIN window_params w USING (ticker) LEFT JOIN threshold_params t USING (ticker)
 ),
 g AS (
@@ -64,16 +63,15 @@ FROM s
 # DuckDB oracle of the mart variant.
 METRICS_MART_SQL = f"""
 WITH clean_bars AS ({CLEAN_BARS_SQL}),
-l AS (SELECT max(date) AS latest FROM clean_bars),
 a AS (
   SELECT ticker, date, close, open,
          avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg7
   FROM clean_bars
 ),
 p AS (
-  SELECT b.*, l.latest, coalesce(w.window_size, 30) AS window_size,
+  SELECT b.*, (SELECT max(date) FROM clean_bars) AS latest, coalesce(w.window_size, 30) AS window_size,
          coalesce(t.buy_threshold, 5.0) AS buy_threshold, coalesce(t.sell_threshold, 5.0) AS sell_threshold
-  FROM clean_bars b CROSS JOIN l
+  FROM clean_bars b
   LEFT JOIN window_params w USING (ticker) LEFT JOIN threshold_params t USING (ticker)
 ),
 g AS (
@@ -117,12 +115,11 @@ FROM s
 """
 
 EXPLORATION_RANGE_SQL = f"""
-WITH clean_bars AS ({CLEAN_BARS_SQL}),
-l AS (SELECT max(date) AS latest FROM clean_bars)
+WITH clean_bars AS ({CLEAN_BARS_SQL})
 SELECT b.ticker, CAST(coalesce(w.window_size, 30) AS INTEGER) AS window_size,
        min(close) AS exploration_min, max(close) AS exploration_max, count(*) AS bar_count
-FROM clean_bars b CROSS JOIN l LEFT JOIN window_params w USING (ticker)
-WHERE l.latest - b.date < coalesce(w.window_size, 30)
+FROM clean_bars b LEFT JOIN window_params w USING (ticker)
+WHERE (SELECT max(date) FROM clean_bars) - b.date < coalesce(w.window_size, 30)
 GROUP BY ALL
 """
 
@@ -169,20 +166,14 @@ def exploration_window(bars: DataFrame, windows: DataFrame | None, inclusive: bo
     Adds latest_date, window_size, age (days back from the latest date) and in_window.
     Bars older than the largest window of any ticker are dropped before the join.
     """
-    spark = bars.sparkSession
+    latest = latest_date(bars).scalar()
+    widest = F.lit(default_window)
     if windows is not None:
-        bound = windows.agg(F.max("window_size").alias("_max_w"))
-    else:
-        bound = spark.range(1).select(F.lit(None).cast("int").alias("_max_w"))
-    ctx = latest_date(bars).crossJoin(bound).select(
-        "latest_date",
-        F.greatest(F.coalesce(F.col("_max_w"), F.lit(default_window)), F.lit(default_window)).alias("_max_w"),
-    )
+        widest = F.greatest(F.coalesce(windows.agg(F.max("window_size")).scalar(), widest), widest)
     near = (
-        bars.crossJoin(F.broadcast(ctx))
+        bars.withColumn("latest_date", latest)
         .withColumn("age", F.datediff(F.col("latest_date"), F.col("date")))
-        .filter(F.col("age") <= F.col("_max_w"))
-        .drop("_max_w")
+        .filter(F.col("age") <= widest)
     )
     near = attach_window(near, windows, default_window)
     in_win = (F.col("age") <= F.col("window_size")) if inclusive else (F.col("age") < F.col("window_size"))
@@ -270,7 +261,7 @@ def bar_metrics(bars: DataFrame) -> DataFrame:
     """Per clean bar: daily change, seven-bar moving average and days back from the latest date."""
     w = Window.partitionBy("ticker").orderBy("date")
     return (
-        bars.crossJoin(F.broadcast(latest_date(bars)))
+        bars.withColumn("latest_date", latest_date(bars).scalar())
         .select(
             "ticker", "date", "close",
             daily_change_pct().alias("daily_change_pct"),
@@ -297,8 +288,8 @@ def latest_seven_bar_average(bars: DataFrame, history: DataFrame | None = None)
     `history`, restricted to those tickers by a semi join, so the result equals a window over
     the whole history while normally reading only the tail.
     """
-    latest = latest_date(bars)
-    tail = _seven_bar_average(bars).join(F.broadcast(latest), F.col("date") == F.col("latest_date"))
+    latest = latest_date(bars).scalar()
+    tail = _seven_bar_average(bars).filter(F.col("date") == latest)
     if history is None or history is bars:
         return tail.select("ticker", "date", "rolling_7d_avg")
     short = tail.filter(F.col("_n7") < 7).select("ticker")
@@ -306,7 +297,7 @@ def latest_seven_bar_average(bars: DataFrame, history: DataFrame | None = None)
         return tail.select("ticker", "date", "rolling_7d_avg")
     redo = (
         _seven_bar_average(history.join(short, "ticker", "left_semi"))
-        .join(F.broadcast(latest), F.col("date") == F.col("latest_date"))
+        .filter(F.col("date") == latest)
     )
     return (
         tail.filter(F.col("_n7") >= 7).select("ticker", "date", "rolling_7d_avg")

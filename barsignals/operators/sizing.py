@@ -1,7 +1,7 @@
 """Position sizing: confidence per label, allocation scaled by the strongest signal, example orders.
 
-The only cross-ticker quantity is the largest confidence, a one-row aggregate that
-is broadcast back; every other column is a projection of the label row.
+The only cross-ticker quantity is the largest confidence, a scalar subquery that Spark
+runs once and uses as a value; every other column is a projection of the label row.
 """
 
 from __future__ import annotations
@@ -39,11 +39,11 @@ c AS (
       ELSE 0.0 END AS confidence_score
   FROM r
 ),
-m AS (SELECT max(confidence_score) AS top FROM c),
 a AS (
-  SELECT c.*, CASE WHEN m.top > 0 AND confidence_score > 0
-                   THEN greatest(confidence_score / m.top * 50, 10.0) ELSE 0.0 END AS allocation_pct
-  FROM c CROSS JOIN m
+  SELECT c.*, CASE WHEN (SELECT max(confidence_score) FROM c) > 0 AND confidence_score > 0
+                   THEN greatest(confidence_score / (SELECT max(confidence_score) FROM c) * 50, 10.0)
+                   ELSE 0.0 END AS allocation_pct
+  FROM c
 )
 SELECT ticker, date, close, exploration_min, exploration_max, price_vs_min, price_vs_max,
        buy_strong, buy_medium, buy_weak, sell_strong, sell_medium, sell_weak, recommendation,
@@ -89,12 +89,12 @@ def position_sizing(recs: DataFrame, max_pct: float = config.MAX_ALLOCATION_PCT,
     `total_allocation` for the proportional cap.
     """
     scored = recs.select(*POSITION_COLUMNS, confidence_score().alias("confidence_score"))
-    top = scored.agg(F.max("confidence_score").alias("_top"))
+    top = scored.agg(F.max("confidence_score")).scalar()
     alloc = F.when(
-        (F.col("_top") > 0) & (F.col("confidence_score") > 0),
-        F.greatest(F.col("confidence_score") / F.col("_top") * F.lit(float(max_pct)), F.lit(float(min_pct))),
+        (top > 0) & (F.col("confidence_score") > 0),
+        F.greatest(F.col("confidence_score") / top * F.lit(float(max_pct)), F.lit(float(min_pct))),
     ).otherwise(F.lit(0.0))
-    sized = scored.crossJoin(F.broadcast(top)).withColumn("allocation_pct", alloc)
+    sized = scored.withColumn("allocation_pct", alloc)
     amount = F.col("allocation_pct") / F.lit(100.0) * F.lit(float(budget))
     return sized.select(
         *POSITION_COLUMNS, "confidence_score", "allocation_pct",
@@ -119,8 +119,6 @@ def total_allocation(positions: DataFrame, total_cap: float | None = None) -> Da
 
 def capped_positions(positions: DataFrame, total_cap: float = 100.0) -> DataFrame:
     """Positions with every allocation scaled by cap / total when the total exceeds the cap."""
-    total = positions.agg(F.sum("allocation_pct").alias("_total"))
-    scale = F.when(F.col("_total") > F.lit(float(total_cap)), F.lit(float(total_cap)) / F.col("_total")).otherwise(1.0)
-    return positions.crossJoin(F.broadcast(total)).withColumn(
-        "allocation_pct", F.col("allocation_pct") * scale
-    ).drop("_total")
+    total = positions.agg(F.sum("allocation_pct")).scalar()
+    scale = F.when(total > F.lit(float(total_cap)), F.lit(float(total_cap)) / total).otherwise(F.lit(1.0))
+    return positions.withColumn("allocation_pct", F.col("allocation_pct") * scale)

@@ -212,8 +212,8 @@ def latest_date(bars: DataFrame) -> DataFrame:
 
 
 def with_latest_date(bars: DataFrame) -> DataFrame:
-    """Attach the table-wide latest date to every bar; the one-row side is broadcast."""
-    return bars.crossJoin(F.broadcast(latest_date(bars)))
+    """Attach the table-wide latest date to every bar (a scalar subquery, run once)."""
+    return bars.withColumn("latest_date", latest_date(bars).scalar())
 
 
 def ticker_bar_quality(raw: DataFrame) -> DataFrame:
@@ -256,16 +256,16 @@ def lagging_tickers(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
         (F.count(F.lit(1)).over(Window.partitionBy()) - F.row_number().over(
             Window.partitionBy().orderBy("date"))).alias("after"),
     )
-    total = dates.agg(F.count(F.lit(1)).alias("total"), F.max("date").alias("latest"))
+    total = dates.agg(F.count(F.lit(1))).scalar()
+    latest = dates.agg(F.max("date")).scalar()
     return (
         watchlist.select("ticker")
         .join(last, "ticker", "left")
-        .crossJoin(F.broadcast(total))
-        .filter(F.col("last_date").isNull() | (F.col("last_date") != F.col("latest")))
+        .filter(F.col("last_date").isNull() | (F.col("last_date") != latest))
         .join(F.broadcast(ranked), F.col("last_date") == F.col("date"), "left")
         .select(
             "ticker",
             "last_date",
-            F.coalesce(F.col("after"), F.col("total")).cast("long").alias("bars_behind"),
+            F.coalesce(F.col("after"), total).cast("long").alias("bars_behind"),
         )
     )

@@ -20,9 +20,11 @@ def test_walk_forward_matches_brute_force(spark, data_root):
     got = {(r.ticker, r.year): r for r in history.walk_forward_tuning(bars).collect()}
     assert got
     # Training by brute force: every (ticker, year) prefix becomes its own ticker and is backtested whole.
-    years = spark.range(2000, 2025).select(F.col("id").cast("int").alias("year"))
-    prefixes = bars.crossJoin(years).filter(F.col("date") < F.make_date("year", F.lit(1), F.lit(1))).select(
-        F.concat_ws("|", "ticker", F.col("year").cast("string")).alias("ticker"), "date", "close")
+    # every bar belongs to the training prefix of each later year
+    prefixes = bars.filter(F.year("date") < 2024).select(
+        "date", "close", "ticker",
+        F.explode(F.sequence(F.greatest(F.year("date") + 1, F.lit(2000)), F.lit(2024))).alias("year"),
+    ).select(F.concat_ws("|", "ticker", F.col("year").cast("string")).alias("ticker"), "date", "close")
     best = {r.ticker: r for r in backtest.best_parameters(backtest.grid_backtest(prefixes)).collect()}
     pdf = bars.select("ticker", "date", "close").toPandas().sort_values(["ticker", "date"])
     has_year = {(t, d.year) for t, d in zip(pdf.ticker, pdf.date)}
