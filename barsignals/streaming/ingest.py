@@ -46,7 +46,7 @@ def stream_cutoffs(watchlist: DataFrame, stored: DataFrame) -> DataFrame:
 
 def admit(batch: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Rows of watchlist tickers dated after their cutoff with a valid close, one per key."""
-    kept = batch.join(F.broadcast(cutoffs), "ticker").filter(
+    kept = batch.join(cutoffs, "ticker").filter(
         F.col("cutoff").isNull() | (F.col("date") > F.col("cutoff"))).filter(valid_close("close"))
     cleaned = kept.select(
         "ticker", "date", *[nan_to_null(c) for c in ("open", "high", "low")], "close", "volume",

@@ -1,4 +1,7 @@
-"""Worked examples and edge cases on small inputs built here."""
+"""Worked examples and edge cases on small inputs built here.
+
+Every ticker, date and price in this file is made up for the tests.
+"""
 
 import datetime as dt
 import math

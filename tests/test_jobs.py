@@ -118,3 +118,29 @@ def test_weekly_run_changes_match_tuning(spark, data_root, store_dir):
     for t in wc:
         assert stored_w[t].window_size == wc[t].new_window
         assert stored_w[t].change_reason == wc[t].reason
+
+
+def test_daily_run_matches_sizing_over_the_appended_store(spark, data_root, store_dir):
+    import duckdb
+
+    from barsignals.operators import sizing
+    from barsignals.sources import ingest
+
+    src = os.path.join(data_root, "sf0.01")
+    got = {r.ticker: r for r in runs.daily_run(spark, src, store_dir, NOW).collect()}
+    con = duckdb.connect()
+    for t in ("price_bars", "landed_bars", "watchlist", "window_params", "threshold_params"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(src, t)}.parquet')")
+    new = con.execute(ingest.BAR_INGEST_SQL).fetch_df()
+    con.register("new_rows", new)
+    con.execute(f"CREATE VIEW stored AS SELECT * FROM read_parquet('{os.path.join(src, 'price_bars')}.parquet')")
+    con.execute(
+        "CREATE OR REPLACE VIEW price_bars AS SELECT * FROM stored UNION ALL "
+        "SELECT 1000000000 + row_number() OVER () AS id, ticker, CAST(date AS DATE), open, high, low, close, volume, dividends, "
+        "stock_splits, TIMESTAMP '2024-06-29 09:00:00' AS created_at FROM new_rows")
+    want = con.execute(sizing.POSITION_SIZING_SQL).fetch_df()
+    assert set(got) == set(want.ticker)
+    for r in want.itertuples():
+        g = got[r.ticker]
+        assert g.recommendation == r.recommendation
+        assert abs(g.allocation_pct - r.allocation_pct) < 1e-9 and g.example_shares == r.example_shares
