@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.labels import PROFILES, label_side, recommendation_label, target_columns
 from ..functions.numbers import pct_change
+from ..session import checkpoint_dir
 from ..sources.bars import CLEAN_BARS_SQL
 from . import backtest
 from .signals import attach_thresholds, attach_window
@@ -89,6 +90,26 @@ SELECT ticker, date, 'sell', close, lo, hi, fwd_14 FROM c WHERE close >= hi * (1
 """
 
 
+LABEL_TRANSITIONS_SQL = f"""
+WITH b AS ({RECOMMENDATION_BACKFILL_SQL}),
+c AS (
+  SELECT ticker, date,
+    CASE WHEN split_part(recommendation, ' ', 1) IN ('STRONG', 'MEDIUM', 'WEAK')
+              AND split_part(recommendation, ' ', 2) IN ('BUY', 'SELL') THEN split_part(recommendation, ' ', 2)
+         WHEN split_part(recommendation, ' ', 1) = 'WATCH' THEN 'WATCH' ELSE 'HOLD' END AS label_class,
+    row_number() OVER (PARTITION BY ticker ORDER BY date) AS t
+  FROM b
+),
+s AS (
+  SELECT *, lag(label_class) OVER (PARTITION BY ticker ORDER BY date) AS prev_class FROM c
+),
+starts AS (SELECT * FROM s WHERE prev_class IS NULL OR prev_class <> label_class),
+r AS (SELECT *, t - lag(t) OVER (PARTITION BY ticker ORDER BY date) AS previous_run_bars FROM starts)
+SELECT ticker, date, prev_class AS from_class, label_class AS to_class, previous_run_bars
+FROM r WHERE prev_class IS NOT NULL
+"""
+
+
 def widest_window(windows: DataFrame | None, default: int = config.DEFAULT_WINDOW) -> int:
     """Largest stored window (or the default): a one-value aggregate used as a literal frame bound."""
     if windows is None:
@@ -184,7 +205,10 @@ def walk_forward_tuning(bars: DataFrame, first_year: int = 2000, last_year: int
     base = bars.select("ticker", "date", "close", F.year("date").alias("bar_year"),
                        F.year(F.lead("date", horizon).over(w)).alias("fwd_year"))
     banded = backtest.band_bars(base, windows, (horizon,), 0, extra=("bar_year", "fwd_year"))
-    wide = backtest.band_aggregates(banded, buys, sells, (horizon,), keys=("bar_year", "fwd_year")).cache()
+    # Read twice (training and test): materialized once in the shared checkpoint folder.
+    checkpoint_dir(bars.sparkSession)
+    wide = backtest.band_aggregates(banded, buys, sells, (horizon,), keys=("bar_year", "fwd_year")).checkpoint(
+        eager=True)
     counts = [c for c in wide.columns if c not in ("ticker", "window_size", "bar_year", "fwd_year")]
 
     # Training: cutoffs Y after the bar year; hits only when the looked-at bar is before Y.
@@ -225,3 +249,20 @@ def walk_forward_tuning(bars: DataFrame, first_year: int = 2000, last_year: int
     return chosen.join(test_grid, ["ticker", "cut_year", "window_size", "buy_threshold", "sell_threshold"]).select(
         "ticker", F.col("cut_year").cast("int").alias("year"), F.col("window_size").cast("int").alias("window_size"),
         "buy_threshold", "sell_threshold", "train_score", "test_score")
+
+
+def label_transitions(backfill: DataFrame) -> DataFrame:
+    """Dates where a ticker's live label class (BUY, SELL, WATCH, HOLD) changes, with the class it
+    leaves, the class it enters and how many bars the class it leaves had lasted.
+
+    Gaps and islands: a run starts where the class differs from the previous bar's; the length of
+    the run that ends is the difference of consecutive run-start row numbers.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    classes = backfill.select("ticker", "date", label_side().alias("label_class"), F.row_number().over(w).alias("t"))
+    marked = classes.withColumn("prev_class", F.lag("label_class").over(w))
+    starts = marked.filter(F.col("prev_class").isNull() | (F.col("prev_class") != F.col("label_class")))
+    runs = starts.withColumn("previous_run_bars", F.col("t") - F.lag("t").over(w))
+    return runs.filter(F.col("prev_class").isNotNull()).select(
+        "ticker", "date", F.col("prev_class").alias("from_class"), F.col("label_class").alias("to_class"),
+        F.col("previous_run_bars").cast("long").alias("previous_run_bars"))

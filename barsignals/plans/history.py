@@ -24,3 +24,7 @@ def band_signal_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def walk_forward_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.walk_forward_tuning(inputs.clean(spark, base_dir))
+
+
+def label_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.label_transitions(recommendation_backfill(spark, base_dir))

@@ -69,6 +69,7 @@ def _more_cases():
          ["ticker", "date"]),
         ("market_breadth", history_plans.market_breadth, history.MARKET_BREADTH_SQL, ["date"]),
         ("band_signal_log", history_plans.band_signal_log, history.BAND_SIGNAL_LOG_SQL, ["ticker", "date", "side"]),
+        ("label_transitions", history_plans.label_transitions, history.LABEL_TRANSITIONS_SQL, ["ticker", "date"]),
         ("horizon_grid_backtest", weekly.horizon_grid_backtest, backtest.HORIZON_GRID_BACKTEST_SQL,
          ["ticker", "window_size", "buy_threshold", "sell_threshold", "horizon"]),
         ("signal_return_profile", weekly.signal_return_profile, backtest.SIGNAL_RETURN_PROFILE_SQL,
