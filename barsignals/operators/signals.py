@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.labels import PROFILES, buy_signal, recommendation_label, sell_signal, target_columns
+from ..functions.labels import PROFILES, TargetProfile, buy_signal, recommendation_label, sell_signal, target_columns
 from ..functions.numbers import fixed, pct_change, shortest
 from ..sources.bars import CLEAN_BARS_SQL, latest_date
 
@@ -160,12 +160,16 @@ def attach_thresholds(df: DataFrame, thresholds: DataFrame | None,
 
 
 def exploration_window(bars: DataFrame, windows: DataFrame | None, inclusive: bool = False,
-                       default_window: int = config.DEFAULT_WINDOW) -> DataFrame:
+                       default_window: int = config.DEFAULT_WINDOW, include_latest: bool = True) -> DataFrame:
     """Bars inside each ticker's own calendar window back from the table's latest date.
 
-    Adds latest_date, window_size, age (days back from the latest date) and in_window.
-    Bars older than the largest window of any ticker are dropped before the join.
+    Adds latest_date, window_size, age (days back from the latest date) and in_window: ages
+    0 .. window - 1 (0 .. window when `inclusive`). With `include_latest=False` the window is
+    shifted back one day (ages 1 .. window), so the latest close is compared with a range that
+    does not contain it. Bars older than the largest window of any ticker are dropped before
+    the join.
     """
+    shift = 0 if include_latest else 1
     latest = latest_date(bars).scalar()
     widest = F.lit(default_window)
     if windows is not None:
@@ -173,10 +177,11 @@ def exploration_window(bars: DataFrame, windows: DataFrame | None, inclusive: bo
     near = (
         bars.withColumn("latest_date", latest)
         .withColumn("age", F.datediff(F.col("latest_date"), F.col("date")))
-        .filter(F.col("age") <= widest)
+        .filter(F.col("age") <= widest + F.lit(shift))
     )
     near = attach_window(near, windows, default_window)
-    in_win = (F.col("age") <= F.col("window_size")) if inclusive else (F.col("age") < F.col("window_size"))
+    age = F.col("age") - F.lit(shift)
+    in_win = (age >= 0) & ((age <= F.col("window_size")) if inclusive else (age < F.col("window_size")))
     return near.withColumn("in_window", in_win)
 
 
@@ -191,8 +196,8 @@ def exploration_range(bars: DataFrame, windows: DataFrame | None, inclusive: boo
     )
 
 
-def _latest_with_range(bars, windows, inclusive, default_window):
-    near = exploration_window(bars, windows, inclusive, default_window)
+def _latest_with_range(bars, windows, inclusive, default_window, include_latest=True):
+    near = exploration_window(bars, windows, inclusive, default_window, include_latest)
     is_latest = F.col("date") == F.col("latest_date")
     return (
         near.groupBy("ticker", "window_size", "latest_date")
@@ -223,10 +228,15 @@ def now_column(now=None):
 
 
 def recommendations(bars: DataFrame, windows: DataFrame | None = None, thresholds: DataFrame | None = None,
-                    now=None, default_window: int = config.DEFAULT_WINDOW) -> DataFrame:
-    """Live label per ticker with a bar on the table's latest date."""
-    profile = PROFILES["live"]
-    base = attach_thresholds(_latest_with_range(bars, windows, profile.range_inclusive, default_window), thresholds)
+                    now=None, default_window: int = config.DEFAULT_WINDOW, include_latest: bool = True,
+                    profile: TargetProfile = PROFILES["live"]) -> DataFrame:
+    """Live label per ticker with a bar on the table's latest date.
+
+    `profile` holds the target multipliers and texts (the live rule set by default);
+    `include_latest=False` compares the latest close with the range of the days before it.
+    """
+    base = attach_thresholds(
+        _latest_with_range(bars, windows, profile.range_inclusive, default_window, include_latest), thresholds)
     lo, hi = F.col("lo"), F.col("hi")
     staged = base.select(
         "ticker", "date", "close",
@@ -307,15 +317,16 @@ def latest_seven_bar_average(bars: DataFrame, history: DataFrame | None = None)
 
 def metrics_mart(bars: DataFrame, windows: DataFrame | None = None, thresholds: DataFrame | None = None,
                  now=None, default_window: int = config.DEFAULT_WINDOW,
-                 history: DataFrame | None = None) -> DataFrame:
+                 history: DataFrame | None = None, include_latest: bool = True,
+                 profile: TargetProfile = PROFILES["mart"]) -> DataFrame:
     """Mart variant of the labels, with daily change, seven-bar average and separate side signals.
 
     `bars` must hold every clean bar within the largest window of the latest date; `history`
     (default `bars`) is the whole clean table, read only for tickers with a short recent tail.
     """
-    profile = PROFILES["mart"]
     now_py = now_value(now)
-    base = attach_thresholds(_latest_with_range(bars, windows, profile.range_inclusive, default_window), thresholds)
+    base = attach_thresholds(
+        _latest_with_range(bars, windows, profile.range_inclusive, default_window, include_latest), thresholds)
     avg7 = latest_seven_bar_average(bars, history).withColumnRenamed("date", "_d").withColumnRenamed("ticker", "_t")
     lo, hi = F.col("lo"), F.col("hi")
     staged = base.join(avg7, (F.col("ticker") == F.col("_t")) & (F.col("date") == F.col("_d")), "left").select(

@@ -51,10 +51,10 @@ def bar_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return signals.bar_metrics(inputs.clean(spark, base_dir))
 
 
-def recommendations(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
+def recommendations(spark: SparkSession, base_dir: str, now=None, include_latest: bool = True) -> DataFrame:
     w = inputs.windows(spark, base_dir)
-    recent = inputs.recent_clean(inputs.price_bars(spark, base_dir), w)
-    return signals.recommendations(recent, w, inputs.thresholds(spark, base_dir), now)
+    recent = inputs.recent_clean(inputs.price_bars(spark, base_dir), w, extra_days=0 if include_latest else 1)
+    return signals.recommendations(recent, w, inputs.thresholds(spark, base_dir), now, include_latest=include_latest)
 
 
 def metrics_mart(spark: SparkSession, base_dir: str, now=None) -> DataFrame:

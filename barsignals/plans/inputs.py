@@ -37,7 +37,7 @@ def landed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookback_start(raw: DataFrame, window_table: DataFrame | None,
-                   default_window: int = config.DEFAULT_WINDOW) -> _dt.date | None:
+                   default_window: int = config.DEFAULT_WINDOW, extra_days: int = 0) -> _dt.date | None:
     """Earliest date any ticker's labelling window can reach back from the latest clean date.
 
     Two scalar aggregates (the latest valid date and the largest stored window) become a
@@ -51,9 +51,9 @@ def lookback_start(raw: DataFrame, window_table: DataFrame | None,
         row = window_table.agg(F.max("window_size").alias("m")).first()
         if row and row["m"] is not None:
             widest = max(widest, int(row["m"]))
-    return latest - _dt.timedelta(days=widest)
+    return latest - _dt.timedelta(days=widest + extra_days)
 
 
-def recent_clean(raw: DataFrame, window_table: DataFrame | None) -> DataFrame:
-    """Clean bars within the largest labelling window of the latest clean date."""
-    return clean_bars(bars_since(raw, lookback_start(raw, window_table)))
+def recent_clean(raw: DataFrame, window_table: DataFrame | None, extra_days: int = 0) -> DataFrame:
+    """Clean bars within the largest labelling window (plus `extra_days`) of the latest clean date."""
+    return clean_bars(bars_since(raw, lookback_start(raw, window_table, extra_days=extra_days)))

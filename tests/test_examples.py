@@ -233,3 +233,29 @@ def test_daily_cards(spark):
     assert near.footer.text == ("Analysis date: 2024-06-28 | Window: 30-day | Buy threshold: 5.0% | "
                                 "Sell threshold: 5.0%")
     assert got["MID"].color == 0x0000FF and got["HIGH"].color == 0xCC0000
+
+
+def test_range_without_the_latest_day(spark):
+    b = make_bars(spark, {"LOW": list(zip(LABEL_DATES, (110.0, 105.0, 100.0)))})
+    r = signals.recommendations(b, include_latest=False).first()
+    # the range is 105..110, so a close of 100 is more than 0.5% below its minimum
+    assert (r.exploration_min, r.exploration_max) == (105.0, 110.0)
+    assert r.recommendation == "STRONG BUY LOW (0.5% below exploration min)"
+
+
+def test_custom_profile_reaches_watch(spark):
+    from barsignals.functions.labels import TargetProfile
+
+    # bands narrow enough that a close 0.05% above the minimum is only "approaching"
+    tight = TargetProfile(0.99, 0.999, 0.9995, 1.01, 1.001, 1.0005, "(x)", "(y)", False)
+    b = make_bars(spark, {"W": list(zip(LABEL_DATES, (100.0, 120.0, 100.05)))})
+    assert signals.recommendations(b, profile=tight).first().recommendation == "WATCH W - APPROACHING BUY POINT"
+
+
+def test_union_of_batches_keeps_duplicates(spark):
+    from barsignals.sources.ingest import union_batches
+
+    a = spark.createDataFrame([("A", 1.0)], "ticker string, close double")
+    b = spark.createDataFrame([("A", 1.0, 5)], "ticker string, close double, volume int")
+    out = union_batches([a, b, a]).collect()
+    assert len(out) == 3 and sorted(r.volume for r in out if r.volume is not None) == [5]
