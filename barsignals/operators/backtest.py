@@ -472,23 +472,43 @@ def horizon_grid_backtest(bars: DataFrame, windows=config.GRID_WINDOWS, buys=con
 def signal_return_profile(bars: DataFrame, windows=config.GRID_WINDOWS, buys=config.GRID_BUY_THRESHOLDS,
                           sells=config.GRID_SELL_THRESHOLDS, horizons=config.FORWARD_HORIZONS,
                           min_bars: int = config.BACKTEST_MIN_BARS) -> DataFrame:
-    """Mean forward return and hit rate after each side's signals, per combination, side and horizon."""
+    """Mean forward return and hit rate after each side's signals, per combination, side and horizon.
+
+    Each side's statistics are formed once per (horizon, threshold) as small arrays; explodes pair
+    them with the other side's thresholds, so generated code stays small.
+    """
     wide = band_aggregates(band_bars(bars, windows, horizons, min_bars), buys, sells, horizons)
-    rows = []
-    for h in horizons:
-        for i, b in enumerate(buys):
-            for j, s in enumerate(sells):
-                for side, k in (("buy", f"b{i}"), ("sell", f"s{j}")):
-                    n = F.col(f"{k}_n")
-                    cnt = F.col(f"{k}_h{h}_cnt")
-                    rows.append(F.struct(
-                        F.lit(float(b)).alias("buy_threshold"), F.lit(float(s)).alias("sell_threshold"),
-                        F.lit(side).alias("side"), F.lit(h).alias("horizon"),
-                        n.alias("signals"), cnt.alias("with_return"),
-                        F.when(cnt > 0, F.col(f"{k}_h{h}_sum") / cnt).alias("avg_return"),
-                        F.when(n > 0, F.col(f"{k}_h{h}_hit") / n * F.lit(100.0)).alias("hit_rate"),
-                    ))
-    return wide.select("ticker", F.col("window_size").cast("int").alias("window_size"), F.inline(F.array(*rows)))
+
+    def side_array(side, values, h):
+        items = []
+        for i, v in enumerate(values):
+            k = f"{side}{i}"
+            n, cnt = F.col(f"{k}_n"), F.col(f"{k}_h{h}_cnt")
+            items.append(F.struct(
+                F.lit(float(v)).alias("threshold"), n.alias("signals"), cnt.alias("with_return"),
+                F.when(cnt > 0, F.col(f"{k}_h{h}_sum") / cnt).alias("avg_return"),
+                F.when(n > 0, F.col(f"{k}_h{h}_hit") / n * F.lit(100.0)).alias("hit_rate"),
+            ))
+        return F.array(*items)
+
+    per_h = F.array(*[
+        F.struct(F.lit(h).alias("horizon"), side_array("b", buys, h).alias("B"), side_array("s", sells, h).alias("S"))
+        for h in horizons
+    ])
+    x = wide.select("ticker", F.col("window_size").cast("int").alias("window_size"), F.inline(per_h))
+    x = x.select("ticker", "window_size", "horizon", "S", F.explode("B").alias("bb"))
+    x = x.select("ticker", "window_size", "horizon", "bb", F.explode("S").alias("ss"))
+    both = F.array(
+        F.struct(F.lit("buy").alias("side"), F.col("bb").alias("st")),
+        F.struct(F.lit("sell").alias("side"), F.col("ss").alias("st")),
+    )
+    x = x.select("ticker", "window_size", "horizon", F.col("bb.threshold").alias("buy_threshold"),
+                 F.col("ss.threshold").alias("sell_threshold"), F.inline(both))
+    return x.select(
+        "ticker", "window_size", "buy_threshold", "sell_threshold", "side", "horizon",
+        F.col("st.signals").alias("signals"), F.col("st.with_return").alias("with_return"),
+        F.col("st.avg_return").alias("avg_return"), F.col("st.hit_rate").alias("hit_rate"),
+    )
 
 
 def signal_return_quantiles(bars: DataFrame, windows=config.GRID_WINDOWS, buys=config.GRID_BUY_THRESHOLDS,

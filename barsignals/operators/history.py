@@ -164,28 +164,55 @@ def market_breadth(backfill: DataFrame) -> DataFrame:
     )
 
 
+def _stored_windows(windows: DataFrame | None, default: int) -> list[int]:
+    """Distinct stored window lengths plus the default (a small parameter domain)."""
+    if windows is None:
+        return [default]
+    vals = {int(r[0]) for r in windows.select("window_size").distinct().limit(DISTINCT_WINDOW_LIMIT + 1).collect()
+            if r[0] is not None}
+    return sorted(vals | {default})
+
+
+# Above this many distinct stored windows, the band log cuts each row's window out of one
+# wide frame instead of building a channel column per window.
+DISTINCT_WINDOW_LIMIT = 32
+
+
 def band_signal_log(bars: DataFrame, windows: DataFrame | None, thresholds: DataFrame | None,
                     widest: int | None = None, default_window: int = config.DEFAULT_WINDOW,
                     horizon: int = config.SCORE_HORIZON) -> DataFrame:
-    """Every bar where the ticker's stored window (in bars) and thresholds give a band buy or sell."""
-    widest = widest or widest_window(windows, default_window)
+    """Every bar where the ticker's stored window (in bars) and thresholds give a band buy or sell.
+
+    With a small set of distinct stored windows (the usual case) every window's channel is a
+    column from the doubling table of lags and each row picks its own; otherwise each row's
+    window is cut out of a `collect_list` over a frame as wide as the largest window.
+    """
     b = attach_thresholds(attach_window(bars.select("ticker", "date", "close"), windows, default_window), thresholds)
     w = Window.partitionBy("ticker").orderBy("date")
-    b = b.select(
-        "*",
-        F.collect_list("close").over(w.rowsBetween(-widest, -1)).alias("_prev"),
-        backtest.forward_return(horizon).alias(f"fwd_{horizon}"),
-    )
-    full = F.size("_prev") >= F.col("window_size")
-    last_w = F.slice("_prev", -F.col("window_size"), F.col("window_size"))
-    b = b.filter(full).select(
-        "ticker", "date", "close", "buy_threshold", "sell_threshold", f"fwd_{horizon}",
-        F.array_min(last_w).alias("channel_min"), F.array_max(last_w).alias("channel_max"),
-    )
+    sizes = _stored_windows(windows, default_window)
+    b = b.select("*", F.row_number().over(w).alias("t"), backtest.forward_return(horizon).alias(f"fwd_{horizon}"))
+    if len(sizes) <= DISTINCT_WINDOW_LIMIT:
+        b = backtest.add_channels(b, sizes)
+        lo = hi = None
+        for n in sizes:
+            lo = (F.when(F.col("window_size") == n, F.col(f"lo_{n}")) if lo is None
+                  else lo.when(F.col("window_size") == n, F.col(f"lo_{n}")))
+            hi = (F.when(F.col("window_size") == n, F.col(f"hi_{n}")) if hi is None
+                  else hi.when(F.col("window_size") == n, F.col(f"hi_{n}")))
+        b = b.select("ticker", "date", "close", "buy_threshold", "sell_threshold", f"fwd_{horizon}",
+                     lo.alias("channel_min"), hi.alias("channel_max")).filter(F.col("channel_min").isNotNull())
+    else:
+        widest = widest or widest_window(windows, default_window)
+        b = b.select("*", F.collect_list("close").over(w.rowsBetween(-widest, -1)).alias("_prev"))
+        last_w = F.slice("_prev", -F.col("window_size"), F.col("window_size"))
+        b = b.filter(F.size("_prev") >= F.col("window_size")).select(
+            "ticker", "date", "close", "buy_threshold", "sell_threshold", f"fwd_{horizon}",
+            F.array_min(last_w).alias("channel_min"), F.array_max(last_w).alias("channel_max"),
+        )
     buy = F.col("close") <= F.col("channel_min") * (F.lit(1.0) + F.col("buy_threshold") / F.lit(100.0))
     sell = F.col("close") >= F.col("channel_max") * (F.lit(1.0) - F.col("sell_threshold") / F.lit(100.0))
-    sides = F.filter(F.array(F.when(buy, F.lit("buy")), F.when(sell, F.lit("sell"))), lambda x: x.isNotNull())
-    return b.select("*", F.explode(sides).alias("side")).select(
+    sides = F.array(F.when(buy, F.lit("buy")), F.when(sell, F.lit("sell")))
+    return b.select("*", F.explode(sides).alias("side")).filter(F.col("side").isNotNull()).select(
         "ticker", "date", "side", "close", "channel_min", "channel_max", F.col(f"fwd_{horizon}").alias("fwd_14"))
 
 
