@@ -205,7 +205,8 @@ def _latest_with_range(bars, windows, inclusive, default_window, include_latest=
             F.min(F.when(F.col("in_window"), F.col("close"))).alias("lo"),
             F.max(F.when(F.col("in_window"), F.col("close"))).alias("hi"),
             F.max(F.when(is_latest, F.col("close"))).alias("close"),
-            F.max(F.when(is_latest, F.col("open"))).alias("open"),
+            F.max(F.when(is_latest, F.col("open") if "open" in bars.columns else F.lit(None).cast("double")))
+            .alias("open"),
             F.max(is_latest).alias("has_latest"),
         )
         .filter(F.col("has_latest"))

@@ -31,7 +31,7 @@ def high_water_marks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bar_ops.history_period(inputs.clean(spark, base_dir))
+    return bar_ops.history_period(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def ticker_bar_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,21 +39,24 @@ def ticker_bar_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lagging_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bar_ops.lagging_tickers(inputs.watchlist(spark, base_dir), inputs.clean(spark, base_dir))
+    return bar_ops.lagging_tickers(inputs.watchlist(spark, base_dir),
+                                   inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def exploration_range(spark: SparkSession, base_dir: str) -> DataFrame:
     w = inputs.windows(spark, base_dir)
-    return signals.exploration_range(inputs.recent_clean(inputs.price_bars(spark, base_dir), w), w)
+    return signals.exploration_range(inputs.recent_clean(inputs.price_bars(spark, base_dir), w,
+                                                         columns=inputs.CLOSE_ONLY), w)
 
 
 def bar_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return signals.bar_metrics(inputs.clean(spark, base_dir))
+    return signals.bar_metrics(inputs.clean(spark, base_dir, columns=("close", "open")))
 
 
 def recommendations(spark: SparkSession, base_dir: str, now=None, include_latest: bool = True) -> DataFrame:
     w = inputs.windows(spark, base_dir)
-    recent = inputs.recent_clean(inputs.price_bars(spark, base_dir), w, extra_days=0 if include_latest else 1)
+    recent = inputs.recent_clean(inputs.price_bars(spark, base_dir), w, extra_days=0 if include_latest else 1,
+                                 columns=inputs.CLOSE_ONLY)
     return signals.recommendations(recent, w, inputs.thresholds(spark, base_dir), now, include_latest=include_latest)
 
 
@@ -61,7 +64,7 @@ def metrics_mart(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
     w = inputs.windows(spark, base_dir)
     raw = inputs.price_bars(spark, base_dir)
     return signals.metrics_mart(inputs.recent_clean(raw, w), w, inputs.thresholds(spark, base_dir), now,
-                                history=bar_ops.clean_bars(raw))
+                                history=bar_ops.clean_bars(raw, columns=inputs.CLOSE_ONLY))
 
 
 def position_sizing(spark: SparkSession, base_dir: str, now=None) -> DataFrame:

@@ -10,7 +10,8 @@ from . import inputs
 
 
 def recommendation_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.recommendation_backfill(inputs.clean(spark, base_dir), inputs.windows(spark, base_dir))
+    return history.recommendation_backfill(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY),
+                                           inputs.windows(spark, base_dir))
 
 
 def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,12 +19,13 @@ def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def band_signal_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.band_signal_log(inputs.clean(spark, base_dir), inputs.windows(spark, base_dir),
+    return history.band_signal_log(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY),
+                                   inputs.windows(spark, base_dir),
                                    inputs.thresholds(spark, base_dir))
 
 
 def walk_forward_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.walk_forward_tuning(inputs.clean(spark, base_dir))
+    return history.walk_forward_tuning(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def label_transitions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,8 +16,13 @@ def price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "price_bars")
 
 
-def clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_bars(price_bars(spark, base_dir))
+def clean(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """Clean bars of the stored table; `columns` limits the bar columns read (all by default)."""
+    return clean_bars(price_bars(spark, base_dir), columns=columns)
+
+
+# Bar columns the price-only analyses read (backtest, ledgers, channels, history views).
+CLOSE_ONLY = ("close",)
 
 
 def windows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,6 +59,7 @@ def lookback_start(raw: DataFrame, window_table: DataFrame | None,
     return latest - _dt.timedelta(days=widest + extra_days)
 
 
-def recent_clean(raw: DataFrame, window_table: DataFrame | None, extra_days: int = 0) -> DataFrame:
+def recent_clean(raw: DataFrame, window_table: DataFrame | None, extra_days: int = 0,
+                 columns=("close", "open")) -> DataFrame:
     """Clean bars within the largest labelling window (plus `extra_days`) of the latest clean date."""
-    return clean_bars(bars_since(raw, lookback_start(raw, window_table, extra_days=extra_days)))
+    return clean_bars(bars_since(raw, lookback_start(raw, window_table, extra_days=extra_days)), columns=columns)

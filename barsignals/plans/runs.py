@@ -76,7 +76,8 @@ def daily_run(spark: SparkSession, source_dir: str, store_dir: str | None = None
     windows = store.table("window_params")
     thresholds = store.table("threshold_params")
     raw = store.raw_bars()
-    recs = signals.recommendations(inputs.recent_clean(raw, windows), windows, thresholds, now)
+    recs = signals.recommendations(inputs.recent_clean(raw, windows, columns=inputs.CLOSE_ONLY), windows,
+                                   thresholds, now)
     store.replace_table("recommendations", recs)
     recs = _read_written(store, "recommendations", recs)
     store.write_snapshot("recommendations", recs.select(*SNAPSHOT_COLUMNS))
@@ -96,7 +97,7 @@ def weekly_run(spark: SparkSession, source_dir: str, store_dir: str | None = Non
     now = signals.now_value(now)
     store = open_store(spark, source_dir, store_dir)
     load_new_bars(store, now)
-    bars = bar_ops.clean_bars(store.raw_bars())
+    bars = bar_ops.clean_bars(store.raw_bars(), columns=inputs.CLOSE_ONLY)
     grid = backtest.grid_backtest(bars)
     store.replace_table("grid_backtest", grid)
     grid = _read_written(store, "grid_backtest", grid)
@@ -212,7 +213,8 @@ def strategy_comparison(spark: SparkSession, source_dir: str, store_dir: str | N
 
 def _stored_grid(store: Store) -> DataFrame:
     if store.current_path("grid_backtest") is None:
-        store.replace_table("grid_backtest", backtest.grid_backtest(bar_ops.clean_bars(store.raw_bars())))
+        store.replace_table("grid_backtest",
+                            backtest.grid_backtest(bar_ops.clean_bars(store.raw_bars(), columns=inputs.CLOSE_ONLY)))
     return store.table("grid_backtest")
 
 
@@ -324,7 +326,7 @@ def alert_outbox(spark: SparkSession, source_dir: str, store_dir: str | None = N
     now = signals.now_value(now)
     store = open_store(spark, source_dir, store_dir)
     windows = store.table("window_params")
-    recs = signals.recommendations(inputs.recent_clean(store.raw_bars(), windows), windows,
+    recs = signals.recommendations(inputs.recent_clean(store.raw_bars(), windows, columns=inputs.CLOSE_ONLY), windows,
                                    store.table("threshold_params"), now)
     payloads = cards.alert_outbox(cards.daily_alerts(recs), username=username,
                                   content=content if content is not None else cards.daily_header())
@@ -339,7 +341,7 @@ def recommendation_snapshot(spark: SparkSession, source_dir: str, store_dir: str
     """Write the run's labels under their analysis date and return the rows of that partition."""
     store = open_store(spark, source_dir, store_dir)
     windows = store.table("window_params")
-    recs = signals.recommendations(inputs.recent_clean(store.raw_bars(), windows), windows,
+    recs = signals.recommendations(inputs.recent_clean(store.raw_bars(), windows, columns=inputs.CLOSE_ONLY), windows,
                                    store.table("threshold_params"), now)
     store.replace_table("recommendations", recs)
     recs = _read_written(store, "recommendations", recs)
@@ -356,7 +358,7 @@ def replace_table(spark: SparkSession, source_dir: str, store_dir: str | None =
     An empty result keeps the previous version.
     """
     store = open_store(spark, source_dir, store_dir)
-    bars = bar_ops.clean_bars(store.raw_bars())
+    bars = bar_ops.clean_bars(store.raw_bars(), columns=inputs.CLOSE_ONLY)
     makers = {
         "grid_backtest": lambda: backtest.grid_backtest(bars),
         "strategy_comparison": lambda: portfolio.strategy_comparison(bars),

@@ -18,31 +18,31 @@ def _shared(df: DataFrame) -> DataFrame:
 
 
 def _grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _shared(backtest.grid_backtest(inputs.clean(spark, base_dir)))
+    return _shared(backtest.grid_backtest(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY)))
 
 
 def grid_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return backtest.grid_backtest(inputs.clean(spark, base_dir))
+    return backtest.grid_backtest(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def horizon_grid_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return backtest.horizon_grid_backtest(inputs.clean(spark, base_dir))
+    return backtest.horizon_grid_backtest(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def signal_return_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return backtest.signal_return_profile(inputs.clean(spark, base_dir))
+    return backtest.signal_return_profile(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def signal_return_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return backtest.signal_return_quantiles(inputs.clean(spark, base_dir))
+    return backtest.signal_return_quantiles(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def forward_returns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return backtest.forward_returns(inputs.clean(spark, base_dir))
+    return backtest.forward_returns(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def price_channels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return backtest.price_channels(inputs.clean(spark, base_dir))
+    return backtest.price_channels(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def parameter_sensitivity(spark: SparkSession, base_dir: str, fill_zero: bool = False) -> DataFrame:
@@ -104,19 +104,20 @@ def backtest_alerts(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
 
 
 def strategy_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    return portfolio.strategy_comparison(inputs.clean(spark, base_dir))
+    return portfolio.strategy_comparison(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def dca_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return portfolio.dca_ledger(inputs.clean(spark, base_dir))
+    return portfolio.dca_ledger(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def breakout_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return portfolio.breakout_ledger(inputs.clean(spark, base_dir)).select(*portfolio.LEDGER_COLUMNS)
+    bars = inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY)
+    return portfolio.breakout_ledger(bars).select(*portfolio.LEDGER_COLUMNS)
 
 
 def deposit_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return portfolio.deposit_alignment(inputs.clean(spark, base_dir))
+    return portfolio.deposit_alignment(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def strategy_returns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -114,18 +114,21 @@ def nan_to_null(c):
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col).alias(c)
 
 
-def clean_bars(raw: DataFrame, keep_id: bool = False) -> DataFrame:
+def clean_bars(raw: DataFrame, keep_id: bool = False, columns=None) -> DataFrame:
     """One bar per (ticker, date) with a positive close; the latest created_at wins, then the largest id.
 
     NaN in open, high, low, dividends and stock_splits becomes NULL; everything else is kept as stored.
+    `columns` names the bar columns to keep besides ticker and date (all by default). The winning
+    row depends only on the load time and row id, so asking for fewer columns gives the same
+    rows while the Parquet scan reads only what is asked for.
     """
     require_columns(raw, ("ticker", "date", "close"), "bars")
     cols = raw.columns
     load_time = F.coalesce(F.col("created_at"), _oldest()) if "created_at" in cols else _oldest()
     row_id = F.col("id") if "id" in cols else F.lit(0).cast("long")
-    payload = [n for n, _ in BAR_COLUMNS if n not in ("ticker", "date")]
+    keep = [n for n, _ in BAR_COLUMNS[2:] if columns is None or n in columns]
     winner = F.max(
-        F.struct(load_time.alias("_t"), row_id.alias("id"), *[F.col(c) for c in payload])
+        F.struct(load_time.alias("_t"), row_id.alias("id"), *[F.col(c) for c in keep])
     ).alias("_w")
     kept = (
         raw.filter(valid_close("close"))
@@ -133,7 +136,7 @@ def clean_bars(raw: DataFrame, keep_id: bool = False) -> DataFrame:
         .agg(winner)
     )
     out = [F.col("ticker"), F.col("date")]
-    for name, _ in BAR_COLUMNS[2:]:
+    for name in keep:
         c = F.col(f"_w.{name}")
         if name in _VALUE_COLUMNS:
             c = F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
@@ -166,7 +169,7 @@ def bar_quarantine(raw: DataFrame) -> DataFrame:
     The losers of each (ticker, date) are found with one anti join on the row id against the
     kept rows, so no group of repeats is ever gathered in one place.
     """
-    kept_ids = clean_bars(raw, keep_id=True).select("id")
+    kept_ids = clean_bars(raw, keep_id=True, columns=()).select("id")
     bad = raw.filter(~valid_close("close")).select(
         "id", "ticker", "date", F.lit("bad_close").alias("reason")
     )

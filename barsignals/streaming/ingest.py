@@ -148,7 +148,7 @@ def stream_recommendations(spark: SparkSession, source_dir: str, landing_dir: st
                 F.col("fetched_at").alias("created_at"))
             raw = raw.unionByName(added)
         windows = read_table(spark, source_dir, "window_params")
-        recs = signals.recommendations(inputs.recent_clean(raw, windows), windows,
+        recs = signals.recommendations(inputs.recent_clean(raw, windows, columns=inputs.CLOSE_ONLY), windows,
                                        read_table(spark, source_dir, "threshold_params"), now)
         st.replace_table(name, recs.select("ticker", "date", "close", "exploration_min", "exploration_max",
                                            "recommendation", "last_updated"))
