@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import config
 from ..functions.numbers import fixed, shortest
+from ..sources.tables import ordered_listing
 from .backtest import GRID_BACKTEST_SQL
 from .signals import now_column, now_value
 
@@ -142,10 +142,6 @@ def fill_scores(grid: DataFrame) -> DataFrame:
     return grid.na.fill(0.0, subset=present)
 
 
-def _first_key() -> Column:
-    return F.struct("window_size", "buy_threshold", "sell_threshold")
-
-
 def best_rows(filled: DataFrame) -> DataFrame:
     """Per ticker: the first row with the highest overall score (filled grid), as best_*."""
     key = F.struct(-F.col("overall_performance"), F.col("window_size"), F.col("buy_threshold"),
@@ -343,7 +339,7 @@ def param_overview(windows: DataFrame, thresholds: DataFrame) -> DataFrame:
         "ticker", "window_size", "buy_threshold", "sell_threshold", "last_updated_window", "change_reason_window",
         "performance_score_window", "last_updated_threshold", "change_reason_threshold",
         "performance_score_threshold",
-    ).orderBy("ticker")
+    ).transform(lambda df: ordered_listing(df, "ticker"))
 
 
 def is_stale(now=None, column: str = "last_updated") -> Column:
@@ -431,9 +427,3 @@ def best_vs_current(best: DataFrame, windows_after: DataFrame | None, thresholds
                 "current_buy", "current_sell", F.coalesce(F.col("changed"), F.lit(False)).alias("changed"))
     )
 
-
-EMPTY_WINDOW_PARAMS = T.StructType([
-    T.StructField("ticker", T.StringType()), T.StructField("window_size", T.IntegerType()),
-    T.StructField("last_updated", T.TimestampNTZType()), T.StructField("change_reason", T.StringType()),
-    T.StructField("performance_score", T.DoubleType()),
-])

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.labels import PROFILES, TargetProfile, buy_signal, recommendation_label, sell_signal, target_columns
+from ..functions.labels import (PROFILES, TargetProfile, buy_signal, label_side, recommendation_label, sell_signal,
+                                target_columns)
 from ..functions.numbers import fixed, pct_change, shortest
 from ..sources.bars import CLEAN_BARS_SQL, latest_date
 
@@ -60,6 +61,20 @@ SELECT *,
 FROM s
 """
 
+RECOMMENDATION_SUMMARY_SQL = f"""
+WITH r AS ({RECOMMENDATIONS_SQL})
+SELECT max(analysis_date) AS analysis_date, count(DISTINCT ticker) AS tickers,
+  count(*) FILTER (WHERE split_part(recommendation, ' ', 1) IN ('STRONG', 'MEDIUM', 'WEAK')
+                   AND split_part(recommendation, ' ', 2) = 'BUY') AS buy_count,
+  count(*) FILTER (WHERE split_part(recommendation, ' ', 1) IN ('STRONG', 'MEDIUM', 'WEAK')
+                   AND split_part(recommendation, ' ', 2) = 'SELL') AS sell_count,
+  count(*) FILTER (WHERE split_part(recommendation, ' ', 1) = 'WATCH') AS watch_count,
+  count(*) FILTER (WHERE NOT (split_part(recommendation, ' ', 1) IN ('STRONG', 'MEDIUM', 'WEAK')
+                   AND split_part(recommendation, ' ', 2) IN ('BUY', 'SELL'))
+                   AND split_part(recommendation, ' ', 1) <> 'WATCH') AS hold_count
+FROM r
+"""
+
 # DuckDB oracle of the mart variant.
 METRICS_MART_SQL = f"""
 WITH clean_bars AS ({CLEAN_BARS_SQL}),
@@ -355,3 +370,16 @@ def metrics_mart(bars: DataFrame, windows: DataFrame | None = None, thresholds:
         F.lit(now_py.date()).alias("analysis_date"),
         now_column(now_py).alias("last_updated"),
     )
+
+
+def recommendation_summary(recs: DataFrame) -> DataFrame:
+    """One row: analysis date, tickers analysed and label counts by class (leading words, case-sensitive)."""
+    side = label_side()
+    return recs.agg(
+        F.max("analysis_date").alias("analysis_date"),
+        F.countDistinct("ticker").alias("tickers"),
+        F.count_if(side == "BUY").alias("buy_count"),
+        F.count_if(side == "SELL").alias("sell_count"),
+        F.count_if(side == "WATCH").alias("watch_count"),
+        F.count_if(side == "HOLD").alias("hold_count"),
+    )

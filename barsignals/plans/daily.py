@@ -76,7 +76,7 @@ def total_allocation(spark: SparkSession, base_dir: str, total_cap: float | None
 
 
 def recommendation_summary(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
-    return cards.recommendation_summary(recommendations(spark, base_dir, now))
+    return signals.recommendation_summary(recommendations(spark, base_dir, now))
 
 
 def daily_alerts(spark: SparkSession, base_dir: str, now=None) -> DataFrame:

@@ -214,11 +214,6 @@ def latest_date(bars: DataFrame) -> DataFrame:
     return bars.agg(F.max("date").alias("latest_date"))
 
 
-def with_latest_date(bars: DataFrame) -> DataFrame:
-    """Attach the table-wide latest date to every bar (a scalar subquery, run once)."""
-    return bars.withColumn("latest_date", latest_date(bars).scalar())
-
-
 def ticker_bar_quality(raw: DataFrame) -> DataFrame:
     """Per-ticker quality counts: bad closes, repeated keys, high below low, NULL volume, clean bars, gaps.
 

@@ -113,10 +113,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns=None) -> D
     return df
 
 
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def ordered_listing(df: DataFrame, *keys: str) -> DataFrame:
     """A table ordered for display by the given keys (ticker first by default); sorting happens
     only here, at the output."""

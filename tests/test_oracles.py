@@ -19,6 +19,7 @@ CASES = [
     ("ticker_bar_quality", daily.ticker_bar_quality, bars.TICKER_BAR_QUALITY_SQL, ["ticker"]),
     ("lagging_tickers", daily.lagging_tickers, bars.LAGGING_TICKERS_SQL, ["ticker"]),
     ("recommendations", daily.recommendations, signals.RECOMMENDATIONS_SQL, ["ticker"]),
+    ("recommendation_summary", daily.recommendation_summary, signals.RECOMMENDATION_SUMMARY_SQL, None),
     ("metrics_mart", daily.metrics_mart, signals.METRICS_MART_SQL, ["ticker"]),
     ("exploration_range", daily.exploration_range, signals.EXPLORATION_RANGE_SQL, ["ticker"]),
     ("bar_metrics", daily.bar_metrics, signals.BAR_METRICS_SQL, ["ticker", "date"]),
