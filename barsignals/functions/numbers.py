@@ -73,7 +73,8 @@ def fixed(x, places: int = 2) -> Column:
 def shortest(x) -> Column:
     """Shortest decimal text that reads back as the same double (5.0, 0.25, 4.667305885988091).
 
-    Values from 1e-4 up to 1e16 print in plain positional form; others keep Spark's text.
+    Values from 1e-3 up to 1e7 print in plain positional form, identical to Python's repr (the
+    range of every threshold and percentage here); outside it Spark writes E-notation.
     """
     x = _col(x)
     return (
