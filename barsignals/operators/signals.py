@@ -239,8 +239,13 @@ def now_value(now=None) -> _dt.datetime:
     return now
 
 
+def ntz_literal(value: _dt.datetime):
+    """A TIMESTAMP_NTZ literal from wall-clock text, independent of any time zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def now_column(now=None):
-    return F.lit(now_value(now)).cast("timestamp_ntz")
+    return ntz_literal(now_value(now))
 
 
 def recommendations(bars: DataFrame, windows: DataFrame | None = None, thresholds: DataFrame | None = None,

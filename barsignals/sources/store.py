@@ -163,7 +163,7 @@ class Store:
         rows = bars.select(
             (F.monotonically_increasing_id() + F.lit(int(top) + 1)).alias("id"),
             *[F.col(f.name) for f in SCHEMAS["price_bars"].fields if f.name not in ("id", "created_at")],
-            F.lit(now).cast("timestamp_ntz").alias("created_at"),
+            F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("created_at"),
         )
         parent = os.path.join(self.store_dir, "bars_added")
         return write_staged(rows, parent, f"load={load_stamp(now)}", skip_empty=True) or 0
