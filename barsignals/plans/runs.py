@@ -43,13 +43,18 @@ def _read_written(store: Store, name: str, fallback: DataFrame) -> DataFrame:
     return store.spark.read.parquet(path)
 
 
-def load_new_bars(store: Store, now: _dt.datetime) -> int:
-    """Append the landed bars that the ingest plan admits; the load is keyed by the run clock."""
-    spark = store.spark
-    before = store.raw_bars(exclude_load=load_stamp(now))
-    new = ingest.bar_ingest(ingest.read_landed(spark, store.source_dir), store.table("watchlist"),
-                            before, now.date())
-    return store.append_bars(new, now, before)
+def load_new_bars(store: Store, now: _dt.datetime, today=None) -> int:
+    """Append the landed bars that the ingest plan admits, planned from the maintained marks.
+
+    The load is keyed by the run clock; when it already exists, nothing is recomputed.
+    """
+    if is_complete(store.spark, store.load_path(now)):
+        return store.spark.read.parquet(store.load_path(now)).count()
+    marks = store.marks()
+    day = ingest.as_date(today) if today is not None else now.date()
+    new = ingest.bar_ingest(ingest.read_landed(store.spark, store.source_dir), store.table("watchlist"), None,
+                            day, marks=marks)
+    return store.append_bars(new, now, marks)
 
 
 def seed_missing_params(store: Store, tickers: DataFrame, now: _dt.datetime) -> None:
@@ -179,17 +184,14 @@ def bar_ingest(spark: SparkSession, source_dir: str, store_dir: str | None = Non
     """
     now = signals.now_value(now) if now is not None else _dt.datetime.combine(ingest.as_date(today), _dt.time())
     store = open_store(spark, source_dir, store_dir)
-    before = store.raw_bars(exclude_load=load_stamp(now))
-    new = ingest.bar_ingest(ingest.read_landed(spark, source_dir), store.table("watchlist"), before,
-                            ingest.as_date(today) if today is not None else now.date())
-    store.append_bars(new, now, before)
-    return _read_added(store, now, new)
+    load_new_bars(store, now, today)
+    return _read_added(store, now, spark.createDataFrame([], ingest.SCHEMAS["landed_bars"]))
 
 
 def _read_added(store: Store, now: _dt.datetime, fallback: DataFrame) -> DataFrame:
-    path = os.path.join(store.store_dir, "bars_added", f"load={load_stamp(now)}")
+    path = store.load_path(now)
     if not is_complete(store.spark, path):
-        return fallback.limit(0)
+        return fallback.select(*[n for n, _ in BAR_COLUMNS]).limit(0)
     return store.spark.read.parquet(path).select(*[n for n, _ in BAR_COLUMNS])
 
 

@@ -154,19 +154,45 @@ class Store:
         added = self.spark.read.schema(SCHEMAS["price_bars"]).parquet(*[os.path.join(root, d) for d in loads])
         return base.unionByName(conform(added, SCHEMAS["price_bars"]))
 
-    def append_bars(self, bars: DataFrame, now: _dt.datetime, stored: DataFrame) -> int:
-        """Append clean bars as one load stamped `now`; a rerun with the same clock replaces that load.
+    def load_path(self, now: _dt.datetime) -> str:
+        return os.path.join(self.store_dir, "bars_added", f"load={load_stamp(now)}")
 
-        Row ids continue after the largest stored id. Returns the number of rows written.
+    def marks(self) -> DataFrame:
+        """High-water marks of the stored bars: per ticker the last date and largest row id.
+
+        Kept as a small versioned table: computed from the whole store the first time, then
+        merged with each new load, so a load does not scan the bar history.
+        """
+        if self.current_path("bar_marks") is None:
+            m = self.raw_bars().groupBy("ticker").agg(F.max("date").alias("last_date"), F.max("id").alias("max_id"))
+            self.replace_table("bar_marks", m, skip_empty=False)
+        return self.table("bar_marks")
+
+    def append_bars(self, bars: DataFrame, now: _dt.datetime, marks: DataFrame | None = None) -> int:
+        """Append clean bars as one load stamped `now` and merge it into the marks.
+
+        A load that already exists for this clock is kept as it is (a rerun adds nothing). Row
+        ids continue after the largest stored id. Returns the number of rows in the load.
         """
-        top = stored.agg(F.max("id").alias("m")).first()["m"] or 0
+        path = self.load_path(now)
+        if is_complete(self.spark, path):
+            return self.spark.read.parquet(path).count()
+        marks = self.marks() if marks is None else marks
+        top = marks.agg(F.max("max_id")).first()[0] or 0
         rows = bars.select(
             (F.monotonically_increasing_id() + F.lit(int(top) + 1)).alias("id"),
             *[F.col(f.name) for f in SCHEMAS["price_bars"].fields if f.name not in ("id", "created_at")],
             F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("created_at"),
         )
         parent = os.path.join(self.store_dir, "bars_added")
-        return write_staged(rows, parent, f"load={load_stamp(now)}", skip_empty=True) or 0
+        n = write_staged(rows, parent, f"load={load_stamp(now)}", skip_empty=True) or 0
+        if n:
+            added = self.spark.read.parquet(path).groupBy("ticker").agg(
+                F.max("date").alias("last_date"), F.max("id").alias("max_id"))
+            merged = marks.select("ticker", "last_date", "max_id").unionByName(added).groupBy("ticker").agg(
+                F.max("last_date").alias("last_date"), F.max("max_id").alias("max_id"))
+            self.replace_table("bar_marks", merged, skip_empty=False)
+        return n
 
     # ----- snapshots and outbox -----------------------------------------------------------
     def write_snapshot(self, name: str, df: DataFrame, date_column: str = "analysis_date") -> bool:
