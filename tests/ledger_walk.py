@@ -1,4 +1,4 @@
-"""Step-by-step reference simulation of both strategy ledgers, for testing the closed form."""
+"""Step-by-step simulation of both strategy ledgers, bar by bar, for testing the closed form."""
 
 from __future__ import annotations
 
