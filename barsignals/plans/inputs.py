@@ -42,13 +42,14 @@ def landed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lookback_start(raw: DataFrame, window_table: DataFrame | None,
-                   default_window: int = config.DEFAULT_WINDOW, extra_days: int = 0) -> _dt.date | None:
+                   default_window: int = config.DEFAULT_WINDOW, extra_days: int = 0,
+                   latest_hint: _dt.date | None = None) -> _dt.date | None:
     """Earliest date any ticker's labelling window can reach back from the latest clean date.
 
     Two scalar aggregates (the latest valid date and the largest stored window) become a
     literal scan bound, so the labelling jobs read only the tail of the bar history.
     """
-    latest = latest_valid_date(raw)
+    latest = latest_valid_date(raw, latest_hint)
     if latest is None:
         return None
     widest = default_window
@@ -60,6 +61,11 @@ def lookback_start(raw: DataFrame, window_table: DataFrame | None,
 
 
 def recent_clean(raw: DataFrame, window_table: DataFrame | None, extra_days: int = 0,
-                 columns=("close", "open")) -> DataFrame:
-    """Clean bars within the largest labelling window (plus `extra_days`) of the latest clean date."""
-    return clean_bars(bars_since(raw, lookback_start(raw, window_table, extra_days=extra_days)), columns=columns)
+                 columns=("close", "open"), latest_hint: _dt.date | None = None) -> DataFrame:
+    """Clean bars within the largest labelling window (plus `extra_days`) of the latest clean date.
+
+    `latest_hint`, the newest stored date of any row (e.g. from the high-water marks), lets the
+    latest clean date be found by reading only recent data.
+    """
+    start = lookback_start(raw, window_table, extra_days=extra_days, latest_hint=latest_hint)
+    return clean_bars(bars_since(raw, start), columns=columns)

@@ -81,8 +81,9 @@ def daily_run(spark: SparkSession, source_dir: str, store_dir: str | None = None
     windows = store.table("window_params")
     thresholds = store.table("threshold_params")
     raw = store.raw_bars()
-    recs = signals.recommendations(inputs.recent_clean(raw, windows, columns=inputs.CLOSE_ONLY), windows,
-                                   thresholds, now)
+    newest = store.marks().agg(F.max("last_date")).first()[0]
+    recs = signals.recommendations(inputs.recent_clean(raw, windows, columns=inputs.CLOSE_ONLY, latest_hint=newest),
+                                   windows, thresholds, now)
     store.replace_table("recommendations", recs)
     recs = _read_written(store, "recommendations", recs)
     store.write_snapshot("recommendations", recs.select(*SNAPSHOT_COLUMNS))

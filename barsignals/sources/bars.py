@@ -146,13 +146,27 @@ def clean_bars(raw: DataFrame, keep_id: bool = False, columns=None) -> DataFrame
     return kept.select(*out)
 
 
-def latest_valid_date(raw: DataFrame) -> _dt.date | None:
+def latest_valid_date(raw: DataFrame, upper: _dt.date | None = None, first_span_days: int = 7) -> _dt.date | None:
     """Latest date that holds a valid bar (the latest clean date), as a driver-side scalar.
 
-    It reads two columns and returns one value; callers turn it into a literal scan
-    bound so that Parquet statistics can skip old row groups.
+    Without `upper` it is one aggregate over the date and close columns. With `upper`, a known
+    bound such as the newest stored date from the high-water marks, it searches back from
+    `upper` over spans that grow fourfold (7, 28, 112, ... days), each a filtered scan whose date
+    bound reaches the Parquet reader, and stops at the first span with a valid bar: the same
+    date, normally found by reading a week of data.
     """
-    row = raw.filter(valid_close("close")).agg(F.max("date").alias("d")).first()
+    valid = raw.filter(valid_close("close"))
+    if upper is None:
+        row = valid.agg(F.max("date").alias("d")).first()
+        return row["d"] if row else None
+    span = first_span_days
+    while span < 200 * 366:
+        row = valid.filter((F.col("date") >= F.lit(upper - _dt.timedelta(days=span)))
+                           & (F.col("date") <= F.lit(upper))).agg(F.max("date").alias("d")).first()
+        if row and row["d"] is not None:
+            return row["d"]
+        span *= 4
+    row = valid.agg(F.max("date").alias("d")).first()
     return row["d"] if row else None
 
 

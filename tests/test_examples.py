@@ -259,3 +259,14 @@ def test_union_of_batches_keeps_duplicates(spark):
     b = spark.createDataFrame([("A", 1.0, 5)], "ticker string, close double, volume int")
     out = union_batches([a, b, a]).collect()
     assert len(out) == 3 and sorted(r.volume for r in out if r.volume is not None) == [5]
+
+
+def test_latest_valid_date_search_widens_past_bad_rows(spark):
+    rows = [("A", D(2024, 5, 1), 10.0, dt.datetime(2024, 5, 2), 1),
+            ("A", D(2024, 6, 27), float("nan"), dt.datetime(2024, 6, 28), 2),
+            ("B", D(2024, 6, 28), -1.0, dt.datetime(2024, 6, 29), 3)]
+    raw = spark.createDataFrame(rows, "ticker string, date date, close double, created_at timestamp_ntz, id long")
+    assert bar_ops.latest_valid_date(raw) == D(2024, 5, 1)
+    assert bar_ops.latest_valid_date(raw, upper=D(2024, 6, 28)) == D(2024, 5, 1)
+    empty = raw.filter("close > 100")
+    assert bar_ops.latest_valid_date(empty, upper=D(2024, 6, 28)) is None
