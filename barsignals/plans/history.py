@@ -10,23 +10,28 @@ from . import inputs
 
 
 def recommendation_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live labels as of every past trading date."""
     return history.recommendation_backfill(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY),
                                            inputs.windows(spark, base_dir))
 
 
 def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trading date: how many tickers sit in each label class."""
     return history.market_breadth(recommendation_backfill(spark, base_dir))
 
 
 def band_signal_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every bar where the stored parameters give a band buy or sell signal."""
     return history.band_signal_log(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY),
                                    inputs.windows(spark, base_dir),
                                    inputs.thresholds(spark, base_dir))
 
 
 def walk_forward_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each year: the best combination on prior bars and its score on that year."""
     return history.walk_forward_tuning(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
 
 
 def label_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates where a ticker's label class changes, with the length of the run that ended."""
     return history.label_transitions(recommendation_backfill(spark, base_dir))

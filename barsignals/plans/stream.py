@@ -12,16 +12,19 @@ LANDED_GLOB = "landed_bars*.parquet"
 
 
 def stream_bar_ingest(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stream the landed files into the store; returns the bars the stream added."""
     store = open_store(spark, base_dir, store_dir)
     return streaming.stream_bar_ingest(spark, base_dir, base_dir, store, LANDED_GLOB, 1)
 
 
 def stream_high_water_marks(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stream the landed files into running per-ticker marks; returns the marks."""
     store = open_store(spark, base_dir, store_dir)
     return streaming.stream_high_water_marks(spark, base_dir, store, LANDED_GLOB, 1)
 
 
 def stream_recommendations(spark: SparkSession, base_dir: str, store_dir: str | None = None,
                            now=None) -> DataFrame:
+    """Keep labels current while landed bars stream in; returns the final labels."""
     store = open_store(spark, base_dir, store_dir)
     return streaming.stream_recommendations(spark, base_dir, base_dir, store, LANDED_GLOB, 1, now)
