@@ -144,3 +144,21 @@ def test_daily_run_matches_sizing_over_the_appended_store(spark, data_root, stor
         g = got[r.ticker]
         assert g.recommendation == r.recommendation
         assert abs(g.allocation_pct - r.allocation_pct) < 1e-9 and g.example_shares == r.example_shares
+
+
+def test_daily_run_uses_windows_the_weekly_run_tuned(spark, data_root, store_dir):
+    src = os.path.join(data_root, "sf0.01")
+    changes = {r.ticker: r for r in runs.weekly_run(spark, src, store_dir, NOW).collect()}
+    later = NOW + dt.timedelta(days=1)
+    runs.daily_run(spark, src, store_dir, later)
+    store = Store(spark, src, store_dir)
+    labels = {r.ticker: r for r in store.table("recommendations").collect()}
+    moved = [t for t, r in changes.items() if r.new_window != r.old_window and t in labels]
+    assert moved, "no tuned ticker was labelled"
+    for t in moved:
+        assert labels[t].window_size == changes[t].new_window
+    # the weekly run already loaded the landed bars, so the daily run writes no load of its own
+    from barsignals.sources.store import is_complete
+
+    assert is_complete(spark, store.load_path(NOW))
+    assert not is_complete(spark, store.load_path(later))
