@@ -157,8 +157,12 @@ def test_daily_run_uses_windows_the_weekly_run_tuned(spark, data_root, store_dir
     assert moved, "no tuned ticker was labelled"
     for t in moved:
         assert labels[t].window_size == changes[t].new_window
-    # the weekly run already loaded the landed bars, so the daily run writes no load of its own
+    # the weekly run already loaded the landed bars; a later load holds only tickers whose lookup
+    # failed, which reload their past year on every run
     from barsignals.sources.store import is_complete
 
     assert is_complete(spark, store.load_path(NOW))
-    assert not is_complete(spark, store.load_path(later))
+    if is_complete(spark, store.load_path(later)):
+        reloaded = spark.read.parquet(store.load_path(later)).select("ticker").distinct()
+        failed = store.table("watchlist").filter("lookup_failed").select("ticker")
+        assert reloaded.join(failed, "ticker", "left_anti").count() == 0
