@@ -105,15 +105,16 @@ class Store:
         self.store_dir = store_dir or default_store_dir(spark)
 
     # ----- versioned tables -------------------------------------------------------------
-    def _versions(self, name: str) -> list[str]:
+    def _version_dirs(self, name: str) -> list[str]:
         base = os.path.join(self.store_dir, "tables", name)
-        return [d for d in list_dirs(self.spark, base)
-                if d.startswith(VERSION_PREFIX) and is_complete(self.spark, os.path.join(base, d))]
+        return [d for d in list_dirs(self.spark, base) if d.startswith(VERSION_PREFIX)]
 
     def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        if versions:
-            return os.path.join(self.store_dir, "tables", name, versions[-1])
+        """The newest complete version folder of a table (checked from the newest down)."""
+        base = os.path.join(self.store_dir, "tables", name)
+        for d in reversed(self._version_dirs(name)):
+            if is_complete(self.spark, os.path.join(base, d)):
+                return os.path.join(base, d)
         return None
 
     def has_table(self, name: str) -> bool:
@@ -136,7 +137,7 @@ class Store:
 
         Returns whether a version was written.
         """
-        versions = self._versions(name)
+        versions = self._version_dirs(name)
         nxt = int(versions[-1][len(VERSION_PREFIX):]) + 1 if versions else 1
         parent = os.path.join(self.store_dir, "tables", name)
         return write_staged(df, parent, f"{VERSION_PREFIX}{nxt:06d}", skip_empty) is not None

@@ -270,3 +270,16 @@ def test_latest_valid_date_search_widens_past_bad_rows(spark):
     assert bar_ops.latest_valid_date(raw, upper=D(2024, 6, 28)) == D(2024, 5, 1)
     empty = raw.filter("close > 100")
     assert bar_ops.latest_valid_date(empty, upper=D(2024, 6, 28)) is None
+
+
+def test_provider_style_columns_are_normalized_and_cleaned(spark):
+    from barsignals.sources.tables import BAR_SCHEMA, conform
+
+    rows = [("A", D(2024, 1, 2), 10.0, 0.0), ("A", D(2024, 1, 2), 11.0, 0.0),
+            ("A", D(2024, 1, 3), float("nan"), 2.0), ("B", D(2024, 1, 2), 5.0, 0.5)]
+    raw = spark.createDataFrame(rows, "Ticker string, Date date, Close double, `Stock Splits` double")
+    typed = conform(raw, BAR_SCHEMA, ("ticker", "date", "close"))
+    assert typed.columns == [n for n, _ in [(f.name, f) for f in BAR_SCHEMA.fields]]
+    clean = {(r.ticker, r.date): r for r in bar_ops.clean_bars(typed).collect()}
+    assert set(clean) == {("A", D(2024, 1, 2)), ("B", D(2024, 1, 2))}
+    assert clean[("B", D(2024, 1, 2))].stock_splits == 0.5
