@@ -1,10 +1,12 @@
 """Structured Streaming forms of the incremental load, the high-water marks and the labels.
 
-Landed files are read as a file stream with a declared schema. Every micro-batch is
-merged into versioned store tables by `foreachBatch`; the merges are idempotent (a key's
-winner is the maximum of (fetched_at, close, ...) over every version seen), so a batch
-replayed after a failure changes nothing, and the checkpoint in the store folder lets a
-stopped stream resume without loss or double counting.
+Landed files are read as a file stream with a declared schema. Each micro-batch writes
+only its own admitted bars, one folder per batch id (`foreachBatch`), so a batch costs
+what it holds, not what the stream has gathered so far; a batch replayed after a failure
+finds its folder in place and writes nothing. Readers merge all batch folders by the same
+rule as within a batch (a key's winner is the maximum of (fetched_at, close, ...)), so a
+later version of a bar replaces an earlier one whatever order they arrive in. The
+checkpoint in the store folder lets a stopped stream resume without loss or double counting.
 
 The per-ticker cutoff (the last stored date when the stream starts) is not an event-time
 watermark: Spark's watermark is global, while this cutoff differs per ticker, so it is a
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from ..operators import signals
 from ..plans import inputs
 from ..sources.bars import nan_to_null, valid_close
-from ..sources.store import Store
+from ..sources.store import Store, is_complete, list_dirs, write_staged
 from ..sources.tables import BAR_COLUMNS, SCHEMAS, read_table
 
 STREAM_BAR_COLUMNS = [n for n, _ in BAR_COLUMNS] + ["fetched_at"]
@@ -72,12 +74,22 @@ def _run(query_writer, checkpoint: str, available_now: bool = True, timeout_s: f
     return q
 
 
+def stream_table(store: Store, name: str = "stream_bars") -> DataFrame | None:
+    """The bars a stream has added: every batch folder merged, one winner per (ticker, date)."""
+    root = os.path.join(store.store_dir, "streams", name)
+    batches = [os.path.join(root, d) for d in list_dirs(store.spark, root)
+               if d.startswith("batch=") and is_complete(store.spark, os.path.join(root, d))]
+    if not batches:
+        return None
+    return merge_bars(None, store.spark.read.parquet(*batches))
+
+
 def stream_bar_ingest(spark: SparkSession, source_dir: str, landing_dir: str, store: Store,
                       file_glob: str | None = None, max_files_per_trigger: int | None = None,
                       name: str = "stream_bars", on_batch=None, available_now: bool = True) -> DataFrame:
-    """Stream landed files into the store table `name`; returns the table after the stream stops.
+    """Stream landed files into the store under `name`; returns the added bars after the stream stops.
 
-    `on_batch(store)` runs after each merge (used to keep labels current).
+    `on_batch(store)` runs after each batch is written (used to keep labels current).
     """
     watch = read_table(spark, source_dir, "watchlist")
     cutoffs = stream_cutoffs(watch, read_table(spark, source_dir, "price_bars"))
@@ -85,21 +97,20 @@ def stream_bar_ingest(spark: SparkSession, source_dir: str, landing_dir: str, st
     if store.current_path(cut_name) is None:
         store.replace_table(cut_name, cutoffs, skip_empty=False)
     cutoffs = store.table(cut_name)
+    root = os.path.join(store.store_dir, "streams", name)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = admit(batch, cutoffs)
-        if incoming.isEmpty():
-            return
-        current = store.table(name) if store.current_path(name) else None
-        store.replace_table(name, merge_bars(current, incoming))
-        if on_batch is not None:
+        written = write_staged(admit(batch, cutoffs).select(*STREAM_BAR_COLUMNS), root,
+                               f"batch={batch_id:012d}", skip_empty=True)
+        if written and on_batch is not None:
             on_batch(store)
 
     stream = landed_stream(spark, landing_dir, file_glob, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(merge), os.path.join(store.store_dir, "checkpoints", name), available_now)
-    if store.current_path(name) is None:
+    added = stream_table(store, name)
+    if added is None:
         return spark.createDataFrame([], SCHEMAS["landed_bars"]).select(*[n for n, _ in BAR_COLUMNS])
-    return store.table(name).select(*[n for n, _ in BAR_COLUMNS])
+    return added.select(*[n for n, _ in BAR_COLUMNS])
 
 
 def stream_high_water_marks(spark: SparkSession, landing_dir: str, store: Store, file_glob: str | None = None,
@@ -142,8 +153,9 @@ def stream_recommendations(spark: SparkSession, source_dir: str, landing_dir: st
 
     def relabel(st: Store) -> None:
         raw = read_table(spark, source_dir, "price_bars")
-        if st.current_path("stream_bars"):
-            added = st.table("stream_bars").select(
+        streamed = stream_table(st, "stream_bars")
+        if streamed is not None:
+            added = streamed.select(
                 F.lit(None).cast("long").alias("id"), *[F.col(n) for n, _ in BAR_COLUMNS],
                 F.col("fetched_at").alias("created_at"))
             raw = raw.unionByName(added)

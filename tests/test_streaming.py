@@ -87,7 +87,7 @@ def test_stream_recommendations_equal_batch_labels(spark, data_root, tmp_path):
     src = os.path.join(data_root, "sf0.01")
     store = Store(spark, src, str(tmp_path / "store"))
     out = streaming.stream_recommendations(spark, src, src, store, "landed_bars*.parquet", 1)
-    added = store.table("stream_bars")
+    added = streaming.stream_table(store, "stream_bars")
     # batch labels over the stored bars plus the streamed ones
     raw = daily.inputs.price_bars(spark, src)
     from pyspark.sql import functions as F
