@@ -3,6 +3,7 @@
 Layout under the store folder (any Hadoop file system path):
 
     bars_added/load=<stamp>/              bars appended by one load (one folder per run clock)
+    bars_compacted/upto=<stamp>/          all loads up to a stamp folded into one folder
     tables/<name>/v=<00000n>/             full versions of a replaced table; the newest complete
                                           one (with a _SUCCESS marker) is current
     snapshots/<name>/analysis_date=<d>/   dated snapshot partitions, replaced one date at a time
@@ -144,17 +145,45 @@ class Store:
 
     # ----- bars -------------------------------------------------------------------------
     def raw_bars(self, exclude_load: str | None = None) -> DataFrame:
-        """Stored bars: the given price_bars plus every appended load (except `exclude_load`)."""
+        """Stored bars: the given price_bars plus every appended load (except `exclude_load`).
+
+        Loads folded into the newest compaction (`upto=<stamp>`) are read from it; loads
+        stamped after it are read from their own folders.
+        """
         base = read_table(self.spark, self.source_dir, "price_bars")
         root = os.path.join(self.store_dir, "bars_added")
+        compact_root = os.path.join(self.store_dir, "bars_compacted")
+        compactions = [d for d in list_dirs(self.spark, compact_root)
+                       if d.startswith("upto=") and is_complete(self.spark, os.path.join(compact_root, d))]
+        upto = compactions[-1][len("upto="):] if compactions else ""
         loads = [d for d in list_dirs(self.spark, root)
-                 if d.startswith("load=") and d != f"load={exclude_load}"
+                 if d.startswith("load=") and d[len("load="):] > upto and d != f"load={exclude_load}"
                  and is_complete(self.spark, os.path.join(root, d))]
-        if not loads:
+        paths = [os.path.join(compact_root, compactions[-1])] if compactions else []
+        paths += [os.path.join(root, d) for d in loads]
+        if not paths:
             return base
-        added = self.spark.read.schema(SCHEMAS["price_bars"]).parquet(*[os.path.join(root, d) for d in loads])
+        added = self.spark.read.schema(SCHEMAS["price_bars"]).parquet(*paths)
         return base.unionByName(conform(added, SCHEMAS["price_bars"]))
 
+    def compact_loads(self) -> str | None:
+        """Fold every appended load into one folder named after the newest load stamp.
+
+        Readers then list one folder instead of one per past run. Nothing is deleted: the load
+        folders stay and are skipped by readers. Returns the stamp folded up to, or None.
+        """
+        root = os.path.join(self.store_dir, "bars_added")
+        loads = [d for d in list_dirs(self.spark, root)
+                 if d.startswith("load=") and is_complete(self.spark, os.path.join(root, d))]
+        if not loads:
+            return None
+        stamp = loads[-1][len("load="):]
+        compact_root = os.path.join(self.store_dir, "bars_compacted")
+        paths = [os.path.join(root, d) for d in loads]
+        rows = self.spark.read.schema(SCHEMAS["price_bars"]).parquet(*paths)
+        write_staged(rows, compact_root, f"upto={stamp}", skip_empty=False)
+        return stamp
+
     def load_path(self, now: _dt.datetime) -> str:
         return os.path.join(self.store_dir, "bars_added", f"load={load_stamp(now)}")
 

@@ -166,3 +166,18 @@ def test_daily_run_uses_windows_the_weekly_run_tuned(spark, data_root, store_dir
         reloaded = spark.read.parquet(store.load_path(later)).select("ticker").distinct()
         failed = store.table("watchlist").filter("lookup_failed").select("ticker")
         assert reloaded.join(failed, "ticker", "left_anti").count() == 0
+
+
+def test_compacted_loads_read_the_same_bars(spark, data_root, store_dir):
+    src = os.path.join(data_root, "sf0.01")
+    runs.daily_run(spark, src, store_dir, NOW)
+    store = Store(spark, src, store_dir)
+    before = store.raw_bars()
+    n = before.count()
+    assert store.compact_loads() is not None
+    after = Store(spark, src, store_dir).raw_bars()
+    assert after.count() == n
+    assert before.exceptAll(after).count() == 0
+    # a load after the compaction is read from its own folder
+    runs.daily_run(spark, src, store_dir, NOW + dt.timedelta(days=1))
+    assert Store(spark, src, store_dir).raw_bars().count() >= n
