@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from . import wordhash
+from .bit_filter import bit_filter, may_hold
 from .components import components
 from .storage import saved, table
 
@@ -98,10 +99,22 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
                         F.least("size", "centre_size").alias("small"), F.greatest("size", "centre_size").alias("large"))
 
 
+def _likely(docs: DataFrame, involved: DataFrame) -> DataFrame:
+    """Rows of `docs` (key, text) whose key may be among the involved ones, so that a join need not move all texts."""
+    known = docs.sparkSession.sparkContext.broadcast(bit_filter(involved.select(F.xxhash64("key").alias("hash")), "hash"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = np.asarray(batch["hash"]).view(np.uint64)
+            yield batch.select(["key", "text"]).filter(pa.array(may_hold(known.value, hashes)))
+
+    return docs.select("key", "text", F.xxhash64("key").alias("hash")).mapInArrow(choose, "key long, text binary")
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of text keys whose full sets have 100 * intersection >= percent * union."""
-    involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = saved(docs.join(involved, "key"))
+    """Pairs (a, b) of keys of `docs` (key, text) whose full sets have 100 * intersection >= percent * union."""
+    involved = saved(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
+    texts = saved(_likely(docs, involved).join(involved, "key"))
     left = texts.select(F.col("key").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("key").alias("b"), F.col("text").alias("right"))
 
