@@ -92,8 +92,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, length: int = WINDOW, carr
     places = phrase_candidates(docs, wanted).join(wanted, "phrase")
     place = F.struct((F.col("begin") + 1).alias("begin"), F.size("words").alias("length"), "phrase", "items")
     places = places.groupBy(F.col("doc_id").alias("place_doc")).agg(F.collect_list(place).alias("places"))
-    words = docs.select("doc_id", *carry, index_words(F.col("text")).alias("words"))
-    joined = words.join(places, F.col("doc_id").eqNullSafe(F.col("place_doc")), "left")
+    texts = docs.select("doc_id", *dict.fromkeys(("text", *carry)))
+    joined = texts.join(places, F.col("doc_id").eqNullSafe(F.col("place_doc")), "left").withColumn("words", index_words(F.col("text")))
     exact = F.filter("places", lambda p: phrase_key(F.slice("words", p.begin, p.length)) == p.phrase)
     hit = joined.select("doc_id", *carry, F.size("words").cast("long").alias("n_words"),
                         F.coalesce(exact, F.filter("places", lambda p: F.lit(False))).alias("exact"))

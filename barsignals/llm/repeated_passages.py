@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import wordhash
+from .bit_filter import bit_filter, may_hold
 from .storage import saved, table
 
 WINDOW = 50
 PERIOD, COVER = 31, (0, 1, 3, 8, 12, 18)
 ANCHOR = WINDOW - PERIOD + 1
-#: The filter has 32 bits for each shared anchor, within these bounds (64 MB at most).
-FILTER_BITS = (1 << 20, 1 << 29)
 
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
 
@@ -52,39 +51,16 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
     return found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("anchor")
 
 
-def _bits(hashes: np.ndarray, size: int) -> list[np.ndarray]:
-    return [(hashes & np.uint64(size - 1)).astype(np.int64), ((hashes >> np.uint64(32)) & np.uint64(size - 1)).astype(np.int64)]
-
-
-def anchor_filter(anchors: DataFrame) -> np.ndarray:
-    """Bit filter with two bits for each anchor, put together from 64-bit words that the cluster has merged."""
-    low, high = FILTER_BITS
-    size = min(high, max(low, 1 << (32 * anchors.count()).bit_length()))
-    places = F.explode(F.array(F.col("anchor").bitwiseAND(size - 1), F.shiftrightunsigned("anchor", 32).bitwiseAND(size - 1)))
-    words = anchors.select(places.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 AS int))")).alias("bits"))
-    merged = words.toArrow()
-    bits = np.zeros(size // 64, np.int64)
-    bits[np.asarray(merged["word"])] = np.asarray(merged["bits"])
-    return bits
-
-
-def _has(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (bits[places >> 6] >> (places & 63)) & 1 == 1
-
-
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """doc_id and hash of each window of 50 words that also begins in a document with a smaller id."""
     anchors = saved(shared_anchors(docs))
-    shared = docs.sparkSession.sparkContext.broadcast(anchor_filter(anchors))
-    bound = 64 * len(shared.value)
+    shared = docs.sparkSession.sparkContext.broadcast(bit_filter(anchors, "anchor"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, words in wordhash.slices(batch, "text", lower=False):
                 first, hashes = _anchors(words)
-                a, b = _bits(hashes, bound)
-                hit = first[_has(shared.value, a) & _has(shared.value, b)]
+                hit = first[may_hold(shared.value, hashes)]
                 near = np.zeros(len(words.hash) + 1, np.int64)
                 np.add.at(near, np.maximum(hit - PERIOD + 1, 0), 1)
                 np.add.at(near, hit + 1, -1)
