@@ -66,7 +66,7 @@ def shifted_postings(docs: DataFrame, lookup: DataFrame) -> DataFrame:
 def phrase_candidates(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Places (doc_id, phrase, begin) where all lists of a phrase agree."""
     found = shifted_postings(docs, saved(lookup_terms(docs, wanted))).filter("begin >= 0")
-    return found.groupBy("doc_id", "phrase", "begin").agg(F.count("*").alias("met"), F.first("lists").alias("lists")).filter(
+    return found.groupBy("doc_id", "phrase", "begin").agg(F.size(F.collect_set("rank")).alias("met"), F.first("lists").alias("lists")).filter(
         "met = lists").select("doc_id", "phrase", "begin")
 
 

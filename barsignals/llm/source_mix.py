@@ -136,7 +136,7 @@ def mix(docs: DataFrame) -> DataFrame:
     nothing to any target. A null source is a source of its own. Rows that repeat a doc_id are drawn alike if they are
     equally long. The same rows always give the same mix. Columns that bear one of the new names are replaced.
     """
-    new = ("size", "source_size", "target", "copies", "taken", "slope", "cut", "added")
+    new = ("size", "source_size", "target", "copies", "taken", "slope", "cut", "added", "right_source")
     own = docs.drop(*new)
     sized = _by_source(own.withColumn("size", word_count(F.col("text"))), mixing_plan(docs))
     sure, line = _draw()
