@@ -3,14 +3,15 @@
 Each job reads the given tables from `source_dir` and keeps everything it writes in a
 `Store` folder (see `sources.store`). Results are written first and the returned
 DataFrame reads what was written, so it does not change if the store changes later.
-A job given the same store and run clock again writes the same rows again and adds
-nothing (bar loads and outbox runs are keyed by the clock).
+A job given the same store and run clock again adds no bars that are stored already, and
+its alerts take the place of the earlier ones. A weekly run that has finished is not repeated;
+its result is returned again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from ..functions import cards
 from ..operators import backtest, params, portfolio, signals, sizing
 from ..sources import bars as bar_ops
 from ..sources import ingest
-from ..sources.store import Store, is_complete, load_stamp
+from ..sources.store import Store, load_stamp
 from ..sources.tables import BAR_COLUMNS
 from . import inputs
 
@@ -43,18 +44,29 @@ def _read_written(store: Store, name: str, fallback: DataFrame) -> DataFrame:
     return store.spark.read.parquet(path)
 
 
-def load_new_bars(store: Store, now: _dt.datetime, today=None) -> int:
-    """Append the landed bars that the ingest plan admits, planned from the maintained marks.
+def load_new_bars(store: Store, now: _dt.datetime, today=None) -> DataFrame:
+    """Append the landed bars that the ingest plan admits and return these.
 
-    The load is keyed by the run clock; when it already exists, nothing is recomputed.
+    What is due follows from the stored bars alone, not from the clock. Tickers whose lookup failed reload
+    their past year each time; of those bars only the ones that differ from the stored clean bar are added.
     """
-    if is_complete(store.spark, store.load_path(now)):
-        return store.spark.read.parquet(store.load_path(now)).count()
     marks = store.marks()
     day = ingest.as_date(today) if today is not None else now.date()
-    new = ingest.bar_ingest(ingest.read_landed(store.spark, store.source_dir), store.table("watchlist"), None,
-                            day, marks=marks)
-    return store.append_bars(new, now, marks)
+    admitted = ingest.bar_ingest(ingest.read_landed(store.spark, store.source_dir), store.table("watchlist"), None,
+                                 day, marks=marks)
+    store.replace_table("admitted_bars", admitted, skip_empty=False)
+    admitted = _read_written(store, "admitted_bars", admitted)
+    columns = [name for name, _ in BAR_COLUMNS]
+    dated = admitted.join(marks.select("ticker", "last_date"), "ticker", "left")
+    new = dated.filter("last_date IS NULL OR date > last_date").select(*columns)
+    again = dated.filter("date <= last_date").select(*columns)
+    earliest = again.agg(F.min("date")).first()[0]
+    if earliest is not None:
+        stored = bar_ops.bars_since(store.raw_bars(), earliest).join(again.select("ticker").distinct(), "ticker", "left_semi")
+        new = new.unionByName(again.subtract(bar_ops.clean_bars(stored).select(*columns)))
+    created = F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f"))
+    store.append_bars(new, f"{load_stamp(now)}-{uuid.uuid4().hex[:8]}", created)
+    return admitted.select(*columns)
 
 
 def seed_missing_params(store: Store, tickers: DataFrame, now: _dt.datetime) -> None:
@@ -102,10 +114,15 @@ def weekly_run(spark: SparkSession, source_dir: str, store_dir: str | None = Non
     """Load bars, backtest, compare strategies, retune parameters and queue cards and the report."""
     now = signals.now_value(now)
     store = open_store(spark, source_dir, store_dir)
+    run = f"weekly-{load_stamp(now)}"
+    done = store.finished(run)
+    if done is not None:
+        return done
     load_new_bars(store, now)
-    bars = bar_ops.clean_bars(store.raw_bars(), columns=inputs.CLOSE_ONLY)
+    loads = store.loads()
+    bars = bar_ops.clean_bars(store.raw_bars(loads), columns=inputs.CLOSE_ONLY)
     grid = backtest.grid_backtest(bars)
-    store.replace_table("grid_backtest", grid)
+    store.replace_table("grid_backtest", grid, covers=loads)
     grid = _read_written(store, "grid_backtest", grid)
     comparison = portfolio.strategy_comparison(bars)
     store.replace_table("strategy_comparison", comparison)
@@ -129,7 +146,6 @@ def weekly_run(spark: SparkSession, source_dir: str, store_dir: str | None = Non
 
     best = backtest.best_parameters(grid)
     bvc = params.best_vs_current(best, windows_after, thresholds_after, wc, tc)
-    run = f"weekly-{load_stamp(now)}"
     report = cards.weekly_report(portfolio.best_strategy(comparison), wc, tc,
                                  params.param_overview(windows_after, thresholds_after))
     payloads = cards.alert_outbox(cards.backtest_alerts(bvc, best), username=username,
@@ -153,7 +169,7 @@ def weekly_run(spark: SparkSession, source_dir: str, store_dir: str | None = Non
         )
     )
     store.replace_table("weekly_changes", out, skip_empty=False)
-    return _read_written(store, "weekly_changes", out)
+    return store.finish(run, _read_written(store, "weekly_changes", out))
 
 
 def monthly_run(spark: SparkSession, source_dir: str, store_dir: str | None = None, now=None, seed=0,
@@ -181,19 +197,10 @@ def bar_ingest(spark: SparkSession, source_dir: str, store_dir: str | None = Non
                now=None) -> DataFrame:
     """Incremental load: append the admitted landed bars to the bar store and return them.
 
-    The load is keyed by the run clock, so running it twice appends nothing new.
+    Running it twice appends nothing new.
     """
     now = signals.now_value(now) if now is not None else _dt.datetime.combine(ingest.as_date(today), _dt.time())
-    store = open_store(spark, source_dir, store_dir)
-    load_new_bars(store, now, today)
-    return _read_added(store, now, spark.createDataFrame([], ingest.SCHEMAS["landed_bars"]))
-
-
-def _read_added(store: Store, now: _dt.datetime, fallback: DataFrame) -> DataFrame:
-    path = store.load_path(now)
-    if not is_complete(store.spark, path):
-        return fallback.select(*[n for n, _ in BAR_COLUMNS]).limit(0)
-    return store.spark.read.parquet(path).select(*[n for n, _ in BAR_COLUMNS])
+    return load_new_bars(open_store(spark, source_dir, store_dir), now, today)
 
 
 def clean_bars(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -215,9 +222,11 @@ def strategy_comparison(spark: SparkSession, source_dir: str, store_dir: str | N
 
 
 def _stored_grid(store: Store) -> DataFrame:
-    if store.current_path("grid_backtest") is None:
-        store.replace_table("grid_backtest",
-                            backtest.grid_backtest(bar_ops.clean_bars(store.raw_bars(), columns=inputs.CLOSE_ONLY)))
+    """The stored grid, computed anew if bars were added since."""
+    loads = store.loads()
+    if store.covered("grid_backtest") != set(loads):
+        bars = bar_ops.clean_bars(store.raw_bars(loads), columns=inputs.CLOSE_ONLY)
+        store.replace_table("grid_backtest", backtest.grid_backtest(bars), skip_empty=False, covers=loads)
     return store.table("grid_backtest")
 
 
@@ -336,7 +345,7 @@ def alert_outbox(spark: SparkSession, source_dir: str, store_dir: str | None = N
     run = f"daily-{load_stamp(now)}"
     if not store.append_outbox(run, payloads):
         return payloads.limit(0)
-    return spark.read.parquet(os.path.join(store.store_dir, "outbox", f"run={run}"))
+    return store.outbox(run)
 
 
 def recommendation_snapshot(spark: SparkSession, source_dir: str, store_dir: str | None = None,
@@ -361,7 +370,8 @@ def replace_table(spark: SparkSession, source_dir: str, store_dir: str | None =
     An empty result keeps the previous version.
     """
     store = open_store(spark, source_dir, store_dir)
-    bars = bar_ops.clean_bars(store.raw_bars(), columns=inputs.CLOSE_ONLY)
+    loads = store.loads()
+    bars = bar_ops.clean_bars(store.raw_bars(loads), columns=inputs.CLOSE_ONLY)
     makers = {
         "grid_backtest": lambda: backtest.grid_backtest(bars),
         "strategy_comparison": lambda: portfolio.strategy_comparison(bars),
@@ -369,7 +379,7 @@ def replace_table(spark: SparkSession, source_dir: str, store_dir: str | None =
                                                            store.table("threshold_params"), now),
     }
     result = makers[name]()
-    store.replace_table(name, result)
+    store.replace_table(name, result, covers=loads)
     return _read_written(store, name, result)
 
 

@@ -35,10 +35,13 @@ def build_session(master: str = "local[*]", app: str = "barsignals", shuffle_par
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by `spark.checkpoint.dir` (or set on the context).
 
-    Only when the session names none (local runs and tests) a fresh local folder is used.
+    A local session that names none gets a fresh local folder. On a cluster no executor could read
+    what another wrote there, so that is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="barsignals-ckpt-")
     spark.sparkContext.setCheckpointDir(d)
     return spark.sparkContext.getCheckpointDir() or d

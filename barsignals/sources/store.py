@@ -2,19 +2,19 @@
 
 Layout under the store folder (any Hadoop file system path):
 
-    bars_added/load=<stamp>/              bars appended by one load (one folder per run clock)
-    bars_compacted/upto=<stamp>/          all loads up to a stamp folded into one folder
+    bars_added/load=<name>/               bars appended by one load or one streamed batch
     tables/<name>/v=<00000n>/             full versions of a replaced table; the newest complete
                                           one (with a _SUCCESS marker) is current
     snapshots/<name>/analysis_date=<d>/   dated snapshot partitions, replaced one date at a time
-    outbox/run=<id>/                      alert payloads of one run, replaced as a whole on rerun
+    outbox/run=<id>/v=<00000n>/           alert payloads of one run; the newest version counts
+    finished/<run>/                       result of a finished run, returned again on rerun
 
 Parquet has no MERGE and a plan may not overwrite the path it reads, so every replacement
 writes a new version folder and readers take the newest complete one (a single writer is
 assumed). A table with no version in the store is read from the source folder. Writing a
 version also cuts the lineage of the result that produced it. Results are written once to
-a staging folder and then moved into place; the only deletions are of an empty staging
-folder the same call made, and of a bar load or outbox run being replaced by its rerun.
+a staging folder and then moved into place; the only folder ever deleted is a staging folder
+that the same call made. Tables derived from the bars record which loads they cover.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import datetime as _dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of `path` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
@@ -133,96 +138,79 @@ class Store:
         df = self.spark.read.parquet(path)
         return conform(df, SCHEMAS[name]) if name in SCHEMAS else df
 
-    def replace_table(self, name: str, df: DataFrame, skip_empty: bool = True) -> bool:
+    def replace_table(self, name: str, df: DataFrame, skip_empty: bool = True, covers: list[str] | None = None) -> bool:
         """Write `df` as the table's next version; an empty result keeps the current one.
 
-        Returns whether a version was written.
+        `covers` names the bar loads that `df` was derived from (see `covered`). Returns whether a
+        version was written.
         """
         versions = self._version_dirs(name)
         nxt = int(versions[-1][len(VERSION_PREFIX):]) + 1 if versions else 1
         parent = os.path.join(self.store_dir, "tables", name)
-        return write_staged(df, parent, f"{VERSION_PREFIX}{nxt:06d}", skip_empty) is not None
+        written = write_staged(df, parent, f"{VERSION_PREFIX}{nxt:06d}", skip_empty) is not None
+        if covers is not None:
+            names = self.spark.createDataFrame([(load,) for load in covers], "load string")
+            self.replace_table(f"{name}_loads", names, skip_empty=False)
+        return written
+
+    def covered(self, name: str) -> set[str] | None:
+        """The bar loads that the current version of a derived table covers; None if that is not known."""
+        if self.current_path(name) is None or self.current_path(f"{name}_loads") is None:
+            return None
+        return {r["load"] for r in self.table(f"{name}_loads").collect()}
 
     # ----- bars -------------------------------------------------------------------------
-    def raw_bars(self, exclude_load: str | None = None) -> DataFrame:
-        """Stored bars: the given price_bars plus every appended load (except `exclude_load`).
-
-        Loads folded into the newest compaction (`upto=<stamp>`) are read from it; loads
-        stamped after it are read from their own folders.
-        """
-        base = read_table(self.spark, self.source_dir, "price_bars")
+    def loads(self, prefix: str = "") -> list[str]:
+        """Names of the complete loads, streamed batches included."""
         root = os.path.join(self.store_dir, "bars_added")
-        compact_root = os.path.join(self.store_dir, "bars_compacted")
-        compactions = [d for d in list_dirs(self.spark, compact_root)
-                       if d.startswith("upto=") and is_complete(self.spark, os.path.join(compact_root, d))]
-        upto = compactions[-1][len("upto="):] if compactions else ""
-        loads = [d for d in list_dirs(self.spark, root)
-                 if d.startswith("load=") and d[len("load="):] > upto and d != f"load={exclude_load}"
-                 and is_complete(self.spark, os.path.join(root, d))]
-        paths = [os.path.join(compact_root, compactions[-1])] if compactions else []
-        paths += [os.path.join(root, d) for d in loads]
-        if not paths:
-            return base
-        added = self.spark.read.schema(SCHEMAS["price_bars"]).parquet(*paths)
-        return base.unionByName(conform(added, SCHEMAS["price_bars"]))
-
-    def compact_loads(self) -> str | None:
-        """Fold every appended load into one folder named after the newest load stamp.
-
-        Readers then list one folder instead of one per past run. Nothing is deleted: the load
-        folders stay and are skipped by readers. Returns the stamp folded up to, or None.
-        """
-        root = os.path.join(self.store_dir, "bars_added")
-        loads = [d for d in list_dirs(self.spark, root)
-                 if d.startswith("load=") and is_complete(self.spark, os.path.join(root, d))]
+        return [d[len("load="):] for d in list_dirs(self.spark, root)
+                if d.startswith(f"load={prefix}") and is_complete(self.spark, os.path.join(root, d))]
+
+    def added_bars(self, loads: list[str]) -> DataFrame:
+        """The rows of the named loads."""
         if not loads:
-            return None
-        stamp = loads[-1][len("load="):]
-        compact_root = os.path.join(self.store_dir, "bars_compacted")
-        paths = [os.path.join(root, d) for d in loads]
-        rows = self.spark.read.schema(SCHEMAS["price_bars"]).parquet(*paths)
-        write_staged(rows, compact_root, f"upto={stamp}", skip_empty=False)
-        return stamp
+            return self.spark.createDataFrame([], SCHEMAS["price_bars"])
+        paths = [os.path.join(self.store_dir, "bars_added", f"load={name}") for name in loads]
+        return conform(self.spark.read.schema(SCHEMAS["price_bars"]).parquet(*paths), SCHEMAS["price_bars"])
 
-    def load_path(self, now: _dt.datetime) -> str:
-        return os.path.join(self.store_dir, "bars_added", f"load={load_stamp(now)}")
+    def raw_bars(self, loads: list[str] | None = None) -> DataFrame:
+        """All stored bars: the given or created table price_bars and every load (or the named ones)."""
+        loads = self.loads() if loads is None else loads
+        base = self.table("price_bars")
+        return base.unionByName(self.added_bars(loads)) if loads else base
 
     def marks(self) -> DataFrame:
         """High-water marks of the stored bars: per ticker the last date and largest row id.
 
-        Kept as a small versioned table: computed from the whole store the first time, then
-        merged with each new load, so a load does not scan the bar history.
+        Kept as a small table: computed from all bars the first time, then brought up to date with the
+        loads that it does not cover yet. Merging a load twice changes nothing, so a run that stopped
+        between writing bars and marks is made good by the next one.
         """
-        if self.current_path("bar_marks") is None:
-            m = self.raw_bars().groupBy("ticker").agg(F.max("date").alias("last_date"), F.max("id").alias("max_id"))
-            self.replace_table("bar_marks", m, skip_empty=False)
+        loads, known = self.loads(), self.covered("bar_marks")
+        new = loads if known is None else [name for name in loads if name not in known]
+        if known is not None and not new:
+            return self.table("bar_marks")
+        rows = self.raw_bars(loads) if known is None else self.added_bars(new)
+        marks = rows.groupBy("ticker").agg(F.max("date").alias("last_date"), F.max("id").alias("max_id"))
+        if known is not None:
+            marks = self.table("bar_marks").select("ticker", "last_date", "max_id").unionByName(marks).groupBy("ticker").agg(
+                F.max("last_date").alias("last_date"), F.max("max_id").alias("max_id"))
+        self.replace_table("bar_marks", marks, skip_empty=False, covers=loads)
         return self.table("bar_marks")
 
-    def append_bars(self, bars: DataFrame, now: _dt.datetime, marks: DataFrame | None = None) -> int:
-        """Append clean bars as one load stamped `now` and merge it into the marks.
+    def append_bars(self, bars: DataFrame, name: str, created_at: Column) -> int:
+        """Append clean bars as one load; ids continue after the largest stored one.
 
-        A load that already exists for this clock is kept as it is (a rerun adds nothing). Row
-        ids continue after the largest stored id. Returns the number of rows in the load.
+        A load of that name that exists is kept, so a replayed batch adds nothing. Returns the number of
+        rows in the load.
         """
-        path = self.load_path(now)
-        if is_complete(self.spark, path):
-            return self.spark.read.parquet(path).count()
-        marks = self.marks() if marks is None else marks
-        top = marks.agg(F.max("max_id")).first()[0] or 0
+        top = self.marks().agg(F.max("max_id")).first()[0] or 0
         rows = bars.select(
             (F.monotonically_increasing_id() + F.lit(int(top) + 1)).alias("id"),
             *[F.col(f.name) for f in SCHEMAS["price_bars"].fields if f.name not in ("id", "created_at")],
-            F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("created_at"),
+            created_at.cast("timestamp_ntz").alias("created_at"),
         )
-        parent = os.path.join(self.store_dir, "bars_added")
-        n = write_staged(rows, parent, f"load={load_stamp(now)}", skip_empty=True) or 0
-        if n:
-            added = self.spark.read.parquet(path).groupBy("ticker").agg(
-                F.max("date").alias("last_date"), F.max("id").alias("max_id"))
-            merged = marks.select("ticker", "last_date", "max_id").unionByName(added).groupBy("ticker").agg(
-                F.max("last_date").alias("last_date"), F.max("max_id").alias("max_id"))
-            self.replace_table("bar_marks", merged, skip_empty=False)
-        return n
+        return write_staged(rows, os.path.join(self.store_dir, "bars_added"), f"load={name}", skip_empty=True) or 0
 
     # ----- snapshots and outbox -----------------------------------------------------------
     def write_snapshot(self, name: str, df: DataFrame, date_column: str = "analysis_date") -> bool:
@@ -256,14 +244,29 @@ class Store:
         return df.join(F.broadcast(newest), [date_column, "write"], "left_semi").drop("write")
 
     def append_outbox(self, run_id: str, payloads: DataFrame) -> bool:
-        """Queue payload rows of one run; a rerun of the same run replaces them instead of adding."""
-        parent = os.path.join(self.store_dir, "outbox")
-        return write_staged(payloads.select("payload"), parent, f"run={run_id}", skip_empty=True) is not None
+        """Queue the payload rows of one run; a rerun's payloads take their place."""
+        parent = os.path.join(self.store_dir, "outbox", f"run={run_id}")
+        done = [d for d in list_dirs(self.spark, parent) if d.startswith(VERSION_PREFIX)]
+        return write_staged(payloads.select("payload"), parent, f"{VERSION_PREFIX}{len(done) + 1:06d}", skip_empty=True) is not None
 
-    def outbox(self) -> DataFrame | None:
+    def outbox(self, run_id: str | None = None) -> DataFrame | None:
+        """Queued payloads of all runs, or of one."""
         root = os.path.join(self.store_dir, "outbox")
-        runs = [os.path.join(root, d) for d in list_dirs(self.spark, root) if d.startswith("run=")]
-        return self.spark.read.parquet(*runs) if runs else None
+        paths = []
+        for run in [f"run={run_id}"] if run_id else [d for d in list_dirs(self.spark, root) if d.startswith("run=")]:
+            versions = [d for d in list_dirs(self.spark, os.path.join(root, run)) if d.startswith(VERSION_PREFIX)]
+            paths += [os.path.join(root, run, d) for d in versions[-1:]]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def finished(self, run: str) -> DataFrame | None:
+        """The result of a run that has finished, else None."""
+        path = os.path.join(self.store_dir, "finished", run)
+        return self.spark.read.parquet(path) if is_complete(self.spark, path) else None
+
+    def finish(self, run: str, result: DataFrame) -> DataFrame:
+        """Keep a run's result and return it as stored."""
+        write_staged(result, os.path.join(self.store_dir, "finished"), run, skip_empty=False)
+        return self.finished(run)
 
     # ----- setup and status ---------------------------------------------------------------
     def init_tables(self, names=("price_bars", "window_params", "threshold_params")) -> list[str]:
@@ -282,7 +285,7 @@ class Store:
             if not self.has_table(name):
                 out.append((name, "missing", None))
                 continue
-            n = self.table(name).count()
+            n = (self.raw_bars() if name == "price_bars" else self.table(name)).count()
             out.append((name, "empty" if n == 0 else "filled", n))
         schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("status", T.StringType()),
                                T.StructField("row_count", T.LongType())])

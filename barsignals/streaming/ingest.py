@@ -1,7 +1,7 @@
 """Structured Streaming forms of the incremental load, the high-water marks and the labels.
 
-Landed files are read as a file stream with a declared schema. Each micro-batch writes
-only its own admitted bars, one folder per batch id (`foreachBatch`), so a batch costs
+Landed files are read as a file stream with a declared schema. Each micro-batch appends
+only its own admitted bars to the bar store, as a load named by its id (`foreachBatch`), so a batch costs
 what it holds, not what the stream has gathered so far; a batch replayed after a failure
 finds its folder in place and writes nothing. Readers merge all batch folders by the same
 rule as within a batch (a key's winner is the maximum of (fetched_at, close, ...)), so a
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from ..operators import signals
 from ..plans import inputs
 from ..sources.bars import nan_to_null, valid_close
-from ..sources.store import Store, is_complete, list_dirs, write_staged
-from ..sources.tables import BAR_COLUMNS, SCHEMAS, read_table
+from ..sources.store import Store
+from ..sources.tables import BAR_COLUMNS, SCHEMAS
 
 STREAM_BAR_COLUMNS = [n for n, _ in BAR_COLUMNS] + ["fetched_at"]
 
@@ -40,20 +40,19 @@ def landed_stream(spark: SparkSession, landing_dir: str, file_glob: str | None =
     return reader.parquet(landing_dir)
 
 
-def stream_cutoffs(watchlist: DataFrame, stored: DataFrame) -> DataFrame:
+def stream_cutoffs(watchlist: DataFrame, marks: DataFrame) -> DataFrame:
     """Per watchlist ticker: the last date in the store (any row), NULL when it has none."""
-    marks = stored.groupBy("ticker").agg(F.max("date").alias("cutoff"))
-    return watchlist.select("ticker").distinct().join(marks, "ticker", "left")
+    return watchlist.select("ticker").distinct().join(
+        marks.select("ticker", F.col("last_date").alias("cutoff")), "ticker", "left")
 
 
 def admit(batch: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Rows of watchlist tickers dated after their cutoff with a valid close, one per key."""
-    kept = batch.join(cutoffs, "ticker").filter(
-        F.col("cutoff").isNull() | (F.col("date") > F.col("cutoff"))).filter(valid_close("close"))
-    cleaned = kept.select(
+    cleaned = batch.filter(valid_close("close")).select(
         "ticker", "date", *[nan_to_null(c) for c in ("open", "high", "low")], "close", "volume",
         *[nan_to_null(c) for c in ("dividends", "stock_splits")], "fetched_at")
-    return merge_bars(None, cleaned)
+    return merge_bars(None, cleaned).join(cutoffs, "ticker").filter(
+        F.col("cutoff").isNull() | (F.col("date") > F.col("cutoff"))).drop("cutoff")
 
 
 def merge_bars(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
@@ -75,38 +74,31 @@ def _run(query_writer, checkpoint: str, available_now: bool = True, timeout_s: f
 
 
 def stream_table(store: Store, name: str = "stream_bars") -> DataFrame | None:
-    """The bars a stream has added: every batch folder merged, one winner per (ticker, date)."""
-    root = os.path.join(store.store_dir, "streams", name)
-    batches = [os.path.join(root, d) for d in list_dirs(store.spark, root)
-               if d.startswith("batch=") and is_complete(store.spark, os.path.join(root, d))]
-    if not batches:
+    """The bars a stream has added: its loads merged, one winner per (ticker, date)."""
+    loads = store.loads(f"{name}-")
+    if not loads:
         return None
-    return merge_bars(None, store.spark.read.parquet(*batches))
+    return merge_bars(None, store.added_bars(loads).withColumnRenamed("created_at", "fetched_at"))
 
 
 def stream_bar_ingest(spark: SparkSession, source_dir: str, landing_dir: str, store: Store,
                       file_glob: str | None = None, max_files_per_trigger: int | None = None,
                       name: str = "stream_bars", on_batch=None, available_now: bool = True) -> DataFrame:
-    """Stream landed files into the store under `name`; returns the added bars after the stream stops.
+    """Stream landed files into the bar store; returns the bars that this stream has added, after it stops.
 
-    `on_batch(store)` runs after each batch is written (used to keep labels current).
+    `on_batch(store)` runs after each batch is written.
     """
-    watch = read_table(spark, source_dir, "watchlist")
-    cutoffs = stream_cutoffs(watch, read_table(spark, source_dir, "price_bars"))
     cut_name = f"{name}_cutoffs"
     if store.current_path(cut_name) is None:
-        store.replace_table(cut_name, cutoffs, skip_empty=False)
+        store.replace_table(cut_name, stream_cutoffs(store.table("watchlist"), store.marks()), skip_empty=False)
     cutoffs = store.table(cut_name)
-    root = os.path.join(store.store_dir, "streams", name)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        written = write_staged(admit(batch, cutoffs).select(*STREAM_BAR_COLUMNS), root,
-                               f"batch={batch_id:012d}", skip_empty=True)
-        if written and on_batch is not None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if store.append_bars(admit(batch, cutoffs), f"{name}-{batch_id:012d}", F.col("fetched_at")) and on_batch is not None:
             on_batch(store)
 
     stream = landed_stream(spark, landing_dir, file_glob, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(merge), os.path.join(store.store_dir, "checkpoints", name), available_now)
+    _run(stream.writeStream.foreachBatch(add), os.path.join(store.store_dir, "checkpoints", name), available_now)
     added = stream_table(store, name)
     if added is None:
         return spark.createDataFrame([], SCHEMAS["landed_bars"]).select(*[n for n, _ in BAR_COLUMNS])
@@ -148,25 +140,22 @@ def stream_high_water_marks(spark: SparkSession, landing_dir: str, store: Store,
 def stream_recommendations(spark: SparkSession, source_dir: str, landing_dir: str, store: Store,
                            file_glob: str | None = None, max_files_per_trigger: int | None = None,
                            now=None, available_now: bool = True) -> DataFrame:
-    """Labels kept current while landed bars stream into the store; returns the labels after the stream."""
+    """Labels over the stored bars and those that stream in; returns the labels after the stream.
+
+    A stream over the files at hand labels once, after the last of them; a running one after each batch.
+    """
     name = "stream_recommendations"
 
     def relabel(st: Store) -> None:
-        raw = read_table(spark, source_dir, "price_bars")
-        streamed = stream_table(st, "stream_bars")
-        if streamed is not None:
-            added = streamed.select(
-                F.lit(None).cast("long").alias("id"), *[F.col(n) for n, _ in BAR_COLUMNS],
-                F.col("fetched_at").alias("created_at"))
-            raw = raw.unionByName(added)
-        windows = read_table(spark, source_dir, "window_params")
-        recs = signals.recommendations(inputs.recent_clean(raw, windows, columns=inputs.CLOSE_ONLY), windows,
-                                       read_table(spark, source_dir, "threshold_params"), now)
+        windows = st.table("window_params")
+        newest = st.marks().agg(F.max("last_date")).first()[0]
+        recent = inputs.recent_clean(st.raw_bars(), windows, columns=inputs.CLOSE_ONLY, latest_hint=newest)
+        recs = signals.recommendations(recent, windows, st.table("threshold_params"), now)
         st.replace_table(name, recs.select("ticker", "date", "close", "exploration_min", "exploration_max",
-                                           "recommendation", "last_updated"))
+                                           "recommendation", "last_updated"), skip_empty=False)
 
     stream_bar_ingest(spark, source_dir, landing_dir, store, file_glob, max_files_per_trigger,
-                      on_batch=relabel, available_now=available_now)
-    if store.current_path(name) is None:
+                      on_batch=None if available_now else relabel, available_now=available_now)
+    if available_now or store.current_path(name) is None:
         relabel(store)
     return store.table(name)

@@ -4,9 +4,12 @@ import datetime as dt
 import json
 import os
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from barsignals.plans import daily, monthly, runs
+from barsignals.sources.bars import clean_bars
 from barsignals.sources.store import Store
 
 NOW = dt.datetime(2024, 6, 29, 9, 0)
@@ -32,9 +35,11 @@ def test_daily_run_is_idempotent(spark, data_root, store_dir):
     watch = store.table("watchlist").select("ticker")
     assert watch.join(store.table("window_params"), "ticker", "left_anti").count() == 0
     assert watch.join(store.table("threshold_params"), "ticker", "left_anti").count() == 0
-    # the appended bars are exactly the incremental load
-    added = store.raw_bars().count() - Store(spark, src, store_dir + "-empty").raw_bars().count()
-    assert added == runs.bar_ingest(spark, src, store_dir + "-other").count()
+    # the appended bars are those of the incremental load that the store did not hold in the same form
+    given = Store(spark, src, store_dir + "-empty").raw_bars()
+    due = runs.bar_ingest(spark, src, store_dir + "-other")
+    assert store.raw_bars().count() - given.count() == due.subtract(clean_bars(given).select(*due.columns)).count()
+    assert due.subtract(clean_bars(store.raw_bars()).select(*due.columns)).count() == 0
 
 
 def test_outbox_payloads_round_trip(spark, data_root):
@@ -157,27 +162,75 @@ def test_daily_run_uses_windows_the_weekly_run_tuned(spark, data_root, store_dir
     assert moved, "no tuned ticker was labelled"
     for t in moved:
         assert labels[t].window_size == changes[t].new_window
-    # the weekly run already loaded the landed bars; a later load holds only tickers whose lookup
-    # failed, which reload their past year on every run
-    from barsignals.sources.store import is_complete
-
-    assert is_complete(spark, store.load_path(NOW))
-    if is_complete(spark, store.load_path(later)):
-        reloaded = spark.read.parquet(store.load_path(later)).select("ticker").distinct()
-        failed = store.table("watchlist").filter("lookup_failed").select("ticker")
-        assert reloaded.join(failed, "ticker", "left_anti").count() == 0
-
-
-def test_compacted_loads_read_the_same_bars(spark, data_root, store_dir):
-    src = os.path.join(data_root, "sf0.01")
-    runs.daily_run(spark, src, store_dir, NOW)
+    # the weekly run had loaded the landed bars, so the later run added none
+    assert len(store.loads()) == 1
+
+
+def split_feed(src, folder, days):
+    """A copy of the tables whose feed holds only bars up to a date, and the whole feed beside it."""
+    os.makedirs(folder)
+    for name in os.listdir(src):
+        if name != "landed_bars.parquet":
+            os.symlink(os.path.join(src, name), os.path.join(folder, name))
+    feed = pq.read_table(os.path.join(src, "landed_bars.parquet"))
+    dates = sorted(set(feed["date"].to_pylist()))
+    pq.write_table(feed.filter(pc.less_equal(feed["date"], dates[-days])), os.path.join(folder, "landed_bars.parquet"))
+    return feed
+
+
+def test_a_later_delivery_with_the_same_clock_is_loaded(spark, data_root, tmp_path):
+    src, folder = os.path.join(data_root, "sf0.001"), str(tmp_path / "tables")
+    feed = split_feed(src, folder, 2)
+    store = Store(spark, folder, str(tmp_path / "store"))
+    runs.bar_ingest(spark, folder, store.store_dir, now=NOW)
+    part = store.raw_bars().count()
+    os.remove(os.path.join(folder, "landed_bars.parquet"))
+    pq.write_table(feed, os.path.join(folder, "landed_bars.parquet"))
+    runs.bar_ingest(spark, folder, store.store_dir, now=NOW)
+    whole = store.raw_bars()
+    assert whole.count() > part and whole.select("id").distinct().count() == whole.count()
+    runs.bar_ingest(spark, folder, store.store_dir, now=NOW + dt.timedelta(hours=1))
+    assert store.raw_bars().count() == whole.count()
+    status = {r.name: r.row_count for r in runs.table_status(spark, folder, store.store_dir).collect()}
+    assert status["price_bars"] == whole.count()
+
+
+def test_marks_recover_when_a_run_stopped_after_its_load(spark, data_root, store_dir):
+    store = Store(spark, os.path.join(data_root, "sf0.001"), store_dir)
+    store.marks()
+    bar = spark.createDataFrame([("NEWT", dt.date(2024, 6, 28), 1.0, 1.0, 1.0, 1.0, 5, 0.0, 0.0)],
+                                "ticker string, date date, open double, high double, low double, close double, volume long, "
+                                "dividends double, stock_splits double")
+    store.append_bars(bar, "a", F.lit("2024-06-29 09:00:00"))
+    store.append_bars(bar, "b", F.lit("2024-06-29 09:00:00"))
+    ids = [r.id for r in store.added_bars(["a", "b"]).collect()]
+    assert len(set(ids)) == 2 and store.marks().filter("ticker = 'NEWT'").first().max_id == max(ids)
+
+
+def test_daily_run_works_on_a_created_store(spark, data_root, tmp_path):
+    src, folder = os.path.join(data_root, "sf0.001"), str(tmp_path / "tables")
+    os.makedirs(folder)
+    for name in ("landed_bars", "watchlist"):
+        os.symlink(os.path.join(src, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    store = str(tmp_path / "store")
+    runs.init_tables(spark, folder, store)
+    assert runs.daily_run(spark, folder, store, NOW).count() > 0
+
+
+def test_weekly_rerun_and_grid_follow_the_bars(spark, data_root, store_dir):
+    src = os.path.join(data_root, "sf0.001")
+    first = rows(runs.weekly_run(spark, src, store_dir, NOW), "ticker")
+    assert rows(runs.weekly_run(spark, src, store_dir, NOW), "ticker") == first
     store = Store(spark, src, store_dir)
-    before = store.raw_bars()
-    n = before.count()
-    assert store.compact_loads() is not None
-    after = Store(spark, src, store_dir).raw_bars()
-    assert after.count() == n
-    assert before.exceptAll(after).count() == 0
-    # a load after the compaction is read from its own folder
-    runs.daily_run(spark, src, store_dir, NOW + dt.timedelta(days=1))
-    assert Store(spark, src, store_dir).raw_bars().count() >= n
+    assert store.covered("grid_backtest") == set(store.loads())
+    store.append_bars(store.raw_bars().limit(3), "more", F.lit("2024-06-29 09:00:00"))
+    runs.tune_windows(spark, src, store_dir, NOW)
+    assert "more" in store.covered("grid_backtest")
+
+
+def test_outbox_rerun_takes_new_parameters(spark, data_root, store_dir):
+    src = os.path.join(data_root, "sf0.001")
+    for content in ("one", "two"):
+        found = runs.alert_outbox(spark, src, store_dir, NOW, content=content).collect()
+        assert found and all(json.loads(r.payload)["content"] == content for r in found)
+    assert Store(spark, src, store_dir).outbox().count() == len(found)

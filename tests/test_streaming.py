@@ -102,3 +102,23 @@ def test_stream_recommendations_equal_batch_labels(spark, data_root, tmp_path):
     cols = ["ticker", "date", "close", "exploration_min", "exploration_max", "recommendation"]
     assert sorted(tuple(r) for r in out.select(*cols).collect()) == sorted(
         tuple(r) for r in want.select(*cols).collect())
+
+
+def test_folder_table_and_single_file_stream_alike(spark, data_root, tmp_path):
+    from barsignals.plans import runs, stream
+
+    src, folder = os.path.join(data_root, "sf0.001"), str(tmp_path / "tables")
+    os.makedirs(folder)
+    for name in os.listdir(src):
+        if name != "landed_bars.parquet":
+            os.symlink(os.path.join(src, name), os.path.join(folder, name))
+    spark.read.parquet(os.path.join(src, "landed_bars.parquet")).repartition(3).write.parquet(os.path.join(folder, "landed_bars.parquet"))
+    for query in (stream.stream_bar_ingest, stream.stream_high_water_marks):
+        one, many = (sorted(map(tuple, query(spark, d, str(tmp_path / f"{query.__name__}-{i}")).collect()), key=str) for i, d in enumerate((src, folder)))
+        assert one == many and one
+    # streamed bars are part of the store that the jobs read
+    store = Store(spark, src, str(tmp_path / "stream_bar_ingest-0"))
+    stored = store.raw_bars().count()
+    assert stored > spark.read.parquet(os.path.join(src, "price_bars.parquet")).count()
+    runs.bar_ingest(spark, src, store.store_dir)
+    assert store.raw_bars().count() - stored < stored
