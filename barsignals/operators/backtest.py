@@ -236,17 +236,6 @@ def forward_return(h: int, close: str = "close") -> Column:
     return (F.lead(close, h).over(w) / F.col(close) - F.lit(1.0)) * F.lit(100.0)
 
 
-def channel_min(n: int, close: str = "close") -> Column:
-    """Min of the previous n closes (this bar excluded); a partial frame for the first n bars."""
-    w = Window.partitionBy("ticker").orderBy("date").rowsBetween(-n, -1)
-    return F.min(close).over(w)
-
-
-def channel_max(n: int, close: str = "close") -> Column:
-    w = Window.partitionBy("ticker").orderBy("date").rowsBetween(-n, -1)
-    return F.max(close).over(w)
-
-
 def add_channels(df: DataFrame, sizes, value: str = "close", t: str = "t") -> DataFrame:
     """Add lo_n / hi_n = min / max of the previous n values (this row excluded) for every n in `sizes`,
     NULL on the first n rows of each ticker (`t` is the 1-based row number by date).

@@ -1,11 +1,10 @@
 """Whole-history views: labels as of every past date, market breadth, the band signal log and
 walk-forward retuning.
 
-Per-ticker parameters (window length) differ between tickers, while a Spark window frame
-needs literal bounds. These operators therefore take a frame as wide as the largest stored
-window (a driver-side scalar) and cut each row's own window out of it: `collect_list`
-over the wide frame, then `filter` / `slice` and `array_min` / `array_max`. Cost per bar is
-bounded by the largest window, and everything stays one window pass per ticker.
+Window lengths differ between tickers, while a Spark window frame needs literal bounds. The range of
+any window is therefore put together from blocks of 1, 2, 4, ... bars, whose minimum and maximum
+come from lags with literal offsets. One plan serves any number and size of windows, and its cost per bar
+grows with the logarithm of the largest one.
 """
 
 from __future__ import annotations
@@ -119,6 +118,16 @@ def widest_window(windows: DataFrame | None, default: int = config.DEFAULT_WINDO
     return max(default, int(m)) if m is not None else default
 
 
+def _blocks(b: DataFrame, levels: int, order) -> DataFrame:
+    """Add lo_k and hi_k, the lowest and highest close of the last 2**k bars, for every k below `levels`."""
+    b = b.withColumns({"lo_0": F.col("close"), "hi_0": F.col("close")})
+    for k in range(1, levels):
+        lo, hi, step = f"lo_{k - 1}", f"hi_{k - 1}", 2 ** (k - 1)
+        b = b.select("*", F.least(lo, F.lag(lo, step).over(order)).alias(f"lo_{k}"),
+                     F.greatest(hi, F.lag(hi, step).over(order)).alias(f"hi_{k}"))
+    return b
+
+
 def recommendation_backfill(bars: DataFrame, windows: DataFrame | None, widest: int | None = None,
                             default_window: int = config.DEFAULT_WINDOW) -> DataFrame:
     """Live labels as of every clean date D for each ticker with a bar on D.
@@ -126,18 +135,25 @@ def recommendation_backfill(bars: DataFrame, windows: DataFrame | None, widest:
     The range is the closes dated within the ticker's window of calendar days up to D
     (datediff(D, date) < window), using only bars on or before D.
     """
-    widest = widest or widest_window(windows, default_window)
     b = attach_window(bars.select("ticker", "date", "close"), windows, default_window)
-    b = b.withColumn("dn", F.datediff(F.col("date"), F.lit("1970-01-01").cast("date")))
-    frame = Window.partitionBy("ticker").orderBy("dn").rangeBetween(-(widest - 1), 0)
-    recent = F.collect_list(F.struct("dn", "close")).over(frame)
-    b = b.withColumn("_r", recent)
-    inside = F.filter("_r", lambda x: x["dn"] > F.col("dn") - F.col("window_size"))
-    closes = F.transform(inside, lambda x: x["close"])
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    b = b.withColumn("t", F.row_number().over(by_date))
+    # Each bar comes in on its date and drops out of the window on the first date too far from it.
+    events = F.array(F.struct(F.col("date").alias("day"), F.lit(0).alias("out")),
+                     F.struct(F.expr("date_add(date, cast(window_size AS int))").alias("day"), F.lit(1).alias("out")))
+    gone = F.sum("out").over(Window.partitionBy("ticker").orderBy("day"))
+    b = b.select("ticker", "date", "close", "t", F.inline(events)).withColumn("n", F.col("t") - gone).filter("out = 0 AND n > 0")
+    levels = (widest or widest_window(windows, default_window)).bit_length()
+    b = _blocks(b, levels, by_date).withColumn("level", F.floor(F.log2(F.col("n") + 0.5)).cast("int"))
+    b = b.select("ticker", "date", "close", "t", "level", (F.col("t") - F.col("n") + F.expr("shiftleft(1, level)")).alias("other"),
+                 F.array(*[f"lo_{k}" for k in range(levels)]).alias("lows"), F.array(*[f"hi_{k}" for k in range(levels)]).alias("highs"))
+    other = b.select("ticker", F.col("t").alias("other"), F.col("lows").alias("other_lows"), F.col("highs").alias("other_highs"))
     profile = PROFILES["live"]
-    lo, hi = F.array_min(closes), F.array_max(closes)
-    staged = b.select(
-        "ticker", "date", "close", lo.alias("exploration_min"), hi.alias("exploration_max"),
+    at = F.col("level")
+    staged = b.join(other, ["ticker", "other"]).select(
+        "ticker", "date", "close",
+        F.least(F.get("lows", at), F.get("other_lows", at)).alias("exploration_min"),
+        F.greatest(F.get("highs", at), F.get("other_highs", at)).alias("exploration_max"),
     )
     lo, hi = F.col("exploration_min"), F.col("exploration_max")
     staged = staged.select(
@@ -164,51 +180,26 @@ def market_breadth(backfill: DataFrame) -> DataFrame:
     )
 
 
-def _stored_windows(windows: DataFrame | None, default: int) -> list[int]:
-    """Distinct stored window lengths plus the default (a small parameter domain)."""
-    if windows is None:
-        return [default]
-    vals = {int(r[0]) for r in windows.select("window_size").distinct().limit(DISTINCT_WINDOW_LIMIT + 1).collect()
-            if r[0] is not None}
-    return sorted(vals | {default})
-
-
-# Above this many distinct stored windows, the band log cuts each row's window out of one
-# wide frame instead of building a channel column per window.
-DISTINCT_WINDOW_LIMIT = 32
-
-
 def band_signal_log(bars: DataFrame, windows: DataFrame | None, thresholds: DataFrame | None,
                     widest: int | None = None, default_window: int = config.DEFAULT_WINDOW,
                     horizon: int = config.SCORE_HORIZON) -> DataFrame:
     """Every bar where the ticker's stored window (in bars) and thresholds give a band buy or sell.
 
-    With a small set of distinct stored windows (the usual case) every window's channel is a
-    column from the doubling table of lags and each row picks its own; otherwise each row's
-    window is cut out of a `collect_list` over a frame as wide as the largest window.
+    A ticker's channel of n bars is put together from the blocks that the binary digits of n name, each
+    behind the ones before it.
     """
     b = attach_thresholds(attach_window(bars.select("ticker", "date", "close"), windows, default_window), thresholds)
     w = Window.partitionBy("ticker").orderBy("date")
-    sizes = _stored_windows(windows, default_window)
     b = b.select("*", F.row_number().over(w).alias("t"), backtest.forward_return(horizon).alias(f"fwd_{horizon}"))
-    if len(sizes) <= DISTINCT_WINDOW_LIMIT:
-        b = backtest.add_channels(b, sizes)
-        lo = hi = None
-        for n in sizes:
-            lo = (F.when(F.col("window_size") == n, F.col(f"lo_{n}")) if lo is None
-                  else lo.when(F.col("window_size") == n, F.col(f"lo_{n}")))
-            hi = (F.when(F.col("window_size") == n, F.col(f"hi_{n}")) if hi is None
-                  else hi.when(F.col("window_size") == n, F.col(f"hi_{n}")))
-        b = b.select("ticker", "date", "close", "buy_threshold", "sell_threshold", f"fwd_{horizon}",
-                     lo.alias("channel_min"), hi.alias("channel_max")).filter(F.col("channel_min").isNotNull())
-    else:
-        widest = widest or widest_window(windows, default_window)
-        b = b.select("*", F.collect_list("close").over(w.rowsBetween(-widest, -1)).alias("_prev"))
-        last_w = F.slice("_prev", -F.col("window_size"), F.col("window_size"))
-        b = b.filter(F.size("_prev") >= F.col("window_size")).select(
-            "ticker", "date", "close", "buy_threshold", "sell_threshold", f"fwd_{horizon}",
-            F.array_min(last_w).alias("channel_min"), F.array_max(last_w).alias("channel_max"),
-        )
+    levels = (widest or widest_window(windows, default_window)).bit_length()
+    b = _blocks(b, levels, w).withColumns({"lo": F.lit(None).cast("double"), "hi": F.lit(None).cast("double")})
+    for k in range(levels):
+        used = F.col("window_size").bitwiseAND(2**k) != 0
+        b = b.withColumns({
+            "lo": F.when(used, F.least(f"lo_{k}", F.lag("lo", 2**k).over(w))).otherwise(F.col("lo")),
+            "hi": F.when(used, F.greatest(f"hi_{k}", F.lag("hi", 2**k).over(w))).otherwise(F.col("hi"))})
+    b = b.withColumns({"channel_min": F.lag("lo", 1).over(w), "channel_max": F.lag("hi", 1).over(w)})
+    b = b.filter(F.col("t") > F.col("window_size"))
     buy = F.col("close") <= F.col("channel_min") * (F.lit(1.0) + F.col("buy_threshold") / F.lit(100.0))
     sell = F.col("close") >= F.col("channel_max") * (F.lit(1.0) - F.col("sell_threshold") / F.lit(100.0))
     sides = F.array(F.when(buy, F.lit("buy")), F.when(sell, F.lit("sell")))

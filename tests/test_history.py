@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import random
 
 import numpy as np
 import pandas as pd
@@ -167,3 +168,30 @@ def test_labels_read_only_the_recent_tail(spark, data_root):
     text = daily.recommendations(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(date," in text
     assert dt.date(2024, 1, 1).isoformat()[:4] in text
+
+
+def test_history_views_with_many_windows_and_a_very_long_one(spark):
+    rng = random.Random(8)
+    rows, sizes = [], {f"T{i}": n for i, n in enumerate([1, 2, 3, 5, 8, 13, 31, 32, 33, 64, 100, 3650])}
+    for ticker in sizes:
+        day = dt.date(2015, 1, 1)
+        for _ in range(300):
+            day += dt.timedelta(days=rng.choice([1, 1, 1, 3, 9]))
+            rows.append((ticker, day, round(rng.uniform(5, 9), 2)))
+    bars = spark.createDataFrame(rows, "ticker string, date date, close double")
+    windows = spark.createDataFrame([(t, n) for t, n in sizes.items()], "ticker string, window_size int")
+    closes = {}
+    for ticker, day, close in rows:
+        closes.setdefault(ticker, []).append((day, close))
+    found = {(r.ticker, r.date): (r.exploration_min, r.exploration_max) for r in history.recommendation_backfill(bars, windows).collect()}
+    assert len(found) == len(rows)
+    for ticker, own in closes.items():
+        for day, _ in own:
+            inside = [c for d, c in own if 0 <= (day - d).days < sizes[ticker]]
+            assert found[ticker, day] == (min(inside), max(inside))
+    thresholds = spark.createDataFrame([(t, 5.0, 5.0) for t in sizes], "ticker string, buy_threshold double, sell_threshold double")
+    logged = {(r.ticker, r.date): (r.channel_min, r.channel_max) for r in history.band_signal_log(bars, windows, thresholds).collect()}
+    assert len({t for t, _ in logged}) == len(sizes) - 1
+    for (ticker, day), channel in logged.items():
+        before = [c for d, c in closes[ticker] if d < day][-sizes[ticker]:]
+        assert len(before) == sizes[ticker] and channel == (min(before), max(before))

@@ -18,11 +18,11 @@ def test_position_report_lines(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     positions = daily.position_sizing(spark, folder)
     out = text(daily.position_report(spark, folder))
-    assert out[0] == "## Position Sizing Recommendations"
+    assert out[0] == "## Where this pay goes"
     rows = [x for x in out if x.startswith("| ") and not x.startswith("| Ticker")]
     assert len(rows) == positions.count()
     total = positions.agg(F.sum("allocation_pct")).first()[0]
-    assert out[-1] == f"\nTotal Allocation: {total:.1f}% of paycheck"
+    assert out[-1] == f"\nAll shares together: {total:.1f}%"
 
 
 def test_weekly_report_without_changes(spark, data_root):
