@@ -96,18 +96,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     candidate counts; repeated queries answer once.
     """
     queries = queries.select("vec_id", "vector").dropDuplicates()
-    width = F.size("vector")
-    sizes = queries.groupBy(width.alias("width")).agg(F.count("*").alias("queries"))
-    blocks = sizes.select("width", F.ceil(F.col("queries") / QUERY_BLOCK).cast("int").alias("blocks"))
-    spread = F.pmod(F.xxhash64("vec_id", "vector"), F.col("blocks")).cast("int")
-    asked = queries.join(blocks, width == F.col("width"))
-    groups = max(1, -(-candidates.count() // CANDIDATE_ROWS))
-    group = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
-    asked = asked.select("width", spread.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
-                         F.lit(0).alias("role"), "vec_id", "vector")
-    offered = candidates.join(blocks, width == F.col("width")).select(
-        "width", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), group.alias("group"),
-        F.lit(1).alias("role"), "vec_id", "vector")
+    width = F.size("vector").alias("width")
+    blocks, groups = (max(1, -(-df.count() // size)) for df, size in ((queries, QUERY_BLOCK), (candidates, CANDIDATE_ROWS)))
+    place = lambda number: F.pmod(F.xxhash64("vec_id"), F.lit(number)).cast("int")
+    each = lambda number: F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+    asked = queries.select(width, place(blocks).alias("block"), each(groups).alias("group"), F.lit(0).alias("role"), "vec_id", "vector")
+    offered = candidates.select(width, each(blocks).alias("block"), place(groups).alias("group"), F.lit(1).alias("role"), "vec_id", "vector")
     keys = ["width", "block", "group"]
     dealt = asked.unionByName(offered).repartition(*keys).sortWithinPartitions(*keys, "role")
 
