@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cards
-from ..operators import backtest, params, portfolio, signals, sizing
+from ..operators import backtest, coverage, params, portfolio, signals, sizing
 from ..sources import bars as bar_ops
 from ..sources import ingest
 from ..sources.store import Store, load_stamp
@@ -96,7 +96,8 @@ def daily_run(spark: SparkSession, source_dir: str, store_dir: str | None = None
     newest = store.marks().agg(F.max("last_date")).first()[0]
     recs = signals.recommendations(inputs.recent_clean(raw, windows, columns=inputs.CLOSE_ONLY, latest_hint=newest),
                                    windows, thresholds, now)
-    store.replace_table("recommendations", recs)
+    if not store.replace_table("recommendations", recs):
+        _queue_warning(store, "recommendations", spark.range(1), now, username)
     recs = _read_written(store, "recommendations", recs)
     store.write_snapshot("recommendations", recs.select(*SNAPSHOT_COLUMNS))
     positions = sizing.position_sizing(recs)
@@ -122,7 +123,8 @@ def weekly_run(spark: SparkSession, source_dir: str, store_dir: str | None = Non
     loads = store.loads()
     bars = bar_ops.clean_bars(store.raw_bars(loads), columns=inputs.CLOSE_ONLY)
     grid = backtest.grid_backtest(bars)
-    store.replace_table("grid_backtest", grid, covers=loads)
+    if not store.replace_table("grid_backtest", grid, covers=loads):
+        _queue_warning(store, "grid_backtest", spark.range(1), now, username)
     grid = _read_written(store, "grid_backtest", grid)
     comparison = portfolio.strategy_comparison(bars)
     store.replace_table("strategy_comparison", comparison)
@@ -395,3 +397,24 @@ def table_status(spark: SparkSession, source_dir: str, store_dir: str | None = N
     """Whether each table the jobs read is missing, empty or filled, with its row count."""
     return open_store(spark, source_dir, store_dir).table_status(list(names))
 
+
+def run_warnings(spark: SparkSession, source_dir: str, store_dir: str | None = None, now=None,
+                 username: str = "Stock Alert Bot") -> DataFrame:
+    """Tickers that the daily and weekly results leave out; queues a warning for each result without any ticker."""
+    now = signals.now_value(now)
+    store = open_store(spark, source_dir, store_dir)
+    store.init_tables(("price_bars",))
+    raw = store.raw_bars()
+    found = coverage.left_out_tickers(raw, bar_ops.clean_bars(raw, columns=()), store.table("watchlist"))
+    store.replace_table("run_warnings", found, skip_empty=False)
+    found = _read_written(store, "run_warnings", found)
+    for result in ("recommendations", "grid_backtest"):
+        _queue_warning(store, result, found.filter(F.col("result") == result).filter("reason = 'no result'"), now, username)
+    return found
+
+
+def _queue_warning(store: Store, result: str, empty: DataFrame, now: _dt.datetime, username: str) -> None:
+    """Queue one message if `empty` has a row."""
+    text = F.lit(f"No ticker has enough bars for {result}. Check that new bars have landed.")
+    payload = F.to_json(F.struct(text.alias("content"), F.lit(username).alias("username")))
+    store.append_outbox(f"warning-{result}-{load_stamp(now)}", empty.limit(1).select(payload.alias("payload")))

@@ -135,6 +135,11 @@ def breakout_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return portfolio.breakout_ledger(bars).select(*portfolio.LEDGER_COLUMNS)
 
 
+def dividend_cash_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dividends that breakout trading and buying every two weeks would have received."""
+    return portfolio.dividend_cash_flows(inputs.clean(spark, base_dir, columns=("close", "dividends")))
+
+
 def deposit_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which bar each two-week deposit lands on (a forward as-of join)."""
     return portfolio.deposit_alignment(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))

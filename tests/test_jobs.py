@@ -8,9 +8,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from barsignals.operators import portfolio
 from barsignals.plans import daily, monthly, runs
 from barsignals.sources.bars import clean_bars
 from barsignals.sources.store import Store
+from barsignals.sources.tables import SCHEMAS
 
 NOW = dt.datetime(2024, 6, 29, 9, 0)
 
@@ -234,3 +236,31 @@ def test_outbox_rerun_takes_new_parameters(spark, data_root, store_dir):
         found = runs.alert_outbox(spark, src, store_dir, NOW, content=content).collect()
         assert found and all(json.loads(r.payload)["content"] == content for r in found)
     assert Store(spark, src, store_dir).outbox().count() == len(found)
+
+
+def test_warnings_name_left_out_tickers_and_empty_results(spark, tmp_path):
+    folder, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    bar = lambda ticker, i, close=1.0: (i, ticker, dt.date(2024, 1, 1) + dt.timedelta(days=i), 1.0, 1.0, 1.0, close, 1, 0.0, 0.0, None)
+    given = [*(bar("A", i) for i in range(40)), *(bar("B", i) for i in range(5)), bar("C", 50, None)]
+    spark.createDataFrame(given, SCHEMAS["price_bars"]).write.parquet(os.path.join(folder, "price_bars.parquet"))
+    spark.createDataFrame([("D", None, False)], SCHEMAS["watchlist"]).write.parquet(os.path.join(folder, "watchlist.parquet"))
+    found = {(r.result, r.ticker): (r.reason, r.bars) for r in runs.run_warnings(spark, folder, store, NOW).collect()}
+    assert found == {
+        ("recommendations", "B"): ("no current bar", 5), ("recommendations", "C"): ("no bars", 0), ("recommendations", "D"): ("no bars", 0),
+        ("grid_backtest", "A"): ("too few bars", 40), ("grid_backtest", "B"): ("too few bars", 5), ("grid_backtest", "C"): ("no bars", 0),
+        ("grid_backtest", "D"): ("no bars", 0), ("grid_backtest", None): ("no result", None),
+        ("strategy_comparison", "B"): ("too few bars", 5), ("strategy_comparison", "C"): ("no bars", 0), ("strategy_comparison", "D"): ("no bars", 0)}
+    assert Store(spark, folder, store).outbox().count() == 1
+
+
+def test_dividends_are_paid_on_the_shares_of_the_day_before(spark, data_root):
+    bars = clean_bars(spark.read.parquet(os.path.join(data_root, "sf0.001", "price_bars.parquet")))
+    flows = portfolio.dividend_cash_flows(bars).collect()
+    ledger = {}
+    for r in portfolio.dca_ledger(bars).collect():
+        ledger.setdefault(r.ticker, []).append((r.date, r.shares))
+    for r in flows:
+        before = [shares for date, shares in sorted(ledger[r.ticker]) if date < r.date]
+        assert r.dca_shares == (before[-1] if before else 0) and r.dca_cash == r.dca_shares * r.dividend
+    paid = bars.filter("dividends > 0").filter(F.col("ticker").isin(list(ledger))).count()
+    assert len(flows) == 5 * paid > 0
