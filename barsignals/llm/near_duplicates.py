@@ -120,9 +120,9 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, len(batch), 64):
-                part = batch.slice(begin, 64)
-                sides = [wordhash.shingle_sets(wordhash.hash_words(part[side], True), SHINGLE) for side in ("left", "right")]
+            for part, left_words in wordhash.slices(batch, "left", lower=True):
+                both = (left_words, wordhash.hash_words(part["right"], True))
+                sides = [wordhash.shingle_sets(words, SHINGLE) for words in both]
                 common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)])
                 union = np.array([len(x) + len(y) for x, y in zip(*sides)]) - common
                 yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))

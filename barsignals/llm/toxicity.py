@@ -32,7 +32,8 @@ CONTEXT = 8
 #: What a hit counts if it is misspelled, and if the text quotes it.
 NEAR, QUOTED = 0.6, 0.2
 THRESHOLD = 0.7
-MEMORY = 500_000
+#: Words and moves of the automaton that a task remembers before it starts afresh.
+MEMORY = 50_000
 
 QUOTES = "“”„«»"
 REPORTING = frozenset("said wrote called quoted quote says dit écrit appelé sagte schrieb nannte zitat dijo escribió llamó cita".split())

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 WHITE = b"\t\n\v\f\r "
 #: Texts are hashed in slices of about this many bytes, so memory does not grow with the size of an Arrow batch.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _BYTE_STEP = 0x9E3779B97F4A7C15 | 3
 _WORD_STEP = 0xD1342543DE82EF95
