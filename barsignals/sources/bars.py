@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import config
 from .tables import BAR_COLUMNS, require_columns
 
 _VALUE_COLUMNS = ("open", "high", "low", "dividends", "stock_splits")
@@ -146,28 +147,23 @@ def clean_bars(raw: DataFrame, keep_id: bool = False, columns=None) -> DataFrame
     return kept.select(*out)
 
 
-def latest_valid_date(raw: DataFrame, upper: _dt.date | None = None, first_span_days: int = 7) -> _dt.date | None:
+def latest_valid_date(raw: DataFrame, near: _dt.date | None = None, first_span_days: int = 7) -> _dt.date | None:
     """Latest date that holds a valid bar (the latest clean date), as a driver-side scalar.
 
-    Without `upper` it is one aggregate over the date and close columns. With `upper`, a known
-    bound such as the newest stored date from the high-water marks, it searches back from
-    `upper` over spans that grow fourfold (7, 28, 112, ... days), each a filtered scan whose date
-    bound reaches the Parquet reader, and stops at the first span with a valid bar: the same
-    date, normally found by reading a week of data.
+    Looks at bars from a week before `near` on (the newest stored date if known, else the default run
+    date), then from 28, 112, ... days before, until there is a valid one. The date bound reaches the
+    Parquet reader, so normally only the newest data are read. `near` affects the cost, not the result.
     """
     valid = raw.filter(valid_close("close"))
-    if upper is None:
-        row = valid.agg(F.max("date").alias("d")).first()
-        return row["d"] if row else None
+    near = near or config.DEFAULT_NOW.date()
     span = first_span_days
-    while span < 200 * 366:
-        row = valid.filter((F.col("date") >= F.lit(upper - _dt.timedelta(days=span)))
-                           & (F.col("date") <= F.lit(upper))).agg(F.max("date").alias("d")).first()
-        if row and row["d"] is not None:
-            return row["d"]
+    while span < 100 * 366:
+        start = F.lit(near - _dt.timedelta(days=span))
+        latest = valid.filter(F.col("date") >= start).agg(F.max("date")).first()[0]
+        if latest is not None:
+            return latest
         span *= 4
-    row = valid.agg(F.max("date").alias("d")).first()
-    return row["d"] if row else None
+    return valid.agg(F.max("date")).first()[0]
 
 
 def bars_since(raw: DataFrame, start: _dt.date | None) -> DataFrame:

@@ -267,9 +267,11 @@ def test_latest_valid_date_search_widens_past_bad_rows(spark):
             ("B", D(2024, 6, 28), -1.0, dt.datetime(2024, 6, 29), 3)]
     raw = spark.createDataFrame(rows, "ticker string, date date, close double, created_at timestamp_ntz, id long")
     assert bar_ops.latest_valid_date(raw) == D(2024, 5, 1)
-    assert bar_ops.latest_valid_date(raw, upper=D(2024, 6, 28)) == D(2024, 5, 1)
+    for near in (D(1999, 1, 4), D(2030, 1, 4)):
+        assert bar_ops.latest_valid_date(raw, near) == D(2024, 5, 1)
+    assert bar_ops.latest_valid_date(raw, near=D(2024, 6, 28)) == D(2024, 5, 1)
     empty = raw.filter("close > 100")
-    assert bar_ops.latest_valid_date(empty, upper=D(2024, 6, 28)) is None
+    assert bar_ops.latest_valid_date(empty, near=D(2024, 6, 28)) is None
 
 
 def test_provider_style_columns_are_normalized_and_cleaned(spark):
