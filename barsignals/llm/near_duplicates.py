@@ -2,9 +2,10 @@
 
 A document is the set of its runs of five words. One hash per run both picks a bin and competes to be the bin's
 minimum; empty bins borrow from bins that a hash of (bin, attempt) names, which keeps the estimate unbiased and of least
-variance. Four neighbouring bins form a band, and documents that agree on a band share its bucket. In a bucket only the
-documents with the most company in all their buckets become centres, and every other member is paired with these
-alone, so pairs grow with the number of documents, not with its square. Pairs are then confirmed on the full sets.
+variance. Four neighbouring bins form a band, and documents that agree on a band share its bucket. In a bucket the
+documents with the most company in all their buckets become centres, and the other members are compared with these on
+the full sets. That joins most of a large family at once. Members still apart meet new centres in further rounds, until
+every pair of a bucket has been compared or joined.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from . import wordhash
@@ -24,8 +25,10 @@ from .storage import saved, table
 SHINGLE = 5
 BANDS, ROWS = 20, 4
 BINS = BANDS * ROWS
-#: Centres per bucket. A bucket of up to one more document is compared in full.
-CENTRES = 4
+#: Centres per bucket in each round before the last, which compares all that is left.
+CENTRES = (4, 32)
+#: Bits that tell whether a document has an odd number of runs in each of so many classes.
+PARITY = 256
 
 
 def _borrowing(bins: int) -> np.ndarray:
@@ -63,8 +66,16 @@ def _bands(signatures: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set PARITY bits, as 64-bit numbers: whether it has an odd number of hashes in each class."""
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    classes = (wordhash.mix(np.concatenate(sets)) % np.uint64(PARITY)).astype(np.int64)
+    odd = np.bincount(rows * PARITY + classes, minlength=len(sets) * PARITY) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sets), -1)
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, text_key (equal for equal word sequences; null without words) and bands of every row."""
+    """doc_id, n_shingles, text_key (equal for equal word sequences; null without words), parity and bands of every row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,31 +83,67 @@ def signatures(docs: DataFrame) -> DataFrame:
                 sets = wordhash.shingle_sets(words, SHINGLE)
                 sizes = np.array([len(s) for s in sets], np.int64)
                 some = np.flatnonzero(sizes)
-                bands = _bands(minhash([sets[i] for i in some])).view(np.int64) if len(some) else np.empty((0, BANDS), np.int64)
-                ends = np.concatenate(([0], np.cumsum(np.where(sizes > 0, BANDS, 0)))).astype(np.int32)
+                bands, parity = np.empty((0, BANDS), np.int64), np.empty((0, PARITY // 64), np.int64)
+                if len(some):
+                    filled = [sets[i] for i in some]
+                    bands, parity = _bands(minhash(filled)).view(np.int64), parities(filled)
+                lists = lambda values: pa.ListArray.from_arrays(
+                    np.concatenate(([0], np.cumsum(np.where(sizes > 0, values.shape[1], 0)))).astype(np.int32), values.ravel())
                 keys = pa.array(wordhash.whole(words).view(np.int64), mask=sizes == 0)
                 yield pa.record_batch({"doc_id": part["doc_id"], "n_shingles": sizes, "text_key": keys,
-                                       "bands": pa.ListArray.from_arrays(ends, bands.ravel())})
+                                       "parity": lists(parity), "bands": lists(bands)})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(sign, "doc_id long, n_shingles long, text_key long, bands array<long>")
+    return texts.mapInArrow(sign, "doc_id long, n_shingles long, text_key long, parity array<long>, bands array<long>")
 
 
-def candidate_pairs(members: DataFrame) -> DataFrame:
-    """Distinct pairs (centre, leaf) from star-shaped buckets; `members` has doc, size and bands.
+def bucket_entries(members: DataFrame) -> DataFrame:
+    """One row for each document and bucket with company; `members` has doc, size, parity and bands.
 
-    Sizes too far apart for `similar` percent are dropped at once.
+    `turn` orders the documents of a bucket: those with the most company in all their buckets come first.
     """
-    entries = members.select("doc", "size", F.explode("bands").alias("bucket"))
+    entries = members.select("doc", F.explode("bands").alias("bucket"))
     company = entries.groupBy("bucket").agg(F.count("*").alias("company")).filter("company > 1")
     shared = saved(entries.join(company, "bucket"))
-    weight = shared.groupBy("doc").agg(F.sum("company").alias("weight"))
-    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc")
-    centres = shared.join(weight, "doc").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= CENTRES)
-    centres = centres.select("bucket", F.col("doc").alias("centre"), F.col("size").alias("centre_size"))
-    pairs = shared.join(centres, "bucket").filter("doc != centre")
-    return pairs.select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b"),
-                        F.least("size", "centre_size").alias("small"), F.greatest("size", "centre_size").alias("large"))
+    weight = shared.groupBy("doc").agg(F.sum("company").alias("weight")).join(members.select("doc", "size", "parity"), "doc")
+    return shared.select("doc", "bucket").join(weight, "doc").select(
+        "doc", "size", "parity", "bucket", F.struct(-F.col("weight"), "doc").alias("turn"), F.col("doc").alias("component"))
+
+
+def _may_overlap(percent: int) -> Column:
+    """False only if the sets of a member and a centre surely differ too much: each odd bit is a run that one of them lacks."""
+    size, other = F.col("size"), F.col("centre.size")
+    lacking = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("centre.parity")[i])) for i in range(PARITY // 64))
+    return (100 * F.least(size, other) >= percent * F.greatest(size, other)) & ((100 + percent) * lacking <= (100 - percent) * (size + other))
+
+
+def linked_groups(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """node and component of all documents with a link; `docs` (key, text) has the texts of `members`.
+
+    Each round compares the next centres of every bucket with the members behind them that are in other components.
+    In the last one all remaining members are centres, so every pair that shares a bucket is compared or joined.
+    """
+    left = saved(bucket_entries(members))
+    groups = None
+    for each in (*CENTRES, None):
+        centres = left
+        if each:
+            place = F.row_number().over(Window.partitionBy("bucket").orderBy("turn"))
+            centres = saved(left.withColumn("place", place).filter(F.col("place") <= each).drop("place"))
+        others = centres.select("bucket", F.struct("doc", "size", "parity", "turn", "component").alias("centre"))
+        pairs = left.join(others, "bucket").filter("turn > centre.turn AND component != centre.component").filter(_may_overlap(percent))
+        pairs = saved(pairs.select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct())
+        links = confirm(pairs, docs, percent)
+        groups = components(links if groups is None else links.union(groups))
+        if each:
+            last = centres.groupBy("bucket").agg(F.max("turn").alias("last"), F.count("*").alias("n")).filter(F.col("n") == each)
+            left = left.drop("component").join(last.select("bucket", "last"), "bucket").filter("turn > last").drop("last")
+            left = saved(left.join(groups, left["doc"] == groups["node"], "left").drop("node").withColumn("component", F.coalesce("component", "doc")))
+            apart = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+            left = saved(left.join(apart.select("bucket"), "bucket"))
+            if left.isEmpty():
+                break
+    return groups
 
 
 def _likely(docs: DataFrame, involved: DataFrame) -> DataFrame:
@@ -139,12 +186,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     signed = saved(signatures(docs))
     grouped = signed.filter("text_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("text_key")
-    texts = saved(grouped.agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
-    members = texts.select(F.col("first").alias("doc"), "size", "bands", "text_key")
-    near = candidate_pairs(members).filter(100 * F.col("small") >= percent * F.col("large")).select("a", "b").distinct()
+    texts = saved(grouped.agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"), F.first("parity").alias("parity"),
+                              F.first("bands").alias("bands")))
+    members = texts.select(F.col("first").alias("doc"), "size", "parity", "bands")
     firsts = docs.select(F.col("doc_id").cast("long").alias("key"), F.col("text").cast("binary").alias("text"))
-    links = confirm(saved(near), firsts, percent)
-    groups = components(links)
+    groups = linked_groups(members, firsts, percent)
     component = F.coalesce("component", "first")
     named = texts.join(groups, texts["first"] == groups["node"], "left").select("text_key", component.alias("component_id"))
     result = signed.select("doc_id", "n_shingles", "text_key").join(named, "text_key", "left")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -49,6 +50,15 @@ def test_near_duplicates_match_all_pairs(docs):
     assert sorted(r.n_shingles for r in found) == sorted(len(shingles(t)) for _, t in texts())
 
 
+def test_pairs_within_a_large_family_are_linked(spark):
+    # Made-up letters from one template. Two letters with changes at the same three places overlap by 181 of 211 runs, others by less than 85 %.
+    places = random.Random(6).sample(list(combinations(range(4, 195, 5), 3)), 300)
+    letter = lambda i: " ".join(f"own{i}x{at}" if at in places[i // 2] else f"w{at}" for at in range(200))
+    docs = spark.createDataFrame([(i, letter(i)) for i in range(600)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(600)}
+
+
 def test_repeats_are_cut_where_an_earlier_document_has_the_window(docs):
     first, want = {}, []
     for doc, text in sorted(((d, t) for d, t in texts() if d is not None), key=lambda r: r[0]):
