@@ -22,8 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group. Documents without an id all stay."""
-    groups = near_duplicates.near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
+    """The document with the smallest id of each group that overlaps by 80 % or more. Documents without an id all stay."""
+    groups = near_duplicates.near_duplicates(docs, percent=80).filter("NOT kept").select("doc_id").distinct()
     return docs.join(groups, "doc_id", "left_anti").select(*COLUMNS)
 
 

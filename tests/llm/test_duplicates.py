@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from barsignals.llm.benchmark_leaks import benchmark_hits, near_matches
 from barsignals.llm.near_duplicates import near_duplicates
 from barsignals.llm.repeated_passages import remove_repeats
@@ -59,6 +60,14 @@ def test_pairs_within_a_large_family_are_linked(spark):
     assert found == {i: i - i % 2 for i in range(600)}
 
 
+def test_corpus_drops_documents_that_overlap_by_four_fifths(spark):
+    # Made-up texts: with four changed words 176 of 216 runs are common (81 %), with nine 151 of 241.
+    text = lambda changed: " ".join("other" + str(i) if i in range(4, 4 + 10 * changed, 10) else f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(1, text(0), "en", "s", 1), (2, text(4), "en", "s", 1), (3, text(9), "en", "s", 1)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_repeats_are_cut_where_an_earlier_document_has_the_window(docs):
     first, want = {}, []
     for doc, text in sorted(((d, t) for d, t in texts() if d is not None), key=lambda r: r[0]):
