@@ -25,8 +25,8 @@ FIT_ROWS, MAX_TERMS = 12_000, 5_000
 LEAST_DOCUMENTS, LEAST_PART, PURITY = 3, 0.03, 0.998
 #: Lengths of shared beginnings, and the different words that one must have.
 STEM_LENGTHS, FAMILY = range(3, 8), 5
-#: Terms from this length on are also found with one letter missing, added or replaced.
-EDIT_LENGTH = 6
+#: Words and beginnings from this length on are also found with one letter missing, added or replaced.
+EDIT_LENGTH = 4
 #: Words before and after a hit that tell its use.
 CONTEXT = 8
 #: What a hit counts if it is misspelled, and if the text quotes it.
@@ -57,16 +57,19 @@ def _words(text: Column) -> Column:
 class Lexicon(dict):
     """Trie of weighted terms with its Levenshtein automaton; as a dict it remembers words it has looked up.
 
-    A word's value is None or (weight, exact). States of the automaton are sets of (trie node, edits so far), made
-    when a word first needs them.
+    A word's value is None or (weight, exact). States of the automaton are sets of (trie node, edits), made when a word
+    first needs them; edits is 0 before an edit, 1 right after it and 2 once a letter has matched again. `used` holds
+    spellings near a term that clean texts use, and so are no misspellings: whole words, and beginnings with a star.
     """
 
-    def __init__(self, words: dict[str, float], stems: dict[str, float]):
+    def __init__(self, words: dict[str, float], stems: dict[str, float], used: frozenset[str] = frozenset()):
         super().__init__()
+        self.used = used
         self.next: list[dict[str, int]] = [{}]
         self.word: dict[int, float] = {}
         self.stem: dict[int, float] = {}
         self.long: set[int] = set()
+        self.long_ends: set[int] = set()
         for terms, ends in ((words, self.word), (stems, self.stem)):
             for term, weight in terms.items():
                 path = [0]
@@ -76,8 +79,9 @@ class Lexicon(dict):
                         self.next.append({})
                     path.append(self.next[path[-1]][letter])
                 ends[path[-1]] = weight
-                if terms is words and len(term) >= EDIT_LENGTH:
+                if len(term) >= EDIT_LENGTH:
                     self.long.update(path)
+                    self.long_ends.add(path[-1])
         self._forget()
 
     def _forget(self) -> None:
@@ -95,26 +99,46 @@ class Lexicon(dict):
         for node, edits in state:
             child = self.next[node].get(letter)
             if child is not None and (not edits or child in self.long):
-                after.add((child, edits))
+                after.add((child, 2 if edits else 0))
             if not edits and node in self.long:
                 after.add((node, 1))
                 after.update((other, 1) for other in self.next[node].values() if other in self.long)
         return self._closed(after)
 
-    def __missing__(self, word: str) -> tuple[float, bool] | None:
-        if len(self) > MEMORY or len(self.moves) > MEMORY:
+    def search(self, word: str) -> tuple[float, dict[str, float]]:
+        """Weight of the terms that a word is, and its spellings near a term with their weights.
+
+        An edit at the end of a beginning would only make it another beginning, so a letter must match after it.
+        """
+        if len(self.moves) > MEMORY:
             self._forget()
-        state, stem = self.start, 0.0
-        for letter in word:
+        state, exact, near = self.start, 0.0, {}
+        for at, letter in enumerate(word, 1):
             key = state, letter
             state = self.moves.get(key)
             if state is None:
                 state = self.moves[key] = self._step(*key)
             if not state:
                 break
-            stem = max([stem, *(self.stem[n] for n, edits in state if not edits and n in self.stem)])
-        exact = max([stem, *(self.word[n] for n, edits in state if not edits and n in self.word)])
-        near = max([0.0, *(self.word[n] for n, edits in state if edits and n in self.word and n in self.long)])
+            for node, edits in state:
+                if node in self.stem:
+                    if not edits:
+                        exact = max(exact, self.stem[node])
+                    elif edits == 2 and node in self.long_ends:
+                        near[word[:at] + "*"] = max(near.get(word[:at] + "*", 0.0), self.stem[node])
+        for node, edits in state:
+            if node in self.word:
+                if not edits:
+                    exact = max(exact, self.word[node])
+                elif node in self.long_ends:
+                    near[word] = max(near.get(word, 0.0), self.word[node])
+        return exact, near
+
+    def __missing__(self, word: str) -> tuple[float, bool] | None:
+        if len(self) > MEMORY:
+            self._forget()
+        exact, spellings = self.search(word)
+        near = max([0.0, *(weight for spelling, weight in spellings.items() if spelling not in self.used)])
         self[word] = found = (exact, True) if exact else (near, False) if near else None
         return found
 
@@ -137,18 +161,31 @@ class Lexicon(dict):
 class ToxicityModel:
     words: dict[str, float]
     stems: dict[str, float]
+    used: frozenset[str]
     weights: np.ndarray
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + np.log1p(evidence) * self.weights[1], -30, 30)))
 
 
-def _evidence(words: dict[str, float], stems: dict[str, float]):
+def _used_spellings(words: dict[str, float], stems: dict[str, float], clean: DataFrame) -> frozenset[str]:
+    """Spellings near a term among the words (column term) of clean texts."""
+
+    @F.pandas_udf("array<string>")
+    def find(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        lexicon = Lexicon(words, stems)
+        for part in parts:
+            yield pd.Series([list(lexicon.search(word)[1]) for word in part], dtype=object)
+
+    return frozenset(row[0] for row in clean.select(F.explode(find("term"))).distinct().collect())
+
+
+def _evidence(words: dict[str, float], stems: dict[str, float], used: frozenset[str]):
     """Column function for `Lexicon.evidence`."""
 
     @F.pandas_udf("double")
     def find(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lexicon = Lexicon(words, stems)
+        lexicon = Lexicon(words, stems, used)
         for part in parts:
             yield pd.Series([lexicon.evidence(text or "") for text in part], dtype="float64")
 
@@ -176,10 +213,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = saved(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS))
     sample = docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     sample = saved(sample.groupBy(F.xxhash64("text").alias("same")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")))
+    half = F.pmod("same", F.lit(2))
     toxic, clean = (sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first() or (0, 0))
     toxic, clean = toxic or 0, clean or 0
-    words = sample.select("toxic", F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(
-        F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+    words = sample.select("toxic", half.alias("half"), F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(
+        F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"), F.sum((1 - F.col("toxic")) * F.col("half")).alias("c1"))
     words = saved(words)
     rate = F.col("t") / (toxic + 1) / (F.col("t") / (toxic + 1) + F.col("c") / (clean + 1))
     good = (F.col("t") >= max(LEAST_DOCUMENTS, LEAST_PART * toxic)) & (rate >= PURITY)
@@ -191,9 +229,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     stems = top(stems.filter(good & (F.col("family") >= FAMILY)))
     covered = lambda term: any(term[:n] in stems for n in range(1, len(term)))
     stems_kept = {s: w for s, w in stems.items() if w > 0 and not covered(s)}
-    kept = {t: w for t, w in top(words.filter(good)).items() if w > 0 and not covered(t)}
-    found = sample.select("toxic", _evidence(kept, stems_kept)("text").alias("evidence")).toPandas()
-    return ToxicityModel(kept, stems_kept, _fit_logistic(found["evidence"].to_numpy(float), found["toxic"].to_numpy(float)))
+    kept = {t: w for t, w in top(words.filter(good)).items() if w > 0}
+    # A text is weighed by the spellings of the other half, as its own would hide what new clean texts bring.
+    used = [_used_spellings(kept, stems_kept, words.filter(part)) for part in ("c > c1", "c1 > 0")]
+    found = [sample.filter(half == i).select("toxic", _evidence(kept, stems_kept, used[1 - i])("text").alias("evidence")) for i in (0, 1)]
+    found = found[0].union(found[1]).toPandas()
+    return ToxicityModel(kept, stems_kept, used[0] | used[1], _fit_logistic(found["evidence"].to_numpy(float), found["toxic"].to_numpy(float)))
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
@@ -201,7 +242,7 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lexicon = Lexicon(model.words, model.stems)
+        lexicon = Lexicon(model.words, model.stems, model.used)
         for part in parts:
             yield pd.Series(model.score(np.array([lexicon.evidence(t or "") for t in part], dtype=float)))
 

@@ -52,6 +52,18 @@ def test_toxicity_finds_terms_misspellings_and_quotes(spark):
     assert toxicity.fit(docs.limit(0), labels.limit(0)).words == {}
 
 
+def test_toxicity_finds_misspelled_short_terms_and_families(spark):
+    # The terms are invented; clean texts use "rask", which is one letter from "vrask".
+    rng = random.Random(8)
+    plain, terms = [f"word{i:03}" for i in range(200)] + ["rask"] * 9, ["vrask", *("snorb" + end for end in ("ling", "ish", "ed", "ax", "out"))]
+    rows = [(i, " ".join([*rng.choices(plain, k=30), *([terms[i // 5 % 6]] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs)
+    cases = ["vrrask", "vrsk", "snorrbling", "znorbish", "rask", "word001"]
+    scores = spark.createDataFrame([(f"you {x}",) for x in cases], "text string").select(toxicity.toxicity(model, F.col("text"))).collect()
+    assert [r[0] >= toxicity.THRESHOLD for r in scores] == [True] * 4 + [False] * 2
+
+
 @pytest.fixture(scope="module")
 def labeller():
     rng = random.Random(3)
