@@ -143,7 +143,9 @@ def failure_counts(spark: SparkSession, documents: str, labels: DataFrame, batch
     flags = labels.groupBy("doc_id").agg((F.max(F.when(F.col("quality") == 1, GOOD).otherwise(0)) +
                                           F.max(F.when(F.col("toxic") == 1, TOXIC).otherwise(0))).alias("flags"))
     files = max(1, -(-len(given.inputFiles()) // batches))
-    stream = spark.readStream.schema(given.schema).option("maxFilesPerTrigger", files).parquet(documents)
+    # A stream reads a single file only through a pattern; this one matches nothing but the path itself.
+    pattern = f"{documents[:-1]}[{documents[-1]}]"
+    stream = spark.readStream.schema(given.schema).option("maxFilesPerTrigger", files).parquet(pattern)
     marked = _judged(stream).join(flags, "doc_id", "left").select(
         "text_key", "doc_id", "part", (F.col("code") + F.coalesce("flags", F.lit(0))).cast("int").alias("code"))
     changes = _combined(marked).groupBy("text_key").applyInPandasWithState(
