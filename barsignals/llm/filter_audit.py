@@ -1,8 +1,8 @@
 """How five text filters interact: what each removes, alone and behind the others, in every order of application.
 
 Four filters look at a text alone, the fifth at whether an earlier document has the same text. That one is decided while
-documents stream in: for each text the state keeps the smallest doc_id seen and what its rows add to the counters. If a
-smaller id arrives, the counts of the former one are taken back and added again as repeats. So each micro-batch writes only
+documents stream in: for each text the state keeps the rows with the smallest doc_id seen. If a smaller id
+arrives, the counts of these rows are taken back and added again as repeats. So each micro-batch writes only
 changes of counters, whatever order the files come in, and the sum of all changes is the same as if all documents had been
 there at once. Counters are few: one for each part and combination of failed filters. Everything else follows from them.
 """
@@ -40,6 +40,9 @@ STATE_SETTINGS = {
 }
 #: Stands for a missing doc_id, which counts as larger than all others.
 NO_ID = 2**63 - 1
+#: Documents per bucket of state. A bucket is handled at once, which costs far less than a call for each text.
+BUCKET_ROWS = 5000
+HELD = ["text_key", "doc_id", "part", "code", "n"]
 
 _IS_CAPITAL, _IS_SYMBOL = (np.isin(np.arange(256), list(some)) for some in (bytes(range(65, 91)), SYMBOLS))
 
@@ -79,44 +82,43 @@ def _judged(docs: DataFrame) -> DataFrame:
                 at = end
 
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    rows = docs.select(F.sha2(text, 256).alias("text_key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+    rows = docs.select(F.unhex(F.sha2(text, 256)).alias("text_key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"))
-    return rows.mapInArrow(judge, "text_key string, doc_id long, part string, code int")
+    return rows.mapInArrow(judge, "text_key binary, doc_id long, part string, code int")
 
 
 def _combined(rows: DataFrame) -> DataFrame:
     """Rows of one batch of a task added up by text, so that a text with very many copies doesn't weigh on its state.
 
-    All copies but those with the batch's smallest id are repeats for certain; their doc_id becomes null.
+    All copies but those with the batch's smallest id are `later` ones for certain, whatever their doc_id.
     """
 
     def combine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
             least = rows.groupby("text_key")["doc_id"].transform("min")
-            rows["doc_id"] = rows["doc_id"].where(rows["doc_id"] == least).astype("Int64")
-            yield rows.groupby(["text_key", "doc_id", "part", "code"], dropna=False, as_index=False).size().rename(columns={"size": "n"})
+            rows["later"] = rows["doc_id"] > least
+            rows["doc_id"] = least
+            yield rows.groupby([*HELD[:-1], "later"], as_index=False).size().rename(columns={"size": "n"})
 
-    return rows.mapInPandas(combine, "text_key string, doc_id long, part string, code int, n long")
+    return rows.mapInPandas(combine, "text_key binary, doc_id long, part string, code int, later boolean, n long")
 
 
 def _changes(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Counter changes from new rows of one text; the state holds its smallest id and the counts of the rows with that id."""
-    first, parts, codes, counts = state.get if state.exists else (None, [], [], [])
-    held = dict(zip(zip(parts, codes), counts))
-    changes = []
-    for frame in frames:
-        for doc_id, part, code, n in zip(frame["doc_id"], frame["part"], frame["code"], frame["n"]):
-            if not pd.isna(doc_id) and (first is None or doc_id < first):
-                for (old_part, old_code), old in held.items():
-                    changes += [(old_part, old_code, -old), (old_part, old_code | REPEATED, old)]
-                first, held = int(doc_id), {}
-            if not pd.isna(doc_id) and doc_id == first:
-                held[part, int(code)] = held.get((part, int(code)), 0) + int(n)
-                changes.append((part, code, n))
-            else:
-                changes.append((part, code | REPEATED, n))
-    state.update((first, [part for part, _ in held], [code for _, code in held], list(held.values())))
-    yield pd.DataFrame(changes, columns=["part", "code", "change"])
+    """Counter changes from new rows of the texts in one bucket; the state holds the rows with the smallest id of each text."""
+    new = pd.concat(frames, ignore_index=True)
+    later, new = new.loc[new["later"], HELD], new.loc[~new["later"], HELD]
+    held = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else new[:0]
+    rows = pd.concat([held, new], ignore_index=True)
+    old = np.arange(len(rows)) < len(held)
+    first = (rows["doc_id"] == rows.groupby("text_key")["doc_id"].transform("min")).to_numpy()
+    again = pd.concat([later, rows[~first]])
+    changes = pd.concat([rows[first & ~old], again.assign(code=again["code"] | REPEATED), rows[~first & old].assign(n=-rows["n"])])
+    kept = pa.Table.from_pandas(rows[first].groupby(HELD[:-1], as_index=False)["n"].sum(), preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, kept.schema) as writer:
+        writer.write_table(kept)
+    state.update((sink.getvalue().to_pybytes(),))
+    yield changes.groupby(["part", "code"], as_index=False)["n"].sum()
 
 
 @contextmanager
@@ -148,13 +150,14 @@ def failure_counts(spark: SparkSession, documents: str, labels: DataFrame, batch
     stream = spark.readStream.schema(given.schema).option("maxFilesPerTrigger", files).parquet(pattern)
     marked = _judged(stream).join(flags, "doc_id", "left").select(
         "text_key", "doc_id", "part", (F.col("code") + F.coalesce("flags", F.lit(0))).cast("int").alias("code"))
-    changes = _combined(marked).groupBy("text_key").applyInPandasWithState(
-        _changes, "part string, code int, change long", "first long, parts array<string>, codes array<int>, counts array<long>",
-        "update", "NoTimeout")
+    buckets = max(1, given.count() // BUCKET_ROWS)
+    bucket = F.pmod(F.xxhash64("text_key"), F.lit(buckets))
+    changes = _combined(marked).withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
+        _changes, "part string, code int, n long", "held binary", "update", "NoTimeout")
     folder = os.path.join(checkpoint_dir(spark), f"filter-audit-{uuid.uuid4().hex}")
 
     def add(batch: DataFrame, number: int) -> None:
-        batch.groupBy("part", "code").agg(F.sum("change").alias("change")).write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
+        batch.groupBy("part", "code").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
 
     with _settings(spark, STATE_SETTINGS):
         running = changes.writeStream.outputMode("update").foreachBatch(add).option(
@@ -162,8 +165,8 @@ def failure_counts(spark: SparkSession, documents: str, labels: DataFrame, batch
     running.awaitTermination()
     if not given.inputFiles():
         return spark.createDataFrame([], "part string, code int, n long")
-    written = spark.read.schema("part string, code int, change long").parquet(f"{folder}/changes/*")
-    return written.groupBy("part", "code").agg(F.sum("change").alias("n")).filter("n != 0")
+    written = spark.read.schema("part string, code int, n long").parquet(f"{folder}/changes/*")
+    return written.groupBy("part", "code").agg(F.sum("n").alias("n")).filter("n != 0")
 
 
 def _steps() -> Column:
