@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import permutations
 
 import numpy as np
@@ -31,13 +30,6 @@ GOOD, TOXIC = 32, 64
 LEAST_WORDS = 200
 SYMBOLS = b"#$%&*|"
 
-#: State is kept on the executors' disks, with a common limit on memory.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
-}
 #: Stands for a missing doc_id, which counts as larger than all others.
 NO_ID = 2**63 - 1
 #: Documents per bucket of state. A bucket is handled at once, which costs far less than a call for each text.
@@ -121,25 +113,15 @@ def _changes(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     yield changes.groupby(["part", "code"], as_index=False)["n"].sum()
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]):
-    """Session settings for the time in which a stream starts; it keeps a copy of them."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def failure_counts(spark: SparkSession, documents: str, labels: DataFrame, batches: int = 4) -> DataFrame:
     """part, code and n: how many documents of each part fail each combination of filters.
 
     `documents` is a Parquet file or folder with doc_id, text and lang; its files are read in about so many micro-batches. `code` adds
     up the bits of the failed filters, GOOD for labels.quality = 1 and TOXIC for labels.toxic = 1. Of several labels for
     a document any counts. Documents without an id count as later than all others and have no labels.
+
+    The state takes about 60 bytes for each distinct text, kept by the session's state store. For billions of texts, let
+    `spark.sql.streaming.stateStore.providerClass` name the RocksDB store, which keeps them on disk.
     """
     given = spark.read.parquet(documents)
     flags = labels.groupBy("doc_id").agg((F.max(F.when(F.col("quality") == 1, GOOD).otherwise(0)) +
@@ -159,10 +141,8 @@ def failure_counts(spark: SparkSession, documents: str, labels: DataFrame, batch
     def add(batch: DataFrame, number: int) -> None:
         batch.groupBy("part", "code").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
 
-    with _settings(spark, STATE_SETTINGS):
-        running = changes.writeStream.outputMode("update").foreachBatch(add).option(
-            "checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
-    running.awaitTermination()
+    writer = changes.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", f"{folder}/progress")
+    writer.trigger(availableNow=True).start().awaitTermination()
     if not given.inputFiles():
         return spark.createDataFrame([], "part string, code int, n long")
     written = spark.read.schema("part string, code int, n long").parquet(f"{folder}/changes/*")
