@@ -180,15 +180,15 @@ def market_breadth(backfill: DataFrame) -> DataFrame:
     )
 
 
-def band_signal_log(bars: DataFrame, windows: DataFrame | None, thresholds: DataFrame | None,
-                    widest: int | None = None, default_window: int = config.DEFAULT_WINDOW,
-                    horizon: int = config.SCORE_HORIZON) -> DataFrame:
-    """Every bar where the ticker's stored window (in bars) and thresholds give a band buy or sell.
+def own_channels(bars: DataFrame, windows: DataFrame | None, widest: int | None = None,
+                 default_window: int = config.DEFAULT_WINDOW, horizon: int = config.SCORE_HORIZON) -> DataFrame:
+    """Every bar with at least as many earlier ones as its ticker's stored window has, with the channel of these bars and
+    the forward return.
 
     A ticker's channel of n bars is put together from the blocks that the binary digits of n name, each
     behind the ones before it.
     """
-    b = attach_thresholds(attach_window(bars.select("ticker", "date", "close"), windows, default_window), thresholds)
+    b = attach_window(bars.select("ticker", "date", "close"), windows, default_window)
     w = Window.partitionBy("ticker").orderBy("date")
     b = b.select("*", F.row_number().over(w).alias("t"), backtest.forward_return(horizon).alias(f"fwd_{horizon}"))
     levels = (widest or widest_window(windows, default_window)).bit_length()
@@ -199,10 +199,24 @@ def band_signal_log(bars: DataFrame, windows: DataFrame | None, thresholds: Data
             "lo": F.when(used, F.least(f"lo_{k}", F.lag("lo", 2**k).over(w))).otherwise(F.col("lo")),
             "hi": F.when(used, F.greatest(f"hi_{k}", F.lag("hi", 2**k).over(w))).otherwise(F.col("hi"))})
     b = b.withColumns({"channel_min": F.lag("lo", 1).over(w), "channel_max": F.lag("hi", 1).over(w)})
-    b = b.filter(F.col("t") > F.col("window_size"))
-    buy = F.col("close") <= F.col("channel_min") * (F.lit(1.0) + F.col("buy_threshold") / F.lit(100.0))
-    sell = F.col("close") >= F.col("channel_max") * (F.lit(1.0) - F.col("sell_threshold") / F.lit(100.0))
-    sides = F.array(F.when(buy, F.lit("buy")), F.when(sell, F.lit("sell")))
+    return b.filter(F.col("t") > F.col("window_size")).select("ticker", "date", "close", "channel_min", "channel_max", f"fwd_{horizon}")
+
+
+def band_buy(threshold: str):
+    """Whether a bar's close is at or below its channel's minimum raised by a threshold column in percent."""
+    return F.col("close") <= F.col("channel_min") * (F.lit(1.0) + F.col(threshold) / F.lit(100.0))
+
+
+def band_sell(threshold: str):
+    return F.col("close") >= F.col("channel_max") * (F.lit(1.0) - F.col(threshold) / F.lit(100.0))
+
+
+def band_signal_log(bars: DataFrame, windows: DataFrame | None, thresholds: DataFrame | None,
+                    widest: int | None = None, default_window: int = config.DEFAULT_WINDOW,
+                    horizon: int = config.SCORE_HORIZON) -> DataFrame:
+    """Every bar where the ticker's stored window (in bars) and thresholds give a band buy or sell."""
+    b = attach_thresholds(own_channels(bars, windows, widest, default_window, horizon), thresholds)
+    sides = F.array(F.when(band_buy("buy_threshold"), F.lit("buy")), F.when(band_sell("sell_threshold"), F.lit("sell")))
     return b.select("*", F.explode(sides).alias("side")).filter(F.col("side").isNotNull()).select(
         "ticker", "date", "side", "close", "channel_min", "channel_max", F.col(f"fwd_{horizon}").alias("fwd_14"))
 

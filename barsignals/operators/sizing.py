@@ -79,6 +79,12 @@ def confidence_score(label="recommendation", close="close", lo="exploration_min"
     )
 
 
+def allocation_pct(top, max_pct: float = config.MAX_ALLOCATION_PCT, min_pct: float = config.MIN_ALLOCATION_PCT):
+    """Confidence as a share of the largest one (`top`) times `max_pct`, raised to `min_pct` where it is positive, else 0."""
+    confidence = F.col("confidence_score")
+    return F.when((top > 0) & (confidence > 0), F.greatest(confidence / top * F.lit(float(max_pct)), F.lit(float(min_pct)))).otherwise(F.lit(0.0))
+
+
 def position_sizing(recs: DataFrame, max_pct: float = config.MAX_ALLOCATION_PCT,
                     min_pct: float = config.MIN_ALLOCATION_PCT,
                     budget: float = config.EXAMPLE_BUDGET) -> DataFrame:
@@ -90,11 +96,7 @@ def position_sizing(recs: DataFrame, max_pct: float = config.MAX_ALLOCATION_PCT,
     """
     scored = recs.select(*POSITION_COLUMNS, confidence_score().alias("confidence_score"))
     top = scored.agg(F.max("confidence_score")).scalar()
-    alloc = F.when(
-        (top > 0) & (F.col("confidence_score") > 0),
-        F.greatest(F.col("confidence_score") / top * F.lit(float(max_pct)), F.lit(float(min_pct))),
-    ).otherwise(F.lit(0.0))
-    sized = scored.withColumn("allocation_pct", alloc)
+    sized = scored.withColumn("allocation_pct", allocation_pct(top, max_pct, min_pct))
     amount = F.col("allocation_pct") / F.lit(100.0) * F.lit(float(budget))
     return sized.select(
         *POSITION_COLUMNS, "confidence_score", "allocation_pct",

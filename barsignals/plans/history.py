@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import history
+from ..operators import history, review
+from ..sources.tables import read_table
 from . import inputs
 
 
@@ -35,3 +36,19 @@ def walk_forward_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dates where a ticker's label class changes, with the length of the run that ended."""
     return history.label_transitions(recommendation_backfill(spark, base_dir))
+
+
+def allocation_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One portfolio that has followed the daily allocations: return, value and drawdown per date."""
+    return review.allocation_backtest(recommendation_backfill(spark, base_dir))
+
+
+def threshold_drift(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
+    """How far monthly nudges have moved each ticker's thresholds since its last retuning."""
+    return review.threshold_drift(read_table(spark, base_dir, "threshold_log"), now)
+
+
+def retuning_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether past automated threshold changes scored better than the pairs they replaced."""
+    return review.retuning_review(read_table(spark, base_dir, "threshold_log"), inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY),
+                                  inputs.windows(spark, base_dir))

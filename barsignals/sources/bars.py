@@ -115,13 +115,13 @@ def nan_to_null(c):
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col).alias(c)
 
 
-def clean_bars(raw: DataFrame, keep_id: bool = False, columns=None) -> DataFrame:
+def clean_bars(raw: DataFrame, keep_id: bool = False, columns=None, keep_time: bool = False) -> DataFrame:
     """One bar per (ticker, date) with a positive close; the latest created_at wins, then the largest id.
 
     NaN in open, high, low, dividends and stock_splits becomes NULL; everything else is kept as stored.
     `columns` names the bar columns to keep besides ticker and date (all by default). The winning
     row depends only on the load time and row id, so asking for fewer columns gives the same
-    rows while the Parquet scan reads only what is asked for.
+    rows while the Parquet scan reads only what is asked for. `keep_time` adds the load time as created_at.
     """
     require_columns(raw, ("ticker", "date", "close"), "bars")
     cols = raw.columns
@@ -144,6 +144,8 @@ def clean_bars(raw: DataFrame, keep_id: bool = False, columns=None) -> DataFrame
         out.append(c.alias(name))
     if keep_id:
         out.append(F.col("_w.id").alias("id"))
+    if keep_time:
+        out.append(F.col("_w._t").alias("created_at"))
     return kept.select(*out)
 
 

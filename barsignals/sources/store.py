@@ -1,105 +1,66 @@
-"""The jobs' table store on plain Parquet, on top of a read-only folder of given tables.
-
-Layout under the store folder (any Hadoop file system path):
-
-    bars_added/load=<name>/               bars appended by one load or one streamed batch
-    tables/<name>/v=<00000n>/             full versions of a replaced table; the newest complete
-                                          one (with a _SUCCESS marker) is current
-    snapshots/<name>/analysis_date=<d>/   dated snapshot partitions, replaced one date at a time
-    outbox/run=<id>/v=<00000n>/           alert payloads of one run; the newest version counts
-    finished/<run>/                       result of a finished run, returned again on rerun
-
-Parquet has no MERGE and a plan may not overwrite the path it reads, so every replacement
-writes a new version folder and readers take the newest complete one (a single writer is
-assumed). A table with no version in the store is read from the source folder. Writing a
-version also cuts the lineage of the result that produced it. Results are written once to
-a staging folder and then moved into place; the only folder ever deleted is a staging folder
-that the same call made. Tables derived from the bars record which loads they cover.
+"""The jobs' tables: Parquet tables of Spark's catalog, on top of a read-only folder of given tables.
+
+A store is one database. Its tables lie in the store folder and are changed by replacing partitions
+(`spark.sql.sources.partitionOverwriteMode` dynamic): Spark writes the new files aside and exchanges whole
+partitions when the job commits. A table that the store does not hold is read from the folder of given tables.
+
+    added_bars        bars that loads and streams added, one row per ticker and date, by month
+    snapshots         `<name>_by_date`, one partition per analysis date
+    outbox            alert payloads, one partition per run
+    any other table   replaced whole, or by groups of tickers where `TICKER_PARTS` says so
+
+With Spark's built-in catalog a new session does not know the tables of an earlier one; they are entered again from
+their folders when first used. A result is computed once, kept in the checkpoint folder and returned from there, so
+it does not change when its table does.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import hashlib
 import os
 import uuid
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import checkpoint_dir
-from .tables import SCHEMAS, conform, read_table, table_path
-
-VERSION_PREFIX = "v="
+from .tables import BAR_COLUMNS, SCHEMAS, conform, read_table, table_path
 
+#: Groups of tickers that can be replaced on their own. Other tables are replaced whole.
+TICKER_PARTS = {"grid_backtest": 16}
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+ADDED_BARS = "added_bars"
+_VALUES = [name for name, _ in BAR_COLUMNS if name not in ("ticker", "date")]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of `path` (empty when it does not exist)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(where) and files.getFileStatus(where).isDirectory()
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
+def kept(df: DataFrame) -> DataFrame:
+    """The rows as they are now, computed once and written to the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
-def write_staged(df: DataFrame, parent: str, final_name: str, skip_empty: bool) -> int | None:
-    """Write `df` once into a new staging folder under `parent`, count its rows from the written
-    files, and move the folder to `final_name` unless it is empty and `skip_empty` is set.
 
-    The result is computed once (no emptiness probe before the write). When `final_name`
-    already exists (a rerun of the same load or run, which writes the same rows), the existing
-    folder is kept and the new staging folder is dropped. Returns the row count, or None when
-    the empty staging folder was dropped instead. Only the staging folder made by this call is
-    ever deleted.
-    """
-    spark = df.sparkSession
-    staging = os.path.join(parent, f"_staging-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").parquet(staging)
-    n = spark.read.parquet(staging).count() if _has_data_files(spark, staging) else 0
-    fs, src = _fs(spark, staging)
-    if n == 0 and skip_empty:
-        fs.delete(src, True)
-        return None
-    _, dst = _fs(spark, os.path.join(parent, final_name))
-    if fs.exists(dst):
-        fs.delete(src, True)
-        return spark.read.parquet(os.path.join(parent, final_name)).count()
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {staging} to {final_name}")
-    return n
-
-
-def _has_data_files(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return any(st.getPath().getName().endswith(".parquet") for st in fs.listStatus(p))
-
-
-def default_store_dir(spark: SparkSession) -> str:
-    """A new store folder under the shared checkpoint folder, for runs that name none."""
-    return os.path.join(checkpoint_dir(spark), "barsignals-store", uuid.uuid4().hex)
-
-
-def load_stamp(now: _dt.datetime) -> str:
-    return now.strftime("%Y%m%dT%H%M%S")
+@contextmanager
+def _overwriting(spark: SparkSession, mode: str):
+    name = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(name)
+    spark.conf.set(name, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 class Store:
@@ -108,174 +69,164 @@ class Store:
     def __init__(self, spark: SparkSession, source_dir: str, store_dir: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
-        self.store_dir = store_dir or default_store_dir(spark)
+        self.store_dir = store_dir or os.path.join(checkpoint_dir(spark), "barsignals-store", uuid.uuid4().hex)
+        self.database = "bars_" + hashlib.sha256(self.store_dir.encode()).hexdigest()[:16]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
 
-    # ----- versioned tables -------------------------------------------------------------
-    def _version_dirs(self, name: str) -> list[str]:
-        base = os.path.join(self.store_dir, "tables", name)
-        return [d for d in list_dirs(self.spark, base) if d.startswith(VERSION_PREFIX)]
+    def _path(self, name: str) -> str:
+        return os.path.join(self.store_dir, name)
 
-    def current_path(self, name: str) -> str | None:
-        """The newest complete version folder of a table (checked from the newest down)."""
-        base = os.path.join(self.store_dir, "tables", name)
-        for d in reversed(self._version_dirs(name)):
-            if is_complete(self.spark, os.path.join(base, d)):
-                return os.path.join(base, d)
-        return None
+    def stored(self, name: str) -> bool:
+        """Whether the store itself holds the table; enters it in the catalog if only its folder is there."""
+        full = f"{self.database}.{name}"
+        if self.spark.catalog.tableExists(full):
+            return True
+        if not path_exists(self.spark, os.path.join(self._path(name), "_SUCCESS")):
+            return False
+        self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{self._path(name)}'")
+        self.spark.catalog.recoverPartitions(full)
+        return True
 
     def has_table(self, name: str) -> bool:
-        if self.current_path(name):
-            return True
-        return path_exists(self.spark, table_path(self.source_dir, name))
+        return self.stored(name) or path_exists(self.spark, table_path(self.source_dir, name))
 
     def table(self, name: str) -> DataFrame:
-        """Current version of a table: the newest stored version, else the given table."""
-        path = self.current_path(name)
-        if path is None:
-            if name in SCHEMAS:
-                return read_table(self.spark, self.source_dir, name)
-            return self.spark.read.parquet(table_path(self.source_dir, name))
-        df = self.spark.read.parquet(path)
-        return conform(df, SCHEMAS[name]) if name in SCHEMAS else df
-
-    def replace_table(self, name: str, df: DataFrame, skip_empty: bool = True, covers: list[str] | None = None) -> bool:
-        """Write `df` as the table's next version; an empty result keeps the current one.
-
-        `covers` names the bar loads that `df` was derived from (see `covered`). Returns whether a
-        version was written.
-        """
-        versions = self._version_dirs(name)
-        nxt = int(versions[-1][len(VERSION_PREFIX):]) + 1 if versions else 1
-        parent = os.path.join(self.store_dir, "tables", name)
-        written = write_staged(df, parent, f"{VERSION_PREFIX}{nxt:06d}", skip_empty) is not None
-        if covers is not None:
-            names = self.spark.createDataFrame([(load,) for load in covers], "load string")
-            self.replace_table(f"{name}_loads", names, skip_empty=False)
-        return written
-
-    def covered(self, name: str) -> set[str] | None:
-        """The bar loads that the current version of a derived table covers; None if that is not known."""
-        if self.current_path(name) is None or self.current_path(f"{name}_loads") is None:
-            return None
-        return {r["load"] for r in self.table(f"{name}_loads").collect()}
+        """A table as stored, else as given."""
+        if self.stored(name):
+            df = self.spark.table(f"{self.database}.{name}").drop("part")
+            return conform(df, SCHEMAS[name]) if name in SCHEMAS else df
+        if name in SCHEMAS:
+            return read_table(self.spark, self.source_dir, name)
+        return self.spark.read.parquet(table_path(self.source_dir, name))
+
+    def replace_partitions(self, name: str, df: DataFrame, partition: str, whole: bool = False) -> None:
+        """Replace the partitions that `df` has rows for, or the whole table; it is created if need be."""
+        full, df = f"{self.database}.{name}", df.select(*[c for c in df.columns if c != partition], partition)
+        types = lambda schema: [(f.name, f.dataType) for f in schema]
+        if not self.stored(name) or types(self.spark.table(full).schema) != types(df.schema):
+            df.limit(0).write.mode("overwrite").option("path", self._path(name)).partitionBy(partition).saveAsTable(full)
+        with _overwriting(df.sparkSession, "static" if whole else "dynamic"):
+            df.write.mode("overwrite").insertInto(full)
+
+    def _part(self, name: str):
+        """The partition of a row: a group of tickers, or 0 in tables that are replaced whole."""
+        groups = TICKER_PARTS.get(name, 1)
+        return (F.pmod(F.xxhash64("ticker"), F.lit(groups)) if groups > 1 else F.lit(0)).cast("int")
+
+    def replace_table(self, name: str, df: DataFrame, skip_empty: bool = True) -> DataFrame:
+        """Replace all rows (and columns) of a table and return them; an empty result keeps the table as it is."""
+        df = kept(df)
+        empty = df.isEmpty()
+        if not (empty and skip_empty):
+            # Groups that have no ticker any more go only if the whole table is written.
+            self.replace_partitions(name, df.withColumn("part", self._part(name)), "part", whole=empty or name in TICKER_PARTS)
+        return df
+
+    def replace_tickers(self, name: str, df: DataFrame, tickers: DataFrame) -> DataFrame:
+        """Replace the rows of the given tickers and return the new ones; only the partitions of these tickers are written."""
+        df, part = kept(df), self._part(name)
+        parts = [r["part"] for r in tickers.select(part.alias("part")).distinct().collect()]
+        rows = df.withColumn("part", part)
+        if parts and self.stored(name):
+            others = self.spark.table(f"{self.database}.{name}").filter(F.col("part").isin(parts)).join(tickers, "ticker", "left_anti")
+            rows = rows.unionByName(others)
+        if parts:
+            self.replace_partitions(name, rows, "part")
+        return df
 
     # ----- bars -------------------------------------------------------------------------
-    def loads(self, prefix: str = "") -> list[str]:
-        """Names of the complete loads, streamed batches included."""
-        root = os.path.join(self.store_dir, "bars_added")
-        return [d[len("load="):] for d in list_dirs(self.spark, root)
-                if d.startswith(f"load={prefix}") and is_complete(self.spark, os.path.join(root, d))]
-
-    def added_bars(self, loads: list[str]) -> DataFrame:
-        """The rows of the named loads."""
-        if not loads:
+    def added_bars(self, load: str | None = None) -> DataFrame:
+        """Bars added to the given ones, all or those of one kind of load."""
+        if not self.stored(ADDED_BARS):
             return self.spark.createDataFrame([], SCHEMAS["price_bars"])
-        paths = [os.path.join(self.store_dir, "bars_added", f"load={name}") for name in loads]
-        return conform(self.spark.read.schema(SCHEMAS["price_bars"]).parquet(*paths), SCHEMAS["price_bars"])
+        rows = self.spark.table(f"{self.database}.{ADDED_BARS}")
+        return conform(rows if load is None else rows.filter(F.col("load") == load), SCHEMAS["price_bars"])
 
-    def raw_bars(self, loads: list[str] | None = None) -> DataFrame:
-        """All stored bars: the given or created table price_bars and every load (or the named ones)."""
-        loads = self.loads() if loads is None else loads
+    def raw_bars(self) -> DataFrame:
+        """All stored bars: the given or created table price_bars and the added ones."""
         base = self.table("price_bars")
-        return base.unionByName(self.added_bars(loads)) if loads else base
+        return base.unionByName(self.added_bars()) if self.stored(ADDED_BARS) else base
 
     def marks(self) -> DataFrame:
         """High-water marks of the stored bars: per ticker the last date and largest row id.
 
-        Kept as a small table: computed from all bars the first time, then brought up to date with the
-        loads that it does not cover yet. Merging a load twice changes nothing, so a run that stopped
-        between writing bars and marks is made good by the next one.
+        Those of the given bars are worked out once; only the added bars are read each time.
         """
-        loads, known = self.loads(), self.covered("bar_marks")
-        new = loads if known is None else [name for name in loads if name not in known]
-        if known is not None and not new:
-            return self.table("bar_marks")
-        rows = self.raw_bars(loads) if known is None else self.added_bars(new)
-        marks = rows.groupBy("ticker").agg(F.max("date").alias("last_date"), F.max("id").alias("max_id"))
-        if known is not None:
-            marks = self.table("bar_marks").select("ticker", "last_date", "max_id").unionByName(marks).groupBy("ticker").agg(
-                F.max("last_date").alias("last_date"), F.max("max_id").alias("max_id"))
-        self.replace_table("bar_marks", marks, skip_empty=False, covers=loads)
-        return self.table("bar_marks")
-
-    def append_bars(self, bars: DataFrame, name: str, created_at: Column) -> int:
-        """Append clean bars as one load; ids continue after the largest stored one.
-
-        A load of that name that exists is kept, so a replayed batch adds nothing. Returns the number of
-        rows in the load.
+        highest = lambda rows: rows.groupBy("ticker").agg(F.max("last_date").alias("last_date"), F.max("max_id").alias("max_id"))
+        named = lambda bars: bars.select("ticker", F.col("date").alias("last_date"), F.col("id").alias("max_id"))
+        if not self.stored("bar_marks"):
+            self.replace_table("bar_marks", highest(named(self.table("price_bars"))), skip_empty=False)
+        return highest(self.table("bar_marks").unionByName(named(self.added_bars())))
+
+    def add_bars(self, bars: DataFrame, load: str) -> int:
+        """Add clean bars that carry `created_at`; returns how many came.
+
+        Of several versions of a bar the one with the latest created_at stays, then that with the largest close, so
+        the order of arrival does not matter and adding bars again changes nothing. Only the months that the bars belong to
+        are written.
         """
+        bars = kept(bars.withColumn("month", F.date_format("date", "yyyyMM").cast("int")))
+        months = bars.groupBy("month").count().collect()
+        if not months:
+            return 0
         top = self.marks().agg(F.max("max_id")).first()[0] or 0
-        rows = bars.select(
-            (F.monotonically_increasing_id() + F.lit(int(top) + 1)).alias("id"),
-            *[F.col(f.name) for f in SCHEMAS["price_bars"].fields if f.name not in ("id", "created_at")],
-            created_at.cast("timestamp_ntz").alias("created_at"),
-        )
-        return write_staged(rows, os.path.join(self.store_dir, "bars_added"), f"load={name}", skip_empty=True) or 0
-
-    # ----- snapshots and outbox -----------------------------------------------------------
-    def write_snapshot(self, name: str, df: DataFrame, date_column: str = "analysis_date") -> bool:
-        """Write the dated rows of one run as a new write folder, partitioned by date.
-
-        Readers keep, for every date, the rows of its newest write, so a rerun replaces that
-        date's rows and other dates stay as they were; an empty result changes nothing.
-        """
-        parent = os.path.join(self.store_dir, "snapshots", name)
-        stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        staging = os.path.join(parent, f"_staging-{uuid.uuid4().hex}")
-        df.write.mode("overwrite").partitionBy(date_column).parquet(staging)
-        fs, src = _fs(self.spark, staging)
-        if not list_dirs(self.spark, staging):
-            fs.delete(src, True)
+        order = ["created_at", "close", *[c for c in _VALUES if c != "close"]]
+        new = bars.select((F.monotonically_increasing_id() + F.lit(top + 1)).alias("id"), "ticker", "date", *order, F.lit(load).alias("load"), "month")
+        if self.stored(ADDED_BARS):
+            held = self.spark.table(f"{self.database}.{ADDED_BARS}").filter(F.col("month").isin([r["month"] for r in months]))
+            new = held.unionByName(new)
+        best = new.groupBy("ticker", "date", "month").agg(F.max(F.struct(*order, (-F.col("id")).alias("older"), "load")).alias("w"))
+        columns = [f.name for f in SCHEMAS["price_bars"].fields if f.name not in ("id", "ticker", "date")]
+        self.replace_partitions(ADDED_BARS, best.select((-F.col("w.older")).alias("id"), "ticker", "date", *[f"w.{c}" for c in columns],
+                                                        "w.load", "month"), "month")
+        return sum(r["count"] for r in months)
+
+    def bars_version(self) -> str:
+        """Text that changes when bars are added."""
+        return str(tuple(self.added_bars().agg(F.count("*"), F.max("id"), F.max("created_at")).first()))
+
+    def set_covered(self, name: str, version: str) -> None:
+        """Note which bars a derived table was made from."""
+        self.replace_partitions("covered_bars", self.spark.createDataFrame([(version, name)], "version string, derived string"), "derived")
+
+    def is_current(self, name: str) -> bool:
+        """Whether a derived table covers all stored bars."""
+        if not (self.stored(name) and self.stored("covered_bars")):
             return False
-        _, dst = _fs(self.spark, os.path.join(parent, f"write={stamp}"))
-        if not fs.rename(src, dst):
-            raise OSError(f"could not move {staging} into place")
-        return True
+        return [r["version"] for r in self.table("covered_bars").filter(F.col("derived") == name).collect()] == [self.bars_version()]
 
-    def snapshot(self, name: str, date_column: str = "analysis_date") -> DataFrame | None:
-        """The snapshot table: for each date, the rows of the newest write that holds it."""
-        parent = os.path.join(self.store_dir, "snapshots", name)
-        writes = [d for d in list_dirs(self.spark, parent) if d.startswith("write=")]
-        if not writes:
-            return None
-        df = self.spark.read.option("basePath", parent).parquet(*[os.path.join(parent, w) for w in writes])
-        df = df.withColumn("write", F.col("write").cast("string"))
-        newest = df.groupBy(date_column).agg(F.max("write").alias("write"))
-        return df.join(F.broadcast(newest), [date_column, "write"], "left_semi").drop("write")
+    # ----- snapshots, outbox and runs -----------------------------------------------------
+    def write_snapshot(self, name: str, df: DataFrame, date_column: str = "analysis_date") -> None:
+        """Write dated rows; they replace those of the same dates, and other dates stay as they were."""
+        self.replace_partitions(f"{name}_by_date", df, date_column)
+
+    def snapshot(self, name: str) -> DataFrame | None:
+        return self.table(f"{name}_by_date") if self.stored(f"{name}_by_date") else None
 
-    def append_outbox(self, run_id: str, payloads: DataFrame) -> bool:
-        """Queue the payload rows of one run; a rerun's payloads take their place."""
-        parent = os.path.join(self.store_dir, "outbox", f"run={run_id}")
-        done = [d for d in list_dirs(self.spark, parent) if d.startswith(VERSION_PREFIX)]
-        return write_staged(payloads.select("payload"), parent, f"{VERSION_PREFIX}{len(done) + 1:06d}", skip_empty=True) is not None
+    def append_outbox(self, run_id: str, payloads: DataFrame) -> DataFrame:
+        """Queue the payload rows of one run and return them; a rerun's payloads take their place."""
+        payloads = kept(payloads.select("payload"))
+        self.replace_partitions("outbox", payloads.withColumn("run", F.lit(run_id)), "run")
+        return payloads
 
     def outbox(self, run_id: str | None = None) -> DataFrame | None:
         """Queued payloads of all runs, or of one."""
-        root = os.path.join(self.store_dir, "outbox")
-        paths = []
-        for run in [f"run={run_id}"] if run_id else [d for d in list_dirs(self.spark, root) if d.startswith("run=")]:
-            versions = [d for d in list_dirs(self.spark, os.path.join(root, run)) if d.startswith(VERSION_PREFIX)]
-            paths += [os.path.join(root, run, d) for d in versions[-1:]]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def finished(self, run: str) -> DataFrame | None:
-        """The result of a run that has finished, else None."""
-        path = os.path.join(self.store_dir, "finished", run)
-        return self.spark.read.parquet(path) if is_complete(self.spark, path) else None
-
-    def finish(self, run: str, result: DataFrame) -> DataFrame:
-        """Keep a run's result and return it as stored."""
-        write_staged(result, os.path.join(self.store_dir, "finished"), run, skip_empty=False)
-        return self.finished(run)
+        if not self.stored("outbox"):
+            return None
+        rows = self.table("outbox")
+        return (rows if run_id is None else rows.filter(F.col("run") == run_id)).select("payload")
+
+    def run_rows(self, name: str, run: str) -> DataFrame | None:
+        """What a run has written to a table that has one partition per run, or None."""
+        rows = kept(self.table(name).filter(F.col("run") == run).drop("run")) if self.stored(name) else None
+        return None if rows is None or rows.isEmpty() else rows
 
     # ----- setup and status ---------------------------------------------------------------
     def init_tables(self, names=("price_bars", "window_params", "threshold_params")) -> list[str]:
         """Create each named table, typed and empty, when neither the store nor the source has it."""
-        made = []
-        for name in names:
-            if not self.has_table(name):
-                self.replace_table(name, self.spark.createDataFrame([], SCHEMAS[name]), skip_empty=False)
-                made.append(name)
+        made = [name for name in names if not self.has_table(name)]
+        for name in made:
+            self.replace_table(name, self.spark.createDataFrame([], SCHEMAS[name]), skip_empty=False)
         return made
 
     def table_status(self, names) -> DataFrame:

@@ -61,6 +61,17 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("performance_score", T.DoubleType()),
         ]
     ),
+    "threshold_log": T.StructType(
+        [
+            T.StructField("id", T.LongType()),
+            T.StructField("ticker", T.StringType()),
+            T.StructField("buy_threshold", T.DoubleType()),
+            T.StructField("sell_threshold", T.DoubleType()),
+            T.StructField("changed_at", T.TimestampNTZType()),
+            T.StructField("change_reason", T.StringType()),
+            T.StructField("performance_score", T.DoubleType()),
+        ]
+    ),
 }
 
 BAR_SCHEMA = T.StructType([T.StructField(n, t) for n, t in BAR_COLUMNS])

@@ -1,11 +1,10 @@
 """Structured Streaming forms of the incremental load, the high-water marks and the labels.
 
-Landed files are read as a file stream with a declared schema. Each micro-batch appends
-only its own admitted bars to the bar store, as a load named by its id (`foreachBatch`), so a batch costs
-what it holds, not what the stream has gathered so far; a batch replayed after a failure
-finds its folder in place and writes nothing. Readers merge all batch folders by the same
-rule as within a batch (a key's winner is the maximum of (fetched_at, close, ...)), so a
-later version of a bar replaces an earlier one whatever order they arrive in. The
+Landed files are read as a file stream with a declared schema. Each micro-batch merges its admitted
+bars into the bar store (`foreachBatch`) and writes only the months that they belong to, so its cost does not grow
+with the number of earlier batches. A key's winner is the maximum of (fetched_at, close, ...), so a
+later version of a bar replaces an earlier one whatever order they arrive in, and a batch replayed after a failure
+changes nothing. The
 checkpoint in the store folder lets a stopped stream resume without loss or double counting.
 
 The per-ticker cutoff (the last stored date when the stream starts) is not an event-time
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from ..operators import signals
 from ..plans import inputs
 from ..sources.bars import nan_to_null, valid_close
-from ..sources.store import Store
+from ..sources.store import Store, kept
 from ..sources.tables import BAR_COLUMNS, SCHEMAS
 
 STREAM_BAR_COLUMNS = [n for n, _ in BAR_COLUMNS] + ["fetched_at"]
@@ -73,12 +72,9 @@ def _run(query_writer, checkpoint: str, available_now: bool = True, timeout_s: f
     return q
 
 
-def stream_table(store: Store, name: str = "stream_bars") -> DataFrame | None:
-    """The bars a stream has added: its loads merged, one winner per (ticker, date)."""
-    loads = store.loads(f"{name}-")
-    if not loads:
-        return None
-    return merge_bars(None, store.added_bars(loads).withColumnRenamed("created_at", "fetched_at"))
+def stream_table(store: Store, name: str = "stream_bars") -> DataFrame:
+    """The bars a stream has added, one per (ticker, date)."""
+    return store.added_bars(name).drop("id").withColumnRenamed("created_at", "fetched_at")
 
 
 def stream_bar_ingest(spark: SparkSession, source_dir: str, landing_dir: str, store: Store,
@@ -89,20 +85,17 @@ def stream_bar_ingest(spark: SparkSession, source_dir: str, landing_dir: str, st
     `on_batch(store)` runs after each batch is written.
     """
     cut_name = f"{name}_cutoffs"
-    if store.current_path(cut_name) is None:
+    if not store.stored(cut_name):
         store.replace_table(cut_name, stream_cutoffs(store.table("watchlist"), store.marks()), skip_empty=False)
     cutoffs = store.table(cut_name)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if store.append_bars(admit(batch, cutoffs), f"{name}-{batch_id:012d}", F.col("fetched_at")) and on_batch is not None:
+        if store.add_bars(admit(batch, cutoffs).withColumnRenamed("fetched_at", "created_at"), name) and on_batch is not None:
             on_batch(store)
 
     stream = landed_stream(spark, landing_dir, file_glob, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(add), os.path.join(store.store_dir, "checkpoints", name), available_now)
-    added = stream_table(store, name)
-    if added is None:
-        return spark.createDataFrame([], SCHEMAS["landed_bars"]).select(*[n for n, _ in BAR_COLUMNS])
-    return added.select(*[n for n, _ in BAR_COLUMNS])
+    return kept(stream_table(store, name).select(*[n for n, _ in BAR_COLUMNS]))
 
 
 def stream_high_water_marks(spark: SparkSession, landing_dir: str, store: Store, file_glob: str | None = None,
@@ -123,7 +116,7 @@ def stream_high_water_marks(spark: SparkSession, landing_dir: str, store: Store,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        if store.current_path(name):
+        if store.stored(name):
             merged = store.table(name).join(batch.select("ticker"), "ticker", "left_anti").unionByName(batch)
         else:
             merged = batch
@@ -131,10 +124,10 @@ def stream_high_water_marks(spark: SparkSession, landing_dir: str, store: Store,
 
     _run(agg.writeStream.outputMode("update").foreachBatch(upsert),
          os.path.join(store.store_dir, "checkpoints", name), available_now)
-    if store.current_path(name) is None:
+    if not store.stored(name):
         return spark.createDataFrame([], "ticker string, last_date date, first_fetched_at timestamp_ntz, "
                                          "last_fetched_at timestamp_ntz, rows bigint")
-    return store.table(name)
+    return kept(store.table(name))
 
 
 def stream_recommendations(spark: SparkSession, source_dir: str, landing_dir: str, store: Store,
@@ -156,6 +149,6 @@ def stream_recommendations(spark: SparkSession, source_dir: str, landing_dir: st
 
     stream_bar_ingest(spark, source_dir, landing_dir, store, file_glob, max_files_per_trigger,
                       on_batch=None if available_now else relabel, available_now=available_now)
-    if available_now or store.current_path(name) is None:
+    if available_now or not store.stored(name):
         relabel(store)
-    return store.table(name)
+    return kept(store.table(name))

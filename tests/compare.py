@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 
@@ -10,7 +11,7 @@ import datetime as _dt
 import duckdb
 import pandas as pd
 
-TABLES = ("price_bars", "landed_bars", "watchlist", "window_params", "threshold_params")
+TABLES = ("price_bars", "landed_bars", "watchlist", "window_params", "threshold_params", "threshold_log")
 
 
 def data_root() -> str:
@@ -25,7 +26,8 @@ def duck(folder: str, sql: str):
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
+        path = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+        if glob.glob(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetch_df()
 

@@ -3,16 +3,20 @@
 import datetime as dt
 import json
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from barsignals.operators import portfolio
 from barsignals.plans import daily, monthly, runs
+from barsignals.sources import ingest
 from barsignals.sources.bars import clean_bars
 from barsignals.sources.store import Store
 from barsignals.sources.tables import SCHEMAS
+from compare import assert_same
 
 NOW = dt.datetime(2024, 6, 29, 9, 0)
 
@@ -77,9 +81,13 @@ def test_snapshot_replaces_only_its_date(spark, data_root, store_dir):
 def test_replace_table_keeps_old_version_when_empty(spark, data_root, store_dir):
     store = Store(spark, os.path.join(data_root, "sf0.01"), store_dir)
     df = spark.createDataFrame([(1,)], "x int")
-    assert store.replace_table("t", df)
-    assert not store.replace_table("t", df.filter("x > 1"))
-    assert store.table("t").count() == 1
+    store.replace_table("t", df)
+    assert store.replace_table("t", df.filter("x > 1")).isEmpty()
+    assert [tuple(r) for r in store.table("t").collect()] == [(1,)]
+    store.replace_table("t", spark.createDataFrame([("a", 2.0), ("b", None)], "y string, z double"))
+    assert rows(store.table("t"), "y") == [("a", 2.0), ("b", None)]
+    store.replace_table("t", store.table("t").limit(0), skip_empty=False)
+    assert store.table("t").isEmpty()
 
 
 def test_init_tables_and_status(spark, data_root, tmp_path):
@@ -131,8 +139,6 @@ def test_daily_run_matches_sizing_over_the_appended_store(spark, data_root, stor
     import duckdb
 
     from barsignals.operators import sizing
-    from barsignals.sources import ingest
-
     src = os.path.join(data_root, "sf0.01")
     got = {r.ticker: r for r in runs.daily_run(spark, src, store_dir, NOW).collect()}
     con = duckdb.connect()
@@ -157,15 +163,16 @@ def test_daily_run_uses_windows_the_weekly_run_tuned(spark, data_root, store_dir
     src = os.path.join(data_root, "sf0.01")
     changes = {r.ticker: r for r in runs.weekly_run(spark, src, store_dir, NOW).collect()}
     later = NOW + dt.timedelta(days=1)
-    runs.daily_run(spark, src, store_dir, later)
     store = Store(spark, src, store_dir)
+    version = store.bars_version()
+    runs.daily_run(spark, src, store_dir, later)
     labels = {r.ticker: r for r in store.table("recommendations").collect()}
     moved = [t for t, r in changes.items() if r.new_window != r.old_window and t in labels]
     assert moved, "no tuned ticker was labelled"
     for t in moved:
         assert labels[t].window_size == changes[t].new_window
     # the weekly run had loaded the landed bars, so the later run added none
-    assert len(store.loads()) == 1
+    assert store.bars_version() == version
 
 
 def split_feed(src, folder, days):
@@ -197,16 +204,118 @@ def test_a_later_delivery_with_the_same_clock_is_loaded(spark, data_root, tmp_pa
     assert status["price_bars"] == whole.count()
 
 
-def test_marks_recover_when_a_run_stopped_after_its_load(spark, data_root, store_dir):
+def test_added_bars_keep_the_latest_version_and_unique_ids(spark, data_root, store_dir):
     store = Store(spark, os.path.join(data_root, "sf0.001"), store_dir)
-    store.marks()
-    bar = spark.createDataFrame([("NEWT", dt.date(2024, 6, 28), 1.0, 1.0, 1.0, 1.0, 5, 0.0, 0.0)],
-                                "ticker string, date date, open double, high double, low double, close double, volume long, "
-                                "dividends double, stock_splits double")
-    store.append_bars(bar, "a", F.lit("2024-06-29 09:00:00"))
-    store.append_bars(bar, "b", F.lit("2024-06-29 09:00:00"))
-    ids = [r.id for r in store.added_bars(["a", "b"]).collect()]
-    assert len(set(ids)) == 2 and store.marks().filter("ticker = 'NEWT'").first().max_id == max(ids)
+    top = store.marks().agg(F.max("max_id")).first()[0]
+    schema = ("ticker string, date date, open double, high double, low double, close double, volume long, "
+              "dividends double, stock_splits double, created_at timestamp_ntz")
+    bar = lambda day, close, hour: ("NEWT", dt.date(2024, 6, day), 1.0, 1.0, 1.0, close, 5, 0.0, None, dt.datetime(2024, 6, 29, hour))
+    for load in ([bar(27, 1.0, 9), bar(28, 2.0, 9)], [bar(28, 3.0, 8), bar(26, 1.0, 8)], [bar(28, 4.0, 9)], [bar(28, 4.0, 9)]):
+        store.add_bars(spark.createDataFrame(load, schema), "a")
+    found = store.added_bars("a").collect()
+    assert sorted((r.date.day, r.close) for r in found) == [(26, 1.0), (27, 1.0), (28, 4.0)]
+    assert len({r.id for r in found}) == 3 and min(r.id for r in found) > top and store.added_bars("b").isEmpty()
+    assert store.marks().filter("ticker = 'NEWT'").first().last_date == dt.date(2024, 6, 28)
+
+
+def test_a_store_is_found_again_in_its_folder(spark, data_root, tmp_path):
+    src, first, second = os.path.join(data_root, "sf0.001"), str(tmp_path / "first"), str(tmp_path / "second")
+    labels = rows(runs.daily_run(spark, src, first, NOW), "ticker")
+    shutil.copytree(first, second)
+    again = Store(spark, src, second)
+    assert again.raw_bars().count() == Store(spark, src, first).raw_bars().count()
+    assert rows(runs.daily_run(spark, src, second, NOW), "ticker") == labels
+    assert again.snapshot("recommendations").count() == len(labels)
+
+
+@pytest.mark.parametrize("hour", [0, 9, 23])
+def test_repeated_loads_add_nothing_at_any_clock(spark, data_root, tmp_path, hour):
+    src, store_dir = os.path.join(data_root, "sf0.001"), str(tmp_path / "store")
+    stored = []
+    for _ in range(3):
+        runs.bar_ingest(spark, src, store_dir, now=dt.datetime(2024, 6, 29, hour))
+        stored.append(rows(Store(spark, src, store_dir).added_bars(), "id"))
+    assert stored[0] == stored[1] == stored[2] and stored[0]
+
+
+def test_a_stopped_weekly_run_can_be_repeated(spark, data_root, tmp_path, monkeypatch):
+    src, write = os.path.join(data_root, "sf0.001"), Store.replace_partitions
+    stores = [Store(spark, src, str(tmp_path / name)) for name in ("whole", "stopped")]
+    whole = rows(runs.weekly_run(spark, src, stores[0].store_dir, NOW), "ticker")
+    for last in ("weekly_changes", "window_params", "threshold_params", "outbox"):
+
+        def stopping(self, name, *args, **kwargs):
+            write(self, name, *args, **kwargs)
+            if name == last:
+                raise KeyboardInterrupt
+
+        monkeypatch.setattr(Store, "replace_partitions", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            runs.weekly_run(spark, src, stores[1].store_dir, NOW)
+    monkeypatch.undo()
+    for _ in range(2):
+        assert rows(runs.weekly_run(spark, src, stores[1].store_dir, NOW), "ticker") == whole != []
+    for name in ("window_params", "threshold_params"):
+        assert rows(stores[0].table(name), "ticker") == rows(stores[1].table(name), "ticker")
+    assert stores[0].outbox().count() == stores[1].outbox().count()
+
+
+def test_grid_refresh_scores_only_tickers_with_new_bars(spark, data_root, store_dir):
+    src = os.path.join(data_root, "sf0.01")
+    store, columns = Store(spark, src, store_dir), ["ticker", "window_size", "buy_threshold", "sell_threshold"]
+    since = store.raw_bars().agg(F.max("created_at")).first()[0] - dt.timedelta(days=2)
+    first = rows(runs.grid_refresh(spark, src, store_dir, since), *columns)
+    whole = store.table("grid_backtest")
+    due = {r[0] for r in first}
+    assert due == {r.ticker for r in store.raw_bars().filter(F.col("created_at") >= since).select("ticker").distinct().join(whole, "ticker", "left_semi").collect()}
+    assert 0 < len(due) < whole.select("ticker").distinct().count()
+    everything = rows(whole, *columns)
+    # Made-up stale scores of the tickers that are due.
+    stale = whole.filter(F.col("ticker").isin(list(due))).withColumn("buy_count", F.lit(-1).cast("long"))
+    store.replace_tickers("grid_backtest", stale, stale.select("ticker").distinct())
+    assert rows(runs.grid_refresh(spark, src, store_dir, since), *columns) == first
+    assert rows(store.table("grid_backtest"), *columns) == everything
+    assert runs.grid_refresh(spark, src, store_dir, dt.datetime(2100, 1, 1)).isEmpty()
+
+
+def test_coverage_adds_up_deliveries_in_any_order(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "odd")
+    landed = spark.read.parquet(os.path.join(src, "landed_bars.parquet"))
+    day = landed.withColumn("s", F.explode(F.array(F.lit("week"), F.lit("month")))).withColumn(
+        "start", F.when(F.col("s") == "week", F.trunc("date", "week")).otherwise(F.trunc("date", "month")))
+    exact = {(r.s, r.start): r for r in day.groupBy("s", "start").agg(
+        F.countDistinct("ticker").alias("tickers"), F.countDistinct("date").alias("days"), F.count("*").alias("rows")).collect()}
+    parts = {str(i): landed.filter(F.abs(F.hash("ticker", "date", "close")) % 3 == i) for i in range(3)}
+    found = []
+    for order in ("0120", "21"):
+        for name in order:
+            result = runs.feed_coverage_rollup(spark, src, str(tmp_path / order), parts[name], name)
+        found.append({(r.period, r.start): r for r in result.collect()})
+    assert found[0].keys() == exact.keys()
+    for key, r in found[0].items():
+        assert (r.days, r["rows"]) == (exact[key].days, exact[key]["rows"]) and abs(r.tickers - exact[key].tickers) <= 0.05 * exact[key].tickers
+    assert sum(r["rows"] for r in found[1].values()) < sum(r["rows"] for r in found[0].values())
+
+
+def test_repair_stores_late_and_revised_bars(spark, data_root, store_dir, tmp_path):
+    # Made-up delivery: the store lacks all bars of a day of the month, and some others come again with another close.
+    given, src = os.path.join(data_root, "odd"), str(tmp_path / "tables")
+    bars = spark.read.parquet(os.path.join(given, "price_bars.parquet"))
+    lacking, revised = F.dayofmonth("date") == 13, F.col("id") % 20 == 0
+    late = bars.filter(lacking | revised).withColumns({"close": F.col("close") * 1.5, "fetched_at": F.col("created_at") + F.expr("INTERVAL 1 DAY")})
+    landed = spark.read.parquet(os.path.join(given, "landed_bars.parquet"))
+    bars.filter(~lacking).coalesce(1).write.parquet(os.path.join(src, "price_bars.parquet"))
+    landed.unionByName(late.filter("fetched_at IS NOT NULL").select(*landed.columns)).write.parquet(os.path.join(src, "landed_bars.parquet"))
+    os.symlink(os.path.join(given, "watchlist.parquet"), os.path.join(src, "watchlist.parquet"))
+    first = runs.repair_bars(spark, src, store_dir)
+    assert_same(first, ingest.REPAIR_BARS_SQL, src, ["ticker", "date"])
+    assert {r.action for r in first.select("action").distinct().collect()} == {"insert", "replace", "keep"}
+    clean = clean_bars(Store(spark, src, store_dir).raw_bars())
+    assert first.select(*clean.columns).subtract(clean).isEmpty()
+    version = Store(spark, src, store_dir).bars_version()
+    again = runs.repair_bars(spark, src, store_dir)
+    assert again.filter("action != 'keep'").isEmpty() and again.select(*clean.columns).subtract(first.select(*clean.columns)).isEmpty()
+    assert Store(spark, src, store_dir).bars_version() == version
 
 
 def test_daily_run_works_on_a_created_store(spark, data_root, tmp_path):
@@ -224,10 +333,11 @@ def test_weekly_rerun_and_grid_follow_the_bars(spark, data_root, store_dir):
     first = rows(runs.weekly_run(spark, src, store_dir, NOW), "ticker")
     assert rows(runs.weekly_run(spark, src, store_dir, NOW), "ticker") == first
     store = Store(spark, src, store_dir)
-    assert store.covered("grid_backtest") == set(store.loads())
-    store.append_bars(store.raw_bars().limit(3), "more", F.lit("2024-06-29 09:00:00"))
+    assert store.is_current("grid_backtest")
+    store.add_bars(clean_bars(store.raw_bars(), keep_time=True).limit(3), "more")
+    assert not store.is_current("grid_backtest")
     runs.tune_windows(spark, src, store_dir, NOW)
-    assert "more" in store.covered("grid_backtest")
+    assert store.is_current("grid_backtest")
 
 
 def test_outbox_rerun_takes_new_parameters(spark, data_root, store_dir):
