@@ -177,8 +177,9 @@ class Store:
             new = held.unionByName(new)
         best = new.groupBy("ticker", "date", "month").agg(F.max(F.struct(*order, (-F.col("id")).alias("older"), "load")).alias("w"))
         columns = [f.name for f in SCHEMAS["price_bars"].fields if f.name not in ("id", "ticker", "date")]
-        self.replace_partitions(ADDED_BARS, best.select((-F.col("w.older")).alias("id"), "ticker", "date", *[f"w.{c}" for c in columns],
-                                                        "w.load", "month"), "month")
+        rows = best.select((-F.col("w.older")).alias("id"), "ticker", "date", *[f"w.{c}" for c in columns], "w.load", "month")
+        # One file a month, or several where a month is large: Spark splits such partitions.
+        self.replace_partitions(ADDED_BARS, rows.hint("rebalance", "month"), "month")
         return sum(r["count"] for r in months)
 
     def bars_version(self) -> str:
