@@ -35,6 +35,14 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title svg iframe object".split())
+#: Elements that can stand in head; any other one, or text, begins the body even without </head>.
+IN_HEAD = frozenset("head title meta link base script style template noscript".split())
+#: For tags whose elements may lack an end tag: the open elements that they end, and those beyond which they end none.
+_CELLS, _ROWS = {"td", "th"}, {"tr", "td", "th"}
+_PARTS = {"tbody", "thead", "tfoot"}
+ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+            "td": (_CELLS, {"tr", "table"}), "th": (_CELLS, {"tr", "table"}), "tr": (_ROWS, {"table"}),
+            **{part: (_PARTS | _ROWS, {"table"}) for part in _PARTS}, "option": ({"option"}, {"select"})}
 
 #: Pages that the labeller is fitted on, and the longest run of blocks that it reads of each of these.
 FIT_PAGES, FIT_BLOCKS = 500, 80
@@ -69,13 +77,35 @@ class _Blocks(HTMLParser):
             self.blocks.append(Block(path, text, min(1.0, self.links / len(text))))
         self.held, self.links = [], 0
 
+    def _end_head(self) -> None:
+        for at, (tag, _) in enumerate(self.open[:3]):
+            if tag == "head":
+                self._end_block()
+                del self.open[at:]
+                return
+
+    def _end_implied(self, tag: str) -> None:
+        ended, beyond = ENDED_BY[tag]
+        first = None
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] in beyond:
+                break
+            if self.open[at][0] in ended:
+                first = at
+        if first is not None:
+            del self.open[first:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in INLINE:
             self.held.append(" " if tag == "br" else "")
         else:
             self._end_block()
             while self.open and (self.open[-1][0] in INLINE or self.open[-1][0] == "p"):
                 self.open.pop()
+            if tag in ENDED_BY:
+                self._end_implied(tag)
         if tag not in EMPTY:
             named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
             self.open.append((tag, (tag, *re.findall(r"[^\W\d_]+", named))))
@@ -91,6 +121,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         self.held.append(data)
         if any(tag == "a" for tag, _ in self.open[-4:]):
             self.links += len(data.strip())

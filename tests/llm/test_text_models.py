@@ -111,3 +111,17 @@ def test_language_model_is_normalised_and_beats_word_counts(spark):
     assert found[900].n_tokens == found[901].n_tokens == 1 and found[902].n_known == 1 and found[0].train_tokens == 300 * 61
     follows = language_model.train(np.random.default_rng(1).integers(0, 9, (30, 30)).astype(float), 20)
     assert np.allclose((10**follows).sum(1), 1)
+
+
+def test_pages_without_optional_end_tags():
+    from barsignals.llm.page_text import blocks
+
+    page = "<html><head><title>Name</title><meta charset=utf-8>{}<article><p>One<p>Two<ul><li>a<li>b<ul><li>c</ul><li>d</ul><table><tr><td>1<td>2<tr><td>3</table></article>"
+    wanted = ["One", "Two", "a", "b", "c", "d", "1", "2", "3"]
+    for head in ("", "<body>", "</head><body>", "</head>"):
+        found = blocks(page.format(head))
+        assert [block.text for block in found] == wanted
+        assert max(sum(name == "li" for name in block.path) for block in found) == 2 and not any("head" in block.path for block in found)
+    assert [block.text for block in blocks("<head><title>T</title>Text <b>goes</b> on")] == ["Text goes on"]
+    many = blocks("<ul>" + "<li>item" * 5000)
+    assert len(many) == 5000 and len(many[-1].path) == 2
