@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions import cards
 from ..operators import backtest, params, portfolio
 from ..session import checkpoint_dir
+from ..sources.bars import history_period
 from . import inputs
 
 
@@ -158,7 +159,7 @@ def best_strategy(spark: SparkSession, base_dir: str) -> DataFrame:
 def comparison_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Markdown table of breakout and baseline returns with a verdict per ticker."""
     comp = _shared(strategy_comparison(spark, base_dir))
-    return cards.comparison_report(comp, portfolio.best_strategy(comp))
+    return cards.comparison_report(comp, portfolio.best_strategy(comp), history_period(inputs.clean(spark, base_dir, columns=())))
 
 
 def weekly_report(spark: SparkSession, base_dir: str, now=None) -> DataFrame:

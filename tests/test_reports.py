@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from barsignals.functions import cards
-from barsignals.operators import params
+from barsignals.operators import params, portfolio
 from barsignals.plans import daily, monthly, weekly
 
 
@@ -57,3 +57,23 @@ def test_text_payload_chunks_keep_every_line_in_order(spark, data_root):
     joined = "\n".join(json.loads(p.payload)["content"] for p in payloads)
     assert joined == "\n".join(text(lines))
     assert all(len(json.loads(p.payload)["content"].split("\n")) <= 7 + 1 for p in payloads)
+
+
+def test_reports_name_period_differences_and_dates(spark):
+    # Made-up results of two tickers.
+    comparison = spark.createDataFrame(
+        [("A", "Window 5-day", 5, 12.5, 10.0, -3.0, 4), ("A", "Window 8-day", 8, 9.0, 10.0, -2.0, 3), ("B", "Window 5-day", 5, -1.0, 2.25, -9.0, 1)],
+        "ticker string, strategy string, window_size int, return_pct double, biweekly_return_pct double, max_drawdown double, trade_count long")
+    best = portfolio.best_strategy(comparison)
+    assert [tuple(r) for r in best.orderBy("ticker").collect()] == [("A", 5, 12.5, 10.0, True), ("B", 5, -1.0, 2.25, False)]
+    period = spark.sql("SELECT DATE '2020-01-02' AS start_date, DATE '2024-06-28' AS end_date")
+    out = text(cards.comparison_report(comparison, best, period))
+    assert out[1] == "Prices from 2020-01-02 to 2024-06-28"
+    assert "| A | Window 5-day | 12.50% | 10.00% | +2.50% | -3.00% | 4 |" in out and len(out) == 5 + 3 + 2
+    settings = spark.sql("SELECT 'A' AS ticker, 30 AS window_size, 0.5D AS buy_threshold, 1.0D AS sell_threshold, TIMESTAMP_NTZ '2024-06-02 09:00:00' "
+                         "AS last_updated_window, '' AS change_reason_window, TIMESTAMP_NTZ '2024-05-05 09:00:00' AS last_updated_threshold")
+    changes = spark.createDataFrame([], "ticker string, old_window int, new_window int, reason string, old_buy_threshold double, "
+                                        "old_sell_threshold double, new_buy_threshold double, new_sell_threshold double")
+    out = text(cards.weekly_report(best, changes, changes, settings))
+    assert "- B: Window 5-day, -1.00% vs biweekly 2.25%, difference -3.25%" in out
+    assert out[-1].startswith("| A | 30 | 2024-06-02 | 0.5") and out[-1].endswith("| 2024-05-05 | N/A |")
