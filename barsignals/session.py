@@ -38,10 +38,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     A local session that names none gets a fresh local folder. On a cluster no executor could read
     what another wrote there, so that is an error.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
+    wanted, current = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir()
+    # Spark makes a new folder inside the given one each time it is set, so a folder in use is kept.
+    if current and (not wanted or wanted.rstrip("/") in current):
+        return current
+    if not wanted:
         if not spark.sparkContext.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        d = tempfile.mkdtemp(prefix="barsignals-ckpt-")
-    spark.sparkContext.setCheckpointDir(d)
-    return spark.sparkContext.getCheckpointDir() or d
+        wanted = tempfile.mkdtemp(prefix="barsignals-ckpt-")
+    spark.sparkContext.setCheckpointDir(wanted)
+    return spark.sparkContext.getCheckpointDir() or wanted

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barsignals.operators import portfolio
 from barsignals.plans import daily, monthly, runs
+from barsignals.session import checkpoint_dir
 from barsignals.sources import ingest
 from barsignals.sources.bars import clean_bars
 from barsignals.sources.store import Store
@@ -374,3 +375,7 @@ def test_dividends_are_paid_on_the_shares_of_the_day_before(spark, data_root):
         assert r.dca_shares == (before[-1] if before else 0) and r.dca_cash == r.dca_shares * r.dividend
     paid = bars.filter("dividends > 0").filter(F.col("ticker").isin(list(ledger))).count()
     assert len(flows) == 5 * paid > 0
+
+
+def test_the_checkpoint_folder_stays_the_same(spark):
+    assert len({checkpoint_dir(spark) for _ in range(200)}) == 1
