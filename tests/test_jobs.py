@@ -335,7 +335,7 @@ def test_weekly_rerun_and_grid_follow_the_bars(spark, data_root, store_dir):
     assert rows(runs.weekly_run(spark, src, store_dir, NOW), "ticker") == first
     store = Store(spark, src, store_dir)
     assert store.is_current("grid_backtest")
-    store.add_bars(clean_bars(store.raw_bars(), keep_time=True).limit(3), "more")
+    store.add_bars(clean_bars(store.table("price_bars"), keep_time=True).limit(3), "more")
     assert not store.is_current("grid_backtest")
     runs.tune_windows(spark, src, store_dir, NOW)
     assert store.is_current("grid_backtest")
