@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions import cards
-from ..operators import backtest, params, portfolio
+from ..operators import backtest, confidence, params, portfolio
 from ..session import checkpoint_dir
 from ..sources.bars import history_period
 from . import inputs
@@ -62,6 +62,11 @@ def best_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest.best_parameters(grid_backtest(spark, base_dir))
 
 
+def retuning_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each ticker's best backtest score could be luck: compared with the same signals on returns from other days."""
+    return confidence.retuning_confidence(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
+
+
 def current_window_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """The score the window retuning treats as current for each ticker."""
     return params.current_window_score(_grid(spark, base_dir), inputs.windows(spark, base_dir))
