@@ -35,8 +35,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that repeat no phrase of a benchmark item."""
-    hits = benchmark_leaks.benchmark_hits(docs, table(spark, folder, "benchmark"), carry=COLUMNS[1:])
+    """Documents that repeat no phrase of a benchmark item; null and empty texts stay.
+
+    Items shorter than a phrase are left out: a word or two that many texts use is no leak.
+    """
+    items = table(spark, folder, "benchmark").filter(F.size(benchmark_leaks.index_words(F.col("text"))) >= benchmark_leaks.WINDOW)
+    hits = benchmark_leaks.benchmark_hits(docs, items, carry=COLUMNS[1:])
     return hits.filter("n_hit = 0").select(*COLUMNS)
 
 
