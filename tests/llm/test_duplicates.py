@@ -112,3 +112,13 @@ def test_empty_tables_give_empty_results(spark, docs):
     items = spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates(none).count() == remove_repeats(none).count() == benchmark_hits(none, items).count() == 0
     assert benchmark_hits(docs, items).filter("n_hit > 0").count() == 0
+
+
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    # Made-up benchmark: one word, nothing, and a phrase of ten words.
+    phrase = "which of these ten words is the very last one"
+    items = [("a", "the"), ("b", None), ("c", phrase)]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, "the cat"), (2, f"the question: {phrase}?"), (3, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()} == {1, 3, 4}
