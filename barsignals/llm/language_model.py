@@ -1,17 +1,20 @@
 """Scores of texts under a log-bilinear language model trained with noise-contrastive estimation.
 
-The model predicts the class of a word from the word before it: each frequent word and the end of a text are classes of
-their own, all others share classes by their first two bytes. A context's vector, turned by a matrix, is multiplied with the vectors
-of all classes; the products are normalised over all classes at once. Within a shared class words follow their smoothed
-counts, so the probabilities of all texts add up to one.
-
-Everything the model learns comes from two sets of sums over all training texts: the count of each word, and how often
-each class follows each other one. The latter determine the noise-contrastive objective completely, so training needs no
-sampling and its cost does not depend on the size of the corpus.
+The last CONTEXT words before a word each have a vector; weighted by their distance and added up, they predict the word.
+Every frequent word has vectors of its own, as context and as prediction. How many do grows with the corpus. Rarer words
+share classes by their first two bytes and follow their smoothed counts within a class.
+
+The products of a prediction with the vectors of all units are normalised at once. A unit is a frequent word, a shared
+class or a group of less frequent words, whose members are normalised in a second product. So the probabilities of all
+texts add up to one, and the cost of a word grows with the square root of the vocabulary only.
+
+Training reads all training texts once, in rounds: each task starts from the same vectors and learns from its texts, and
+what the tasks changed is averaged. Observed words are told from noise words drawn by frequency.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,12 +26,20 @@ from pyspark.sql import functions as F
 from . import wordhash
 from .storage import remainder, saved, table
 
-#: Words that are classes of their own, and classes for the others.
-FREQUENT, SHARED = 800, 128
-#: Words whose counts every task holds; counts of rarer ones are joined.
+#: Classes for words without vectors of their own.
+SHARED = 64
+#: Words with vectors of their own: this many times the cube root of the number of training tokens, if seen often enough.
+#: A corpus of 100 TB (some 16e12 words) gives 2.5 million words, whose vectors take 0.7 GB in a task.
+GROWTH, LEAST_COUNT = 100, 5
+#: Words whose counts every task holds at least; counts of rarer ones are joined.
 COMMON = 1 << 17
 END = 1
-DIMENSIONS, NOISE, STEPS, RATE = 40, 20, 250, 0.05
+#: Words before a word that predict it, length of the vectors (the last number is a bias), and noise words for a batch of BATCH tokens.
+CONTEXT, WIDTH, NOISE, BATCH = 3, 32, 64, 1024
+#: Rounds of training, least steps on a slice of texts (small ones are read again), and the rate of learning.
+ROUNDS, STEPS, RATE = 3, 20, 0.1
+#: Rows of the model that are averaged together.
+BLOCK = 1024
 #: Words gathered before a task passes their counts on.
 GATHER = 1 << 22
 
@@ -73,19 +84,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """The common words in hash order, with count and class; `total` of shared classes is their count with smoothing."""
+    """The common words in hash order, with count and class; `total` of shared classes is their count with smoothing.
+
+    Classes are the shared ones, the end, and then one for each word with vectors of its own, by falling count `own`.
+    """
 
     word: np.ndarray
     count: np.ndarray
     kind: np.ndarray
     total: np.ndarray
+    own: np.ndarray
     tokens: int
     distinct: int
 
-    @property
-    def classes(self) -> int:
-        return SHARED + 1 + FREQUENT
-
     def look_up(self, hashes: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class and count of each token; the count is -1 if the word is not common."""
         if not len(self.word):
@@ -96,71 +107,163 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """The COMMON most frequent words and the sums over all words that smoothing needs."""
-    top = counts.orderBy(F.desc("count"), "word").limit(COMMON).toArrow()
+    """The most frequent words and the sums over all words that smoothing needs."""
+    sums = counts.agg(F.sum("count"), F.count("*")).first()
+    wanted = int(GROWTH * np.cbrt(sums[0] or 0))
+    top = counts.orderBy(F.desc("count"), "word").limit(max(COMMON, wanted + 1)).toArrow()
     word, count = np.asarray(top["word"]).view(np.uint64), np.asarray(top["count"])
     shared = np.asarray(top["shared"])
     rank = np.cumsum(word != END) - 1
-    own = (word != END) & (rank < FREQUENT)
+    own = (word != END) & (rank < wanted) & (count >= LEAST_COUNT)
     kind = np.where(own, SHARED + 1 + rank, -1)
     total = np.ones(SHARED + 1)
     for row in counts.groupBy("shared").agg(F.sum(F.col("count") + 1).alias("total")).collect():
         total[row["shared"]] += row["total"]
     np.subtract.at(total, shared[own], count[own] + 1)
-    sums = counts.agg(F.sum("count"), F.count("*")).first()
     order = np.argsort(word)
-    return Vocabulary(word[order], count[order], kind[order], total, sums[0] or 0, sums[1])
+    return Vocabulary(word[order], count[order], kind[order], total, count[own], sums[0] or 0, sums[1])
 
 
-def class_pairs(docs: DataFrame, known: Vocabulary) -> np.ndarray:
-    """How often each class (column) follows each other one (row) in all texts; a text begins after an end."""
-    size, shared_known = known.classes, docs.sparkSession.sparkContext.broadcast(known)
+def contexts(kind: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Classes of the CONTEXT tokens before each one, nearest first; before a text there are only ends."""
+    place = np.arange(len(kind)) - np.searchsorted(rows, rows)
+    return np.stack([np.where(place >= d, np.roll(kind, d), SHARED) for d in range(1, CONTEXT + 1)], axis=1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for _, words in wordhash.slices(batch, "text", lower=True):
-                hashes, shared, _ = _tokens(words)
-                kind = shared_known.value.look_up(hashes, shared)[0]
-                pairs += np.bincount(np.concatenate(([SHARED], kind[:-1])) * size + kind, minlength=size * size)
-        some = np.flatnonzero(pairs)
-        yield pa.record_batch({"pair": some, "count": pairs[some]})
 
-    found = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "pair long, count long")
-    found = found.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    pairs = np.zeros(size * size)
-    pairs[np.asarray(found["pair"])] = np.asarray(found["count"])
-    return pairs.reshape(size, size)
+class LogBilinear:
+    """Vectors of all classes as context, of all units and of the members of groups as predictions, and of the distances.
 
-
-def train(pairs: np.ndarray, steps: int = STEPS) -> np.ndarray:
-    """Normalised log10 probabilities of every class after every other one.
-
-    Noise-contrastive estimation: the model learns to tell each observed class from NOISE classes drawn by frequency.
+    All are rows of one table. The last column is a bias, added to the logarithm of a class's frequency.
     """
-    rng = np.random.default_rng(7)
-    size, seen = len(pairs), pairs.sum(1, keepdims=True)
-    noise = (pairs.sum(0) + 1) / (pairs.sum() + size)
-    context, target = (rng.normal(0, 0.1, (size, DIMENSIONS)).astype(np.float32) for _ in range(2))
-    values = [context, target, np.eye(DIMENSIONS, dtype=np.float32), np.log(noise).astype(np.float32)]
-    drift, spread = [[np.zeros_like(v) for v in values] for _ in range(2)]
-    scale = 1 / np.sqrt(seen + 1) / np.sqrt(pairs.sum() + 1)
-    real, false = (pairs * scale).astype(np.float32), (NOISE * seen * noise * scale).astype(np.float32)
-    border = np.log(NOISE * noise).astype(np.float32)
-    for step in range(1, steps + 1):
-        context, target, turn, bias = values
-        predicted = context @ turn
-        chance = 1 / (1 + np.exp(-np.clip(predicted @ target.T + bias - border, -30, 30)))
-        pull = real * (1 - chance) - false * chance
-        slopes = [pull @ target @ turn.T, pull.T @ predicted, context.T @ (pull @ target), pull.sum(0)]
-        for value, slope, d, s in zip(values, slopes, drift, spread):
-            d += 0.1 * (slope - d)
-            s += 0.01 * (slope * slope - s)
-            value += RATE * (1 - step / (steps + 1)) * (d / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
-    context, target, turn, bias = (v.astype(np.float64) for v in values)
-    scores = context @ turn @ target.T + bias
-    scores -= scores.max(1, keepdims=True)
-    return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
+
+    def __init__(self, known: Vocabulary):
+        mass = np.concatenate((known.total, known.own)).astype(float)
+        self.group = max(1, int(np.sqrt(len(known.own))))
+        #: The first class that is a member of a group.
+        self.first = SHARED + 1 + min(len(known.own), 2 * self.group)
+        starts = np.concatenate((np.arange(self.first), np.arange(self.first, len(mass), self.group)))
+        unit = np.add.reduceat(mass, starts)
+        self.units, self.members = len(mass), len(mass) + len(unit)
+        self.distances = self.members + len(mass) - self.first
+        self.frequency = [np.log(m / m.sum()).astype(np.float32) for m in (unit, mass[self.first :])]
+        self.sums = [np.cumsum(np.exp(f)) for f in self.frequency]
+        self.table = np.zeros((self.distances + CONTEXT, WIDTH), np.float32)
+        self.table[: self.units, :-1] = np.random.default_rng(7).normal(0, 0.1, (self.units, WIDTH - 1))
+        self.table[self.distances :] = 1
+
+    def unit(self, kind: np.ndarray) -> np.ndarray:
+        return np.where(kind < self.first, kind, self.first + (kind - self.first) // self.group)
+
+    def predict(self, vectors: np.ndarray) -> np.ndarray:
+        """Sum of a context's vectors, weighted by distance, and a one for the bias."""
+        found = np.einsum("bkd,kd->bd", vectors, self.table[self.distances :])
+        found[:, -1] = 1
+        return found
+
+    def learn(self, context: np.ndarray, kind: np.ndarray, spread: np.ndarray, rng: np.random.Generator) -> None:
+        """One step of noise-contrastive estimation; `spread` sums the squared slopes of each row."""
+        vectors = self.table[context]
+        predicted, rows, slopes = self.predict(vectors), [], []
+        back = np.zeros_like(predicted)
+        inner = np.flatnonzero(kind >= self.first)
+        for base, sums, chosen, target in (
+            (self.units, self.sums[0], slice(None), self.unit(kind)),
+            (self.members, self.sums[1], inner, kind[inner] - self.first),
+        ):
+            if not len(target):
+                continue
+            mine = predicted[chosen]
+            noise = np.minimum(np.searchsorted(sums, rng.random(NOISE)), len(sums) - 1)
+            real, false = self.table[base + target], self.table[base + noise]
+            chance = lambda score: 1 / (1 + NOISE * np.exp(-np.clip(score, -30, 30)))
+            pull = 1 - chance(np.einsum("bd,bd->b", mine, real))[:, None]
+            push = chance(mine @ false.T)
+            back[chosen] += pull * real - push @ false
+            rows += [base + target, base + noise]
+            slopes += [pull * mine, -push.T @ mine]
+        back[:, -1] = 0
+        rows += [context.ravel(), self.distances + np.arange(CONTEXT)]
+        slopes += [(back[:, None] * self.table[self.distances :]).reshape(-1, WIDTH), np.einsum("bd,bkd->kd", back, vectors)]
+        rows, slopes = np.concatenate(rows), np.concatenate(slopes)
+        order = np.argsort(rows)
+        rows = rows[order]
+        at = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+        slope, changed = np.add.reduceat(slopes[order], at), rows[at]
+        spread[changed] += np.einsum("rd,rd->r", slope, slope) / WIDTH
+        self.table[changed] += slope * (RATE / np.sqrt(spread[changed, None]))
+
+    def log_chances(self, context: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        """Normalised log10 probability of each class after its context."""
+        found, unit = np.empty(len(kind)), self.unit(kind)
+        predicted = np.concatenate([self.predict(self.table[context[at : at + BATCH]]) for at in range(0, len(kind), BATCH)])
+        outputs = self.table[self.units : self.distances].copy()
+        outputs[:, -1] += np.concatenate(self.frequency)
+        units = len(self.frequency[0])
+        for at in range(0, len(kind), BATCH):
+            part = slice(at, at + BATCH)
+            found[part] = _normalised(predicted[part], outputs[:units], unit[part])
+        inner = np.flatnonzero(kind >= self.first)
+        inner = inner[np.argsort(unit[inner], kind="stable")]
+        for chosen in np.split(inner, np.flatnonzero(np.diff(unit[inner])) + 1) if len(inner) else ():
+            low = (unit[chosen[0]] - self.first) * self.group
+            members = outputs[units + low : units + low + self.group]
+            for at in range(0, len(chosen), BATCH):
+                part = chosen[at : at + BATCH]
+                found[part] += _normalised(predicted[part], members, kind[part] - self.first - low)
+        return found / np.log(10)
+
+
+def _normalised(predicted: np.ndarray, outputs: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log probability of each target among all outputs."""
+    scores = predicted @ outputs.T
+    if np.abs(scores).max() > 60:
+        scores -= scores.max(1, keepdims=True)
+    chosen = scores[np.arange(len(target)), target]
+    return chosen - np.log(np.exp(scores, out=scores).sum(1))
+
+
+def _average(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean change of each row of a block over the tasks that changed it."""
+    total, seen = np.zeros((BLOCK, WIDTH), np.float32), np.zeros((BLOCK, 1), np.float32)
+    for part in parts:
+        for rows, change in zip(part["rows"], part["change"]):
+            rows = np.frombuffer(rows.as_buffer(), np.int16)
+            total[rows] += np.frombuffer(change.as_buffer(), np.float16).reshape(len(rows), -1)
+            seen[rows] += 1
+    yield pa.record_batch({"block": pa.array([key[0].as_py()], pa.int32()), "change": [(total / np.maximum(seen, 1)).tobytes()]})
+
+
+def train(docs: DataFrame, known: Vocabulary) -> LogBilinear:
+    """Learn from all texts, each read in one of ROUNDS rounds."""
+    model, spark = LogBilinear(known), docs.sparkSession
+    shared_known = spark.sparkContext.broadcast(known)
+    for turn in range(ROUNDS):
+        shared_model = spark.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model, rng = copy.deepcopy(shared_model.value), np.random.default_rng(turn)
+            before, spread = model.table.copy(), np.full(len(model.table), 1.0, np.float32)
+            for batch in batches:
+                for _, words in wordhash.slices(batch, "text", lower=True):
+                    hashes, shared, rows = _tokens(words)
+                    kind = shared_known.value.look_up(hashes, shared)[0]
+                    context = contexts(kind, rows)
+                    cuts = np.array_split(rng.permutation(len(kind)), -(-len(kind) // BATCH))
+                    for step in range(max(STEPS, len(cuts))):
+                        chosen = cuts[step % len(cuts)]
+                        model.learn(context[chosen], kind[chosen], spread, rng)
+            changed = np.flatnonzero((model.table != before).any(1))
+            for rows in np.split(changed, np.flatnonzero(np.diff(changed // BLOCK)) + 1) if len(changed) else ():
+                change = (model.table[rows] - before[rows]).astype(np.float16)
+                yield pa.record_batch({"block": pa.array([rows[0] // BLOCK], pa.int32()),
+                                       "rows": [(rows % BLOCK).astype(np.int16).tobytes()], "change": [change.tobytes()]})
+
+        texts = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn).select(F.col("text").cast("binary").alias("text"))
+        changes = texts.mapInArrow(learn, "block int, rows binary, change binary").groupBy("block").applyInArrow(_average, "block int, change binary")
+        for block, change in changes.collect():
+            part = model.table[block * BLOCK : (block + 1) * BLOCK]
+            part += np.frombuffer(change, np.float32).reshape(BLOCK, -1)[: len(part)]
+    return model
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -173,18 +276,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     learned = docs.filter(training)
     counts = saved(word_counts(learned))
     known = vocabulary(counts)
-    follows = train(class_pairs(learned, known)).astype(np.float32)
-    shared_model = docs.sparkSession.sparkContext.broadcast((known, follows))
+    shared_model = docs.sparkSession.sparkContext.broadcast((known, train(learned, known)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, follows = shared_model.value
+        known, model = shared_model.value
         for batch in batches:
             for part, words in wordhash.slices(batch, "text", lower=True):
                 hashes, shared, rows = _tokens(words)
                 kind, count = known.look_up(hashes, shared)
                 common, inner = count >= 0, kind < SHARED
                 weight = np.log10(np.maximum(count, 0) + 1.0)
-                chance = follows[np.concatenate(([SHARED], kind[:-1])), kind].astype(np.float64)
+                chance = model.log_chances(contexts(kind, rows), kind)
                 chance += np.where(inner, np.where(common, weight, 0) - np.log10(known.total[np.minimum(kind, SHARED)]), 0)
                 add = lambda values: np.bincount(rows, values, len(part))
                 ends = np.concatenate(([0], np.cumsum(add(~common)))).astype(np.int32)

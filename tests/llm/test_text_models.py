@@ -1,7 +1,9 @@
 """Toxicity, page text, token counts and language model on small made-up inputs."""
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -109,8 +111,38 @@ def test_language_model_is_normalised_and_beats_word_counts(spark):
     held_out = [found[i] for i in range(300, 400)]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 1000
     assert found[900].n_tokens == found[901].n_tokens == 1 and found[902].n_known == 1 and found[0].train_tokens == 300 * 61
-    follows = language_model.train(np.random.default_rng(1).integers(0, 9, (30, 30)).astype(float), 20)
-    assert np.allclose((10**follows).sum(1), 1)
+    counts = Counter(word for i, text in rows[:300] for word in [*text.split(), None])
+    base = lambda text: sum(math.log10((counts[w] + 1) / (300 * 61 + len(counts) + 1)) for w in [*text.split(), None])
+    assert all(abs(found[i].base_score - base(text or "")) < 1e-6 for i, text in rows)
+
+
+def test_language_model_chances_of_all_words_add_up_to_one():
+    own = np.sort(np.random.default_rng(1).integers(5, 900, 1000))[::-1]
+    none = np.empty(0, np.int64)
+    known = language_model.Vocabulary(none.view(np.uint64), none, none, np.full(language_model.SHARED + 1, 50.0), own, 10**6, 2000)
+    model = language_model.LogBilinear(known)
+    classes, rng = np.arange(model.units), np.random.default_rng(2)
+    spread = np.ones(len(model.table), np.float32)
+    for _ in range(20):
+        model.learn(rng.integers(0, model.units, (200, language_model.CONTEXT)), rng.integers(0, model.units, 200), spread, rng)
+    for context in ([3, 900, 70], [language_model.SHARED] * 3):
+        chances = 10 ** model.log_chances(np.tile(context, (len(classes), 1)), classes)
+        assert abs(chances.sum() - 1) < 1e-4 and chances.std() > 0
+
+
+def test_language_model_without_texts(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert language_model.score_texts(none, F.lit(True)).count() == 0
+    row = language_model.score_texts(spark.createDataFrame([(1, "a b")], none.schema), F.lit(False)).first()
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0) and row.score < 0
+
+
+def test_language_model_vocabulary_grows_with_the_corpus(spark):
+    def words(tokens):
+        counts = spark.range(20_000).selectExpr("id + 2 AS word", "0 AS shared", f"{tokens} div 20000 AS count")
+        return len(language_model.vocabulary(counts).own)
+
+    assert words(20_000 * 8) == 5428 and words(20_000 * 64) == 10857
 
 
 def test_pages_without_optional_end_tags():
