@@ -138,9 +138,10 @@ class LogBilinear:
 
     def __init__(self, known: Vocabulary):
         mass = np.concatenate((known.total, known.own)).astype(float)
-        self.group = max(1, int(np.sqrt(len(known.own))))
+        side = int(np.sqrt(len(known.own)))
+        self.group = max(1, 2 * side)
         #: The first class that is a member of a group.
-        self.first = SHARED + 1 + min(len(known.own), 2 * self.group)
+        self.first = SHARED + 1 + side
         starts = np.concatenate((np.arange(self.first), np.arange(self.first, len(mass), self.group)))
         unit = np.add.reduceat(mass, starts)
         self.units, self.members = len(mass), len(mass) + len(unit)
