@@ -29,8 +29,8 @@ STEM_LENGTHS, FAMILY = range(3, 8), 5
 EDIT_LENGTH = 4
 #: Words before and after a hit that tell its use.
 CONTEXT = 8
-#: What a hit counts if it is misspelled, and if the text quotes it.
-NEAR, QUOTED = 0.6, 0.2
+#: What a hit counts if it is misspelled (nearly all, as spellings that clean texts use are no hits), and if the text quotes it.
+NEAR, QUOTED = 0.95, 0.2
 THRESHOLD = 0.7
 #: Words and moves of the automaton that a task remembers before it starts afresh.
 MEMORY = 50_000

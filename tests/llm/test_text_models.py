@@ -48,9 +48,9 @@ def test_toxicity_finds_terms_misspellings_and_quotes(spark):
     lexicon = toxicity.Lexicon(model.words, model.stems)
     assert lexicon["grobblenok"][1] and not lexicon["groblenok"][1] and lexicon["grblnok"] is None and lexicon["word001"] is None
     assert lexicon.evidence("a grobblenok b") > lexicon.evidence("a groblenok b") > lexicon.evidence('he "grobblenok b" c') > 0
-    cases = spark.createDataFrame([("you flimzard!",), ("word001",), ("",), (None,)], "text string")
+    cases = spark.createDataFrame([("you flimzard!",), ("you flimzzard!",), ("word001",), ("",), (None,)], "text string")
     scores = [r[0] for r in cases.select(toxicity.toxicity(model, F.col("text"))).collect()]
-    assert scores[0] >= toxicity.THRESHOLD > max(scores[1:]) and scores[2] == scores[3]
+    assert min(scores[:2]) >= toxicity.THRESHOLD > max(scores[2:]) and scores[3] == scores[4]
     assert toxicity.fit(docs.limit(0), labels.limit(0)).words == {}
 
 
