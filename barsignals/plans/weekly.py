@@ -127,7 +127,7 @@ def backtest_alerts(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
 
 def strategy_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Breakout trading on five windows against buying every two weeks, per ticker."""
-    return portfolio.strategy_comparison(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
+    return portfolio.strategy_comparison(inputs.histories(spark, base_dir))
 
 
 def dca_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
