@@ -143,7 +143,7 @@ def breakout_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dividend_cash_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dividends that breakout trading and buying every two weeks would have received."""
-    return portfolio.dividend_cash_flows(inputs.clean(spark, base_dir, columns=("close", "dividends")))
+    return portfolio.dividend_cash_flows(inputs.histories(spark, base_dir, ("close", "dividends")))
 
 
 def deposit_alignment(spark: SparkSession, base_dir: str) -> DataFrame:

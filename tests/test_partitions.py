@@ -36,6 +36,7 @@ def partitions_of_bars(monkeypatch, module, operator, call):
 @pytest.mark.parametrize("module, operator, query", [
     (portfolio, "strategy_comparison", weekly.strategy_comparison),
     (portfolio, "strategy_comparison", runs.strategy_comparison),
+    (portfolio, "dividend_cash_flows", weekly.dividend_cash_flows),
 ])
 def test_histories_come_in_bounded_partitions(spark, folder, monkeypatch, module, operator, query):
     want = sorted(map(str, query(spark, folder).collect()))
