@@ -39,7 +39,7 @@ def signal_return_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def signal_return_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles of the 14-bar return after each side's signals."""
-    return backtest.signal_return_quantiles(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
+    return backtest.signal_return_quantiles(inputs.histories(spark, base_dir))
 
 
 def forward_returns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 
 from barsignals import config
-from barsignals.operators import portfolio
+from barsignals.operators import backtest, portfolio
 from barsignals.plans import runs, weekly
 
-BARS, TICKERS = 60, 40
+BARS, TICKERS = 200, 12
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,7 @@ def partitions_of_bars(monkeypatch, module, operator, call):
     (portfolio, "strategy_comparison", weekly.strategy_comparison),
     (portfolio, "strategy_comparison", runs.strategy_comparison),
     (portfolio, "dividend_cash_flows", weekly.dividend_cash_flows),
+    (backtest, "signal_return_quantiles", weekly.signal_return_quantiles),
 ])
 def test_histories_come_in_bounded_partitions(spark, folder, monkeypatch, module, operator, query):
     want = sorted(map(str, query(spark, folder).collect()))
