@@ -7,6 +7,7 @@ import pytest
 from barsignals import config
 from barsignals.operators import backtest, portfolio
 from barsignals.plans import runs, weekly
+from barsignals.sources.tables import SCHEMAS
 
 BARS, TICKERS = 200, 12
 
@@ -16,10 +17,12 @@ def folder(spark, tmp_path_factory):
     """Made-up bars of 40 tickers with a dividend every 20 bars, and a window for every second ticker."""
     path = str(tmp_path_factory.mktemp("bars"))
     day = lambda i: dt.date(2020, 1, 1) + dt.timedelta(days=i + i // 5 * 2)
-    rows = [(k * BARS + i, f"T{k}", day(i), 50.0 + (i * 7 + k) % 23, 0.5 if i % 20 == 9 else 0.0) for k in range(TICKERS) for i in range(BARS)]
+    rows = [(k * BARS + i, f"T{k}", day(i), 50.0 + (i * i * 7 + k * 13) % 101 / 4, 0.5 if i % 20 == 9 else 0.0) for k in range(TICKERS) for i in range(BARS)]
     spark.createDataFrame(rows, "id long, ticker string, date date, close double, dividends double").write.parquet(f"{path}/price_bars.parquet")
     windows = [(f"T{k}", 10 + k) for k in range(0, TICKERS, 2)]
     spark.createDataFrame(windows, "ticker string, window_size int").write.parquet(f"{path}/window_params.parquet")
+    for name in ("landed_bars", "watchlist", "threshold_params"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{path}/{name}.parquet")
     return path
 
 
@@ -37,6 +40,7 @@ def partitions_of_bars(monkeypatch, module, operator, call):
     (portfolio, "strategy_comparison", weekly.strategy_comparison),
     (portfolio, "strategy_comparison", runs.strategy_comparison),
     (portfolio, "dividend_cash_flows", weekly.dividend_cash_flows),
+    (portfolio, "strategy_comparison", runs.weekly_run),
     (backtest, "signal_return_quantiles", weekly.signal_return_quantiles),
 ])
 def test_histories_come_in_bounded_partitions(spark, folder, monkeypatch, module, operator, query):
