@@ -145,15 +145,21 @@ def recommendation_backfill(bars: DataFrame, windows: DataFrame | None, widest:
     b = b.select("ticker", "date", "close", "t", F.inline(events)).withColumn("n", F.col("t") - gone).filter("out = 0 AND n > 0")
     levels = (widest or widest_window(windows, default_window)).bit_length()
     b = _blocks(b, levels, by_date).withColumn("level", F.floor(F.log2(F.col("n") + 0.5)).cast("int"))
-    b = b.select("ticker", "date", "close", "t", "level", (F.col("t") - F.col("n") + F.expr("shiftleft(1, level)")).alias("other"),
-                 F.array(*[f"lo_{k}" for k in range(levels)]).alias("lows"), F.array(*[f"hi_{k}" for k in range(levels)]).alias("highs"))
-    other = b.select("ticker", F.col("t").alias("other"), F.col("lows").alias("other_lows"), F.col("highs").alias("other_highs"))
-    profile = PROFILES["live"]
+    lows, highs = F.array(*[f"lo_{k}" for k in range(levels)]), F.array(*[f"hi_{k}" for k in range(levels)])
+    # A range is its last 2**level bars and its first ones. The blocks of the bar where these end come along in the order of the
+    # bars' numbers: each bar tells its own under its number, and asks under the number of that bar.
+    asked = (F.col("t") - F.col("n") + F.expr("shiftleft(1, level)")).cast("int")
+    turns = F.array(F.struct(F.col("t").alias("at"), F.lit(0).alias("asks"), lows.alias("lows"), highs.alias("highs")),
+                    F.struct(asked.alias("at"), F.lit(1).alias("asks"), F.lit(None).alias("lows"), F.lit(None).alias("highs")))
     at = F.col("level")
-    staged = b.join(other, ["ticker", "other"]).select(
+    b = b.select("ticker", "date", "close", "level", F.get(lows, at).alias("lo"), F.get(highs, at).alias("hi"), F.inline(turns))
+    so_far = Window.partitionBy("ticker").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumns({"lows": F.last("lows", True).over(so_far), "highs": F.last("highs", True).over(so_far)})
+    profile = PROFILES["live"]
+    staged = b.filter("asks = 1 AND ticker IS NOT NULL").select(
         "ticker", "date", "close",
-        F.least(F.get("lows", at), F.get("other_lows", at)).alias("exploration_min"),
-        F.greatest(F.get("highs", at), F.get("other_highs", at)).alias("exploration_max"),
+        F.least("lo", F.get("lows", at)).alias("exploration_min"),
+        F.greatest("hi", F.get("highs", at)).alias("exploration_max"),
     )
     lo, hi = F.col("exploration_min"), F.col("exploration_max")
     staged = staged.select(

@@ -12,7 +12,7 @@ from . import inputs
 
 def recommendation_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live labels as of every past trading date."""
-    return history.recommendation_backfill(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY),
+    return history.recommendation_backfill(inputs.histories(spark, base_dir),
                                            inputs.windows(spark, base_dir))
 
 
@@ -23,14 +23,14 @@ def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def band_signal_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bar where the stored parameters give a band buy or sell signal."""
-    return history.band_signal_log(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY),
+    return history.band_signal_log(inputs.histories(spark, base_dir),
                                    inputs.windows(spark, base_dir),
                                    inputs.thresholds(spark, base_dir))
 
 
 def walk_forward_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each year: the best combination on prior bars and its score on that year."""
-    return history.walk_forward_tuning(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
+    return history.walk_forward_tuning(inputs.histories(spark, base_dir))
 
 
 def label_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,5 +50,5 @@ def threshold_drift(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
 
 def retuning_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether past automated threshold changes scored better than the pairs they replaced."""
-    return review.retuning_review(read_table(spark, base_dir, "threshold_log"), inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY),
+    return review.retuning_review(read_table(spark, base_dir, "threshold_log"), inputs.histories(spark, base_dir),
                                   inputs.windows(spark, base_dir))

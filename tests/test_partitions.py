@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from barsignals import config
-from barsignals.operators import backtest, portfolio
+from barsignals.operators import backtest, history, portfolio
+from barsignals.plans import history as history_plans
 from barsignals.plans import runs, weekly
 from barsignals.sources.tables import SCHEMAS
 
@@ -41,6 +42,7 @@ def partitions_of_bars(monkeypatch, module, operator, call):
     (portfolio, "strategy_comparison", runs.strategy_comparison),
     (portfolio, "dividend_cash_flows", weekly.dividend_cash_flows),
     (portfolio, "strategy_comparison", runs.weekly_run),
+    (history, "recommendation_backfill", history_plans.recommendation_backfill),
     (backtest, "signal_return_quantiles", weekly.signal_return_quantiles),
 ])
 def test_histories_come_in_bounded_partitions(spark, folder, monkeypatch, module, operator, query):
