@@ -132,12 +132,12 @@ def strategy_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dca_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily ledger of buying every two weeks, per ticker."""
-    return portfolio.dca_ledger(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
+    return portfolio.dca_ledger(inputs.histories(spark, base_dir))
 
 
 def breakout_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily ledger of breakout trading per ticker and window."""
-    bars = inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY)
+    bars = inputs.histories(spark, base_dir)
     return portfolio.breakout_ledger(bars).select(*portfolio.LEDGER_COLUMNS)
 
 

@@ -42,6 +42,7 @@ def partitions_of_bars(monkeypatch, module, operator, call):
     (portfolio, "strategy_comparison", runs.strategy_comparison),
     (portfolio, "dividend_cash_flows", weekly.dividend_cash_flows),
     (portfolio, "strategy_comparison", runs.weekly_run),
+    (portfolio, "breakout_ledger", weekly.breakout_ledger),
     (history, "recommendation_backfill", history_plans.recommendation_backfill),
     (backtest, "signal_return_quantiles", weekly.signal_return_quantiles),
 ])
