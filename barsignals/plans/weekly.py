@@ -19,22 +19,22 @@ def _shared(df: DataFrame) -> DataFrame:
 
 
 def _grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _shared(backtest.grid_backtest(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY)))
+    return _shared(backtest.grid_backtest(inputs.histories(spark, base_dir)))
 
 
 def grid_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """150 scored channel-band combinations per ticker with enough history."""
-    return backtest.grid_backtest(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
+    return backtest.grid_backtest(inputs.histories(spark, base_dir))
 
 
 def horizon_grid_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The grid scored at every forward horizon (1, 3, 5, 10 and 14 bars)."""
-    return backtest.horizon_grid_backtest(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
+    return backtest.horizon_grid_backtest(inputs.histories(spark, base_dir))
 
 
 def signal_return_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean forward return and hit rate after each side's signals, per combination and horizon."""
-    return backtest.signal_return_profile(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
+    return backtest.signal_return_profile(inputs.histories(spark, base_dir))
 
 
 def signal_return_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,12 +44,12 @@ def signal_return_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forward_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per clean bar: forward percent returns over 1, 3, 5, 10 and 14 bars."""
-    return backtest.forward_returns(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
+    return backtest.forward_returns(inputs.histories(spark, base_dir))
 
 
 def price_channels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per clean bar and window: min and max of the previous closes."""
-    return backtest.price_channels(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
+    return backtest.price_channels(inputs.histories(spark, base_dir))
 
 
 def parameter_sensitivity(spark: SparkSession, base_dir: str, fill_zero: bool = False) -> DataFrame:
@@ -64,7 +64,7 @@ def best_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def retuning_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each ticker's best backtest score could be luck: compared with the same signals on returns from other days."""
-    return confidence.retuning_confidence(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
+    return confidence.retuning_confidence(inputs.histories(spark, base_dir))
 
 
 def current_window_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def dividend_cash_flows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def deposit_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which bar each two-week deposit lands on (a forward as-of join)."""
-    return portfolio.deposit_alignment(inputs.clean(spark, base_dir, columns=inputs.CLOSE_ONLY))
+    return portfolio.deposit_alignment(inputs.histories(spark, base_dir))
 
 
 def strategy_returns(spark: SparkSession, base_dir: str) -> DataFrame:

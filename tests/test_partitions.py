@@ -43,6 +43,7 @@ def partitions_of_bars(monkeypatch, module, operator, call):
     (portfolio, "dividend_cash_flows", weekly.dividend_cash_flows),
     (portfolio, "strategy_comparison", runs.weekly_run),
     (portfolio, "breakout_ledger", weekly.breakout_ledger),
+    (backtest, "grid_backtest", weekly.weekly_report),
     (history, "recommendation_backfill", history_plans.recommendation_backfill),
     (backtest, "signal_return_quantiles", weekly.signal_return_quantiles),
 ])
