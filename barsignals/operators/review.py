@@ -108,14 +108,14 @@ def allocation_backtest(backfill: DataFrame, capital: float = config.INITIAL_CAP
 
     `backfill` holds the labels of every past date. Only BUY labels are held, from a date's close to the ticker's next one;
     weights above 1 in total are scaled down to it, the rest is cash. Labels are reduced to one row per date before values are
-    multiplied up, so the last step handles no more rows than there are trading days.
+    multiplied up, so the last step handles no more rows than there are trading days, and the labels of a date need not meet in one task.
     """
     bars = Window.partitionBy("ticker").orderBy("date")
     gain = F.coalesce(F.lead("close").over(bars) / F.col("close") - F.lit(1.0), F.lit(0.0))
     scored = backfill.select("date", gain.alias("gain"), confidence_score().alias("confidence_score"), (label_side() == "BUY").alias("held"))
     top = scored.groupBy("date").agg(F.max("confidence_score").alias("top"))
     weight = F.when(F.col("held"), allocation_pct(F.col("top")) / F.lit(100.0)).otherwise(F.lit(0.0))
-    weighted = scored.join(top, "date").select("date", "gain", weight.alias("weight"))
+    weighted = scored.join(F.broadcast(top), "date").select("date", "gain", weight.alias("weight"))
     total = F.sum("weight")
     daily = weighted.groupBy("date").agg(
         F.count_if(F.col("weight") > 0).alias("positions"), (F.least(total, F.lit(1.0)) * 100).alias("invested_pct"),
