@@ -47,6 +47,7 @@ def partitions_of_bars(monkeypatch, module, operator, call):
     (backtest, "grid_backtest", weekly.weekly_report),
     (history, "recommendation_backfill", history_plans.recommendation_backfill),
     (history, "recommendation_backfill", history_plans.allocation_backtest),
+    (history, "recommendation_backfill", history_plans.label_transitions),
     (backtest, "signal_return_quantiles", weekly.signal_return_quantiles),
 ])
 def test_histories_come_in_bounded_partitions(spark, folder, monkeypatch, module, operator, query):
