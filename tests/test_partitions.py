@@ -48,6 +48,7 @@ def partitions_of_bars(monkeypatch, module, operator, call):
     (history, "recommendation_backfill", history_plans.recommendation_backfill),
     (history, "recommendation_backfill", history_plans.allocation_backtest),
     (history, "recommendation_backfill", history_plans.label_transitions),
+    (history, "recommendation_backfill", history_plans.market_breadth),
     (backtest, "signal_return_quantiles", weekly.signal_return_quantiles),
 ])
 def test_histories_come_in_bounded_partitions(spark, folder, monkeypatch, module, operator, query):
