@@ -41,6 +41,7 @@ def partitions_of_bars(monkeypatch, module, operator, call):
     (portfolio, "strategy_comparison", weekly.strategy_comparison),
     (portfolio, "strategy_comparison", runs.strategy_comparison),
     (portfolio, "strategy_comparison", weekly.comparison_report),
+    (portfolio, "strategy_comparison", weekly.strategy_returns),
     (portfolio, "dividend_cash_flows", weekly.dividend_cash_flows),
     (portfolio, "strategy_comparison", runs.weekly_run),
     (portfolio, "breakout_ledger", weekly.breakout_ledger),
