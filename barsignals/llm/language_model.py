@@ -36,6 +36,8 @@ COMMON = 1 << 17
 END = 1
 #: Words before a word that predict it, length of the vectors (the last number is a bias), and noise words for a batch of BATCH tokens.
 CONTEXT, WIDTH, NOISE, BATCH = 3, 32, 64, 1024
+#: Tokens normalised at once; their products with all units stay in a processor's cache.
+SCORED = 256
 #: Rounds of training, least steps on a slice of texts (small ones are read again), and the rate of learning.
 ROUNDS, STEPS, RATE = 3, 20, 0.1
 #: Rows of the model that are averaged together.
@@ -163,7 +165,7 @@ class LogBilinear:
 
     def learn(self, context: np.ndarray, kind: np.ndarray, spread: np.ndarray, rng: np.random.Generator) -> None:
         """One step of noise-contrastive estimation; `spread` sums the squared slopes of each row."""
-        vectors = self.table[context]
+        vectors = self.table.take(context, 0)
         predicted, rows, slopes = self.predict(vectors), [], []
         back = np.zeros_like(predicted)
         inner = np.flatnonzero(kind >= self.first)
@@ -175,7 +177,7 @@ class LogBilinear:
                 continue
             mine = predicted[chosen]
             noise = np.minimum(np.searchsorted(sums, rng.random(NOISE)), len(sums) - 1)
-            real, false = self.table[base + target], self.table[base + noise]
+            real, false = self.table.take(base + target, 0), self.table.take(base + noise, 0)
             chance = lambda score: 1 / (1 + NOISE * np.exp(-np.clip(score, -30, 30)))
             pull = 1 - chance(np.einsum("bd,bd->b", mine, real))[:, None]
             push = chance(mine @ false.T)
@@ -185,42 +187,55 @@ class LogBilinear:
         back[:, -1] = 0
         rows += [context.ravel(), self.distances + np.arange(CONTEXT)]
         slopes += [(back[:, None] * self.table[self.distances :]).reshape(-1, WIDTH), np.einsum("bd,bkd->kd", back, vectors)]
-        rows, slopes = np.concatenate(rows), np.concatenate(slopes)
-        order = np.argsort(rows)
-        rows = rows[order]
-        at = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-        slope, changed = np.add.reduceat(slopes[order], at), rows[at]
+        changed, slope = _summed(np.concatenate(rows), np.concatenate(slopes))
         spread[changed] += np.einsum("rd,rd->r", slope, slope) / WIDTH
         self.table[changed] += slope * (RATE / np.sqrt(spread[changed, None]))
 
     def log_chances(self, context: np.ndarray, kind: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each class after its context."""
         found, unit = np.empty(len(kind)), self.unit(kind)
-        predicted = np.concatenate([self.predict(self.table[context[at : at + BATCH]]) for at in range(0, len(kind), BATCH)])
+        predicted = np.concatenate([self.predict(self.table.take(context[at : at + BATCH], 0)) for at in range(0, len(kind), BATCH)])
         outputs = self.table[self.units : self.distances].copy()
         outputs[:, -1] += np.concatenate(self.frequency)
         units = len(self.frequency[0])
-        for at in range(0, len(kind), BATCH):
-            part = slice(at, at + BATCH)
+        for at in range(0, len(kind), SCORED):
+            part = slice(at, at + SCORED)
             found[part] = _normalised(predicted[part], outputs[:units], unit[part])
         inner = np.flatnonzero(kind >= self.first)
         inner = inner[np.argsort(unit[inner], kind="stable")]
         for chosen in np.split(inner, np.flatnonzero(np.diff(unit[inner])) + 1) if len(inner) else ():
             low = (unit[chosen[0]] - self.first) * self.group
             members = outputs[units + low : units + low + self.group]
-            for at in range(0, len(chosen), BATCH):
-                part = chosen[at : at + BATCH]
+            for at in range(0, len(chosen), SCORED):
+                part = chosen[at : at + SCORED]
                 found[part] += _normalised(predicted[part], members, kind[part] - self.first - low)
         return found / np.log(10)
 
 
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and the sum of each one's values. Most rows occur once, so only the others are added up."""
+    order = np.argsort(rows)
+    rows = rows[order]
+    at = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+    sums, times = values.take(order[at], 0), np.diff(at, append=len(rows))
+    many = times > 1
+    if many.any():
+        again = values.take(order[np.repeat(many, times)], 0)
+        sums[many] = np.add.reduceat(again, np.cumsum(times[many]) - times[many])
+    return rows[at], sums
+
+
 def _normalised(predicted: np.ndarray, outputs: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Log probability of each target among all outputs."""
     scores = predicted @ outputs.T
-    if np.abs(scores).max() > 60:
-        scores -= scores.max(1, keepdims=True)
-    chosen = scores[np.arange(len(target)), target]
-    return chosen - np.log(np.exp(scores, out=scores).sum(1))
+    chosen, ones = scores[np.arange(len(target)), target], np.ones(len(outputs), np.float32)
+    with np.errstate(over="ignore"):
+        total = np.exp(scores, out=scores) @ ones
+    if not (total.min() > 1e-30 and total.max() < np.inf):
+        scores = predicted @ outputs.T
+        most = scores.max(1)
+        return chosen - most - np.log(np.exp(scores - most[:, None]) @ ones)
+    return chosen - np.log(total)
 
 
 def _average(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -130,6 +130,23 @@ def test_language_model_chances_of_all_words_add_up_to_one():
         assert abs(chances.sum() - 1) < 1e-4 and chances.std() > 0
 
 
+def test_language_model_adds_up_repeated_rows_only():
+    values = np.arange(12, dtype=np.float32).reshape(6, 2)
+    rows, sums = language_model._summed(np.array([7, 2, 7, 9, 2, 7]), values)
+    assert rows.tolist() == [2, 7, 9] and sums.tolist() == [[10, 12], [14, 17], [6, 7]]
+    rows, sums = language_model._summed(np.array([3, 1]), values[:2])
+    assert rows.tolist() == [1, 3] and sums.tolist() == [[2, 3], [0, 1]]
+
+
+def test_language_model_normalises_scores_beyond_the_range_of_exp():
+    outputs = np.array([[100], [98], [-100]], np.float32)
+    for sign in (1, -1):
+        found = language_model._normalised(np.full((3, 1), sign, np.float32), outputs, np.arange(3))
+        assert abs(np.exp(found.astype(float)).sum() - 1) < 1e-4
+    low = language_model._normalised(np.full((2, 1), -1, np.float32), outputs[:2], np.arange(2))
+    assert abs(np.exp(low.astype(float)).sum() - 1) < 1e-4
+
+
 def test_language_model_without_texts(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score_texts(none, F.lit(True)).count() == 0
