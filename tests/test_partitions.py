@@ -57,3 +57,12 @@ def test_histories_come_in_bounded_partitions(spark, folder, monkeypatch, module
     given, rows = partitions_of_bars(monkeypatch, module, operator, lambda: query(spark, folder))
     assert given and all(n == TICKERS * BARS // 100 for n in given)
     assert rows == want and rows
+
+
+def test_strategy_returns_walk_the_histories_once(spark, folder):
+    returns = weekly.strategy_returns(spark, folder)
+    assert returns._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    rows = returns.filter("ticker = 'T3'").collect()
+    compared = weekly.strategy_comparison(spark, folder).filter("ticker = 'T3'").collect()
+    want = {(r.strategy, r.return_pct) for r in compared} | {("Biweekly Buy & Hold", compared[0].biweekly_return_pct)}
+    assert len(rows) == 6 and {(r.strategy, r.return_pct) for r in rows} == want
