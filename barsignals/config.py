@@ -28,6 +28,9 @@ COMPARISON_MIN_BARS = 30
 # Bars in one partition of a long table, where an analysis reads whole price histories.
 BARS_PER_PARTITION = 200_000
 
+# More trading days than any ticker has (about 80 years). One with more stored rows was loaded over and over.
+MOST_TRADING_DAYS = 20_000
+
 # Retuning: minimum improvement (percent) before a stored parameter is replaced.
 WINDOW_MIN_IMPROVEMENT = 20.0
 THRESHOLD_MIN_IMPROVEMENT = 15.0

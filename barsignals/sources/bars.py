@@ -3,8 +3,9 @@
 `clean_bars` is the one validated bar table every analysis reads: a positive
 close, one row per (ticker, date), the latest append winning. Deduplication is
 an aggregation on (ticker, date), so the many copies of a re-fetched ticker are
-combined map-side before the shuffle and no task ever holds a ticker's whole
-raw history. Every later per-ticker window runs on clean bars, whose size per
+combined map-side before the shuffle. `histories` partitions long tables by ticker
+first, but no task ever holds more raw rows of a ticker than there are trading
+days. Every later per-ticker window runs on clean bars, whose size per
 ticker is bounded by the trading calendar, not by how often a feed repeated.
 """
 
@@ -165,11 +166,30 @@ def spread(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
 def histories(raw: DataFrame, columns=None, keep=None) -> DataFrame:
     """Clean bars for analyses of whole price histories: each ticker's in one partition, see `spread`.
 
-    Counting the stored rows reads no columns. `keep`, if given, stores the clean bars, so that several analyses share them.
+    The rows of a long table are partitioned by ticker before they are cleaned, so cleaning and analysis share one shuffle.
+    `keep`, if given, stores the clean bars, so that several analyses share them.
     """
-    rows = raw.count()
-    bars = clean_bars(spread(raw, "ticker", "date", rows=rows), columns=columns)
-    return spread(keep(bars) if keep else bars, "ticker", rows=rows)
+    stored = raw.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
+    reloaded = F.when(F.col("n") > config.MOST_TRADING_DAYS, F.struct("ticker", "n"))
+    rows, repeats = stored.agg(F.coalesce(F.sum("n"), F.lit(0)), F.collect_list(reloaded)).first()
+    if rows > config.BARS_PER_PARTITION:
+        raw = _without_repeats(raw, {r["ticker"]: r["n"] for r in repeats if r["ticker"] is not None}, columns)
+    bars = clean_bars(spread(raw, "ticker", rows=rows), columns=columns)
+    return spread(keep(bars), "ticker", rows=rows) if keep else bars
+
+
+def _without_repeats(raw: DataFrame, tickers: dict[str, int], columns=None) -> DataFrame:
+    """Stored rows in which the given tickers (with their number of rows) have only the winning row of each date.
+
+    Partitioned by ticker, all repeats of a ticker that was loaded over and over would meet in one task. Here they are
+    partitioned by date as well.
+    """
+    if not tickers:
+        return raw
+    repeated = F.col("ticker").isin(list(tickers))
+    rows = spread(raw.filter(repeated), "ticker", "date", rows=sum(tickers.values()))
+    winners = clean_bars(rows, keep_id=True, columns=columns, keep_time=True)
+    return raw.filter(F.col("ticker").isNull() | ~repeated).unionByName(winners, allowMissingColumns=True)
 
 
 def latest_valid_date(raw: DataFrame, near: _dt.date | None = None, first_span_days: int = 7) -> _dt.date | None:

@@ -4,10 +4,13 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from barsignals import config
 from barsignals.operators import backtest, history, portfolio
 from barsignals.plans import history as history_plans
 from barsignals.plans import runs, weekly
+from barsignals.sources import bars as bar_ops
 from barsignals.sources.tables import SCHEMAS
 
 BARS, TICKERS = 200, 12
@@ -66,3 +69,36 @@ def test_strategy_returns_walk_the_histories_once(spark, folder):
     compared = weekly.strategy_comparison(spark, folder).filter("ticker = 'T3'").collect()
     want = {(r.strategy, r.return_pct) for r in compared} | {("Biweekly Buy & Hold", compared[0].biweekly_return_pct)}
     assert len(rows) == 6 and {(r.strategy, r.return_pct) for r in rows} == want
+
+
+@pytest.mark.parametrize("query", [weekly.strategy_comparison])
+def test_cleaning_and_ledgers_share_one_shuffle(spark, folder, monkeypatch, query):
+    monkeypatch.setattr(config, "BARS_PER_PARTITION", 100)
+    assert query(spark, folder)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_repeats_of_a_reloaded_ticker_do_not_meet_in_one_task(spark, monkeypatch):
+    """Made-up bars: ticker R was loaded 40 times; some rows have no ticker, load time or usable close, or come twice."""
+    day, nan = lambda i: dt.date(2024, 1, 1) + dt.timedelta(days=i), float("nan")
+    time = lambda i: dt.datetime(2024, 3, 1 + i % 7, i % 24)
+    rows = [(load * 30 + i, "R", day(i), 10.0 + load, nan if load % 3 else 0.5, time(load)) for load in range(40) for i in range(30)]
+    rows += [(5000 + k * 30 + i, f"T{k}", day(i), 20.0 + i, 0.0, None) for k in range(12) for i in range(30)]
+    rows += [(9000 + i, None, day(i % 3), 5.0 + i, nan, time(i)) for i in range(9)]
+    rows += [(9100 + i, "R", day(40 + i), close, 0.0, time(39)) for i, close in enumerate((None, nan, 0.0, -1.0))]
+    rows += rows[::7]
+    raw = spark.createDataFrame(rows, "id long, ticker string, date date, close double, dividends double, created_at timestamp_ntz")
+    want = sorted(map(str, bar_ops.clean_bars(raw, columns=("close", "dividends")).collect()))
+
+    largest, spread = [], bar_ops.spread
+
+    def measured(df, *keys, rows=None):
+        df = spread(df, *keys, rows=rows)
+        largest.append(df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return df
+
+    monkeypatch.setattr(bar_ops, "spread", measured)
+    monkeypatch.setattr(config, "BARS_PER_PARTITION", 100)
+    monkeypatch.setattr(config, "MOST_TRADING_DAYS", 50)
+    got = sorted(map(str, bar_ops.histories(raw, ("close", "dividends")).collect()))
+    assert got == want and len(got) == 30 + 12 * 30 + 3
+    assert max(largest) < 600
